@@ -47,3 +47,10 @@ def new_facts(sales: DailySales, processed: DataFrame) -> DataFrame:
     """Order x ASIN facts of orders not yet checkpointed (non-failed groups)."""
     done = processed.select("snapshot_date", "scope", "order_id")
     return sales.fact_order_asin.join(done, CHECKPOINT_KEY, "left_anti")
+
+
+# Reference SQL (DuckDB) of scan_checkpoint over the table registered by name.
+SCAN_CHECKPOINT_SQL = """
+SELECT snapshot_date, scope, order_id, min(processed_at) AS first_processed_at
+FROM processed_orders GROUP BY 1, 2, 3
+"""

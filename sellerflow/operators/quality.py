@@ -129,3 +129,96 @@ def load_validation(agg_history: DataFrame, item_history: DataFrame, asin_histor
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of the checks above, over tables registered by name.
+def _key_check_sql(table: str, key: str) -> str:
+    return f"""
+WITH newest AS (SELECT scope, snapshot_date, max(ingested_at) AS latest_ingested_at FROM {table} GROUP BY 1, 2),
+latest AS (SELECT h.* FROM {table} h JOIN newest n USING (scope, snapshot_date) WHERE h.ingested_at = n.latest_ingested_at)
+SELECT n.scope, n.snapshot_date, n.latest_ingested_at,
+       CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT {key}) AS BIGINT) AS distinct_key_count,
+       count(*) = count(DISTINCT {key}) AS passed
+FROM newest n JOIN latest l USING (scope, snapshot_date)
+GROUP BY n.scope, n.snapshot_date, n.latest_ingested_at
+"""
+
+
+CHECK_ITEM_KEYS_SQL = _key_check_sql(
+    "item_history", "amazon_order_id || '|' || asin || '|' || marketplace_id || '|' || country")
+CHECK_ASIN_KEYS_SQL = _key_check_sql("asin_history", "country || '|' || marketplace_id || '|' || asin")
+
+_LATEST_AGG = """
+WITH newest AS (SELECT scope, snapshot_date, max(ingested_at) AS m FROM agg_history GROUP BY 1, 2),
+latest AS (SELECT h.* FROM agg_history h JOIN newest n USING (scope, snapshot_date) WHERE h.ingested_at = n.m)
+"""
+
+CHECK_AGG_DUPLICATES_SQL = _LATEST_AGG + """
+, pairs AS (SELECT scope, snapshot_date, country_code, marketplace_id, count(*) AS n FROM latest GROUP BY 1, 2, 3, 4)
+SELECT scope, snapshot_date, CASE WHEN count(*) FILTER (WHERE n > 1) = 0 THEN 'PASS' ELSE 'FAIL' END AS result,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_group_count
+FROM pairs GROUP BY 1, 2
+"""
+
+CHECK_TOTAL_ROW_SQL = _LATEST_AGG + """
+SELECT scope, snapshot_date,
+       CASE WHEN count(*) FILTER (WHERE country_code = 'EU' AND marketplace_id = '__ALL__') = 1
+            THEN 'PASS' ELSE 'FAIL' END AS result,
+       CAST(count(*) FILTER (WHERE country_code = 'EU' AND marketplace_id = '__ALL__') AS BIGINT) AS summary_rows
+FROM latest GROUP BY 1, 2
+"""
+
+CHECK_LATEST_TOTAL_VIEW_SQL = """
+WITH groups AS (SELECT DISTINCT scope, snapshot_date FROM agg_history),
+view AS (SELECT DISTINCT scope, snapshot_date FROM agg_history WHERE country_code = 'EU' AND marketplace_id = '__ALL__')
+SELECT g.scope, g.snapshot_date, CASE WHEN v.scope IS NOT NULL THEN 'PASS' ELSE 'FAIL' END AS result,
+       CAST(CASE WHEN v.scope IS NOT NULL THEN 1 ELSE 0 END AS BIGINT) AS summary_rows
+FROM groups g LEFT JOIN view v USING (scope, snapshot_date)
+"""
+
+CHECK_EU_TOTAL_SUM_SQL = """
+WITH t AS (SELECT *, country_code = 'EU' AND marketplace_id = '__ALL__' AS is_total FROM agg_history)
+SELECT run_id, min(scope) FILTER (WHERE is_total) AS scope, min(snapshot_date) FILTER (WHERE is_total) AS snapshot_date,
+       CAST(sum(orders_count) FILTER (WHERE is_total) AS BIGINT) AS total_orders,
+       CAST(coalesce(sum(orders_count) FILTER (WHERE NOT is_total), 0) AS BIGINT) AS sum_orders,
+       CAST(sum(units_sold) FILTER (WHERE is_total) AS BIGINT) AS total_units,
+       CAST(coalesce(sum(units_sold) FILTER (WHERE NOT is_total), 0) AS BIGINT) AS sum_units,
+       sum(orders_count) FILTER (WHERE is_total) = coalesce(sum(orders_count) FILTER (WHERE NOT is_total), 0)
+         AND sum(units_sold) FILTER (WHERE is_total) = coalesce(sum(units_sold) FILTER (WHERE NOT is_total), 0) AS passed
+FROM t GROUP BY run_id HAVING count(*) FILTER (WHERE is_total) > 0
+"""
+
+CHECK_IDEMPOTENT_SQL = """
+WITH runs AS (SELECT DISTINCT scope, snapshot_date, run_id, ingested_at FROM agg_history),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY scope, snapshot_date ORDER BY ingested_at DESC, run_id DESC) AS rk
+           FROM runs),
+pair AS (SELECT scope, snapshot_date, max(run_id) FILTER (WHERE rk = 1) AS newest_run_id,
+                max(run_id) FILTER (WHERE rk = 2) AS previous_run_id
+         FROM ranked WHERE rk <= 2 GROUP BY 1, 2 HAVING count(*) = 2),
+tagged AS (SELECT h.*, r.rk FROM agg_history h JOIN ranked r USING (scope, snapshot_date, run_id, ingested_at)
+           WHERE r.rk <= 2),
+counts AS (SELECT scope, snapshot_date, country_code, marketplace_id, orders_count, units_sold, filter_mode,
+                  excluded_canceled_orders, excluded_non_amazon_orders,
+                  count(*) FILTER (WHERE rk = 1) AS n_new, count(*) FILTER (WHERE rk = 2) AS n_prev
+           FROM tagged GROUP BY ALL),
+diff AS (SELECT scope, snapshot_date, sum(greatest(n_new - n_prev, 0)) AS a, sum(greatest(n_prev - n_new, 0)) AS b
+         FROM counts GROUP BY 1, 2)
+SELECT p.scope, p.snapshot_date, p.newest_run_id, p.previous_run_id,
+       CAST(coalesce(d.a, 0) AS BIGINT) AS rows_only_newest, CAST(coalesce(d.b, 0) AS BIGINT) AS rows_only_previous,
+       coalesce(d.a, 0) = 0 AND coalesce(d.b, 0) = 0 AS identical
+FROM pair p LEFT JOIN diff d USING (scope, snapshot_date)
+"""
+
+LOAD_VALIDATION_RUN_SQL = f"""
+SELECT scope, snapshot_date, 'item_keys' AS check_name, CASE WHEN passed THEN 'PASS' ELSE 'FAIL' END AS result,
+       row_count - distinct_key_count AS observed FROM ({CHECK_ITEM_KEYS_SQL})
+UNION ALL
+SELECT scope, snapshot_date, 'asin_keys', CASE WHEN passed THEN 'PASS' ELSE 'FAIL' END,
+       row_count - distinct_key_count FROM ({CHECK_ASIN_KEYS_SQL})
+UNION ALL
+SELECT scope, snapshot_date, 'agg_duplicates', result, duplicate_group_count FROM ({CHECK_AGG_DUPLICATES_SQL})
+UNION ALL
+SELECT scope, snapshot_date, 'total_row', result, summary_rows FROM ({CHECK_TOTAL_ROW_SQL})
+UNION ALL
+SELECT scope, snapshot_date, 'latest_total_view', result, summary_rows FROM ({CHECK_LATEST_TOTAL_VIEW_SQL})
+"""

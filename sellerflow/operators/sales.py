@@ -15,6 +15,7 @@ high-cardinality key even when one day holds a large share of all orders.
 from __future__ import annotations
 
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from sellerflow.operators.orders import G, OrderListing, classify, lookup_countr
 
 PAIR = ["amazon_order_id", "marketplace_id"]
 
+# Reference SQL (DuckDB) of the daily aggregate over the landed tables.
+ORDERS_DAILY_AGG_SQL = Path(__file__).with_name("orders_daily_agg.sql").read_text()
+
 DAILY_AGG_COLS = [
     "scope", "snapshot_date", "country_code", "marketplace_id", "orders_count", "units_sold",
     "filter_mode", "excluded_canceled_orders", "excluded_non_amazon_orders",

@@ -38,8 +38,15 @@ def latest_batch(history: DataFrame, scope: str | None = None, snapshot_date: st
         *history.columns)
 
 
+# Order of preference among rows of one key: newest load, then larger run id;
+# the remaining columns only make the choice between a run's own repeated
+# rows deterministic.
+TIE_BREAK = ["ingested_at", "run_id", "orders_count", "units_sold", "filter_mode", "excluded_canceled_orders",
+             "excluded_non_amazon_orders"]
+
+
 def _newest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(F.col("ingested_at").desc(), F.col("run_id").desc())
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in TIE_BREAK])
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -74,3 +81,43 @@ def serving_rows(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     c = spark.table(names["latest_country"]).select(F.lit("latest_country").alias("view"), *VIEW_COLS)
     t = spark.table(names["latest_total"]).select(F.lit("latest_total").alias("view"), *VIEW_COLS)
     return c.unionByName(t)
+
+
+# Reference SQL (DuckDB) of the queries above, over tables registered by name.
+LATEST_BATCH_SQL = """
+SELECT h.* FROM agg_history h
+JOIN (SELECT scope, snapshot_date, max(ingested_at) AS newest FROM agg_history GROUP BY scope, snapshot_date) g
+  ON h.scope = g.scope AND h.snapshot_date = g.snapshot_date AND h.ingested_at = g.newest
+"""
+
+LATEST_ASIN_SNAPSHOT_SQL = """
+SELECT h.* FROM asin_history h
+JOIN (SELECT scope, snapshot_date, max(ingested_at) AS newest FROM asin_history GROUP BY scope, snapshot_date) g
+  ON h.scope = g.scope AND h.snapshot_date = g.snapshot_date AND h.ingested_at = g.newest
+"""
+
+_VIEW_SELECT = """
+SELECT ingested_at, run_id, scope, snapshot_date, country_code AS country, marketplace_id, orders_count,
+       units_sold, filter_mode, excluded_canceled_orders, excluded_non_amazon_orders
+FROM agg_history
+"""
+
+_TIE_ORDER = ("ingested_at DESC NULLS LAST, run_id DESC NULLS LAST, orders_count DESC NULLS LAST, "
+              "units_sold DESC NULLS LAST, filter_mode DESC NULLS LAST, excluded_canceled_orders DESC NULLS LAST, "
+              "excluded_non_amazon_orders DESC NULLS LAST")
+
+LATEST_COUNTRY_SQL = _VIEW_SELECT + f"""
+WHERE country_code <> 'EU' AND marketplace_id <> '__ALL__'
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, scope, country_code, marketplace_id ORDER BY {_TIE_ORDER}) = 1
+"""
+
+LATEST_TOTAL_SQL = _VIEW_SELECT + f"""
+WHERE country_code = 'EU' AND marketplace_id = '__ALL__'
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, scope ORDER BY {_TIE_ORDER}) = 1
+"""
+
+SERVING_VIEWS_REFRESH_SQL = f"""
+SELECT 'latest_country' AS view, * FROM ({LATEST_COUNTRY_SQL})
+UNION ALL
+SELECT 'latest_total' AS view, * FROM ({LATEST_TOTAL_SQL})
+"""

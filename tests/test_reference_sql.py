@@ -1,0 +1,41 @@
+"""Each query against its DuckDB statement, over the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from sellerflow import queries as Q
+from sellerflow.operators import checkpoint as CK
+from sellerflow.operators import quality as QC
+from sellerflow.operators import sales as SA
+from sellerflow.operators import snapshots as SN
+from tests.compare import assert_same, duck
+
+CASES = [
+    (Q.orders_daily_agg, SA.ORDERS_DAILY_AGG_SQL),
+    (Q.latest_batch, SN.LATEST_BATCH_SQL),
+    (Q.latest_asin_snapshot, SN.LATEST_ASIN_SNAPSHOT_SQL),
+    (Q.latest_country, SN.LATEST_COUNTRY_SQL),
+    (Q.latest_total, SN.LATEST_TOTAL_SQL),
+    (Q.serving_views_refresh, SN.SERVING_VIEWS_REFRESH_SQL),
+    (Q.check_item_keys, QC.CHECK_ITEM_KEYS_SQL),
+    (Q.check_asin_keys, QC.CHECK_ASIN_KEYS_SQL),
+    (Q.check_agg_duplicates, QC.CHECK_AGG_DUPLICATES_SQL),
+    (Q.check_total_row, QC.CHECK_TOTAL_ROW_SQL),
+    (Q.check_latest_total_view, QC.CHECK_LATEST_TOTAL_VIEW_SQL),
+    (Q.check_eu_total_sum, QC.CHECK_EU_TOTAL_SUM_SQL),
+    (Q.check_idempotent, QC.CHECK_IDEMPOTENT_SQL),
+    (Q.load_validation_run, QC.LOAD_VALIDATION_RUN_SQL),
+    (Q.scan_checkpoint, CK.SCAN_CHECKPOINT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_sql(spark, sf001, query, sql):
+    assert_same(query(spark, sf001), duck(sf001, sql))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_daily_agg_matches_sql_on_other_folders(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(Q.orders_daily_agg(spark, d), duck(d, SA.ORDERS_DAILY_AGG_SQL))
