@@ -39,6 +39,18 @@ LANDING_SCHEMA = (
 )
 
 
+STOCK_LANDING_SCHEMA = (
+    "page_id bigint, kind string, scope string, request_key string, snapshot_date date, page_no int, status int, "
+    "fetched_at timestamp, body string, batch_id bigint"
+)
+
+INVENTORY_SCHEMA = (
+    "scope string, snapshot_date date, programme string, inv_pool string, page_no int, pos int, asin string, "
+    "marketplace_id string, qty_available bigint, qty_inbound bigint, qty_reserved_total bigint, "
+    "qty_reserved_customer_orders bigint, qty_reserved_effective bigint, raw_json string"
+)
+
+
 def _landing_rows(df: DataFrame, source: str) -> DataFrame:
     cols = set(df.columns)
 
@@ -83,6 +95,8 @@ def streaming_daily_sales(
         _landing_rows(read(item_pages_path, "item_pages"), "item"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing_path))
         touched = batch.select(*G).distinct()
@@ -112,11 +126,16 @@ def streaming_inventory(
     stream = r.parquet(stock_pages_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing_path))
         touched = batch.select(*G).distinct()
-        landed = spark.read.parquet(landing_path).join(touched, G, "left_semi").drop("batch_id")
+        landed = spark.read.schema(STOCK_LANDING_SCHEMA).parquet(landing_path).join(touched, G, "left_semi").drop(
+            "batch_id")
         _replace_groups(StockRuns(landed, pool_routes).records, output_path)
 
     _run_stream(spark, stream, handle, f"{out_dir}/_stream_checkpoint")
-    return spark.read.parquet(output_path).select(*INVENTORY_COLS)
+    if not table_exists(spark, output_path):
+        return spark.createDataFrame([], INVENTORY_SCHEMA)
+    return spark.read.schema(INVENTORY_SCHEMA).parquet(output_path).select(*INVENTORY_COLS)
