@@ -10,7 +10,7 @@ read, true/false are 1/0, and anything else is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -75,36 +75,52 @@ def size_or_zero(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 
-def unwrap_payload(body: Column | str) -> Column:
-    """Parse a body and strip ``{"payload": {...}}`` wrappers.
+# Payload levels stripped by plain projections before the general fold.
+UNROLLED_LEVELS = 4
 
-    While the value is an object whose ``payload`` member is itself an object,
-    the value becomes that member.  Returns ``struct<inner: variant, depth: int>``;
-    ``inner`` is NULL (and ``depth`` 0) when the body is not a JSON object.
 
-    The number of levels is bounded by the occurrences of the key text
-    ``payload`` (or of a ``\\u`` escape, which could spell it) in the body, so
-    the fold below runs only as many steps as can possibly be needed.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(b)
+def _payload_object(v: Column) -> Column:
+    return F.try_variant_get(v, "$.payload", "struct<>").isNotNull()
+
+
+def _fold_unwrap(v: Column, body: Column) -> Column:
+    """General unwrap of any depth: a fold bounded by the occurrences of the key
+    text ``payload`` (or of a ``\\u`` escape, which could spell it) in the body."""
     bound = (
-        (F.length(b) - F.length(F.replace(b, F.lit("payload"), F.lit("")))) / 7
-        + (F.length(b) - F.length(F.replace(b, F.lit("\\u"), F.lit("")))) / 2
+        (F.length(body) - F.length(F.replace(body, F.lit("payload"), F.lit("")))) / 7
+        + (F.length(body) - F.length(F.replace(body, F.lit("\\u"), F.lit("")))) / 2
     ).cast("int")
-    start = F.struct(parsed.alias("v"), F.lit(0).alias("d"))
+    start = F.struct(v.alias("v"), F.lit(0).alias("d"))
 
     def step(acc: Column, _x: Column) -> Column:
         nxt = F.try_variant_get(acc["v"], "$.payload", "variant")
-        nested = F.try_variant_get(acc["v"], "$.payload", "struct<>").isNotNull()
-        return F.when(nested, F.struct(nxt.alias("v"), (acc["d"] + 1).alias("d"))).otherwise(acc)
-
-    folded = F.aggregate(F.array_repeat(F.lit(0), F.coalesce(bound, F.lit(0))), start, step)
-    obj = F.try_variant_get(folded["v"], "$", "struct<>").isNotNull()
-    return F.struct(
-        F.when(obj, folded["v"]).alias("inner"),
-        F.when(obj, folded["d"]).otherwise(F.lit(0)).alias("depth"),
-    )
+        return F.when(_payload_object(acc["v"]), F.struct(nxt.alias("v"), (acc["d"] + 1).alias("d"))).otherwise(acc)
+
+    return F.aggregate(F.array_repeat(F.lit(0), F.coalesce(bound, F.lit(0))), start, step)
+
+
+def with_unwrapped(df: DataFrame, body: str = "body", inner: str = "inner", depth: str = "depth") -> DataFrame:
+    """Add ``inner`` (the body parsed as a Variant with ``{"payload": {...}}``
+    wrappers stripped) and ``depth`` (levels stripped).
+
+    While the value is an object whose ``payload`` member is itself an object,
+    the value becomes that member.  ``inner`` is NULL (``depth`` 0) when the
+    body is not a JSON object.  The first levels are separate projections,
+    each evaluated once per row inside generated code; bodies still wrapped
+    after them (rare) go through the general fold.
+    """
+    out = df.withColumn(inner, F.try_parse_json(F.col(body))).withColumn(depth, F.lit(0))
+    for _ in range(UNROLLED_LEVELS):
+        nested = _payload_object(F.col(inner))
+        out = out.withColumn(depth, F.when(nested, F.col(depth) + 1).otherwise(F.col(depth))).withColumn(
+            inner, F.when(nested, F.try_variant_get(F.col(inner), "$.payload", "variant")).otherwise(F.col(inner)))
+    deeper = _payload_object(F.col(inner))
+    out = out.withColumn("_fold", F.when(deeper, _fold_unwrap(F.col(inner), F.col(body))))
+    out = out.withColumn(depth, F.when(deeper, F.col(depth) + F.col("_fold.d")).otherwise(F.col(depth))).withColumn(
+        inner, F.when(deeper, F.col("_fold.v")).otherwise(F.col(inner))).drop("_fold")
+    obj = F.try_variant_get(F.col(inner), "$", "struct<>").isNotNull()
+    return out.withColumn(depth, F.when(obj, F.col(depth)).otherwise(F.lit(0))).withColumn(
+        inner, F.when(obj, F.col(inner)))
 
 
 def splice_members(obj_json: Column, members: list[tuple[str, Column]]) -> Column:

@@ -7,15 +7,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A configuration table larger than this is joined with a shuffle instead of
-# being broadcast; the check reads at most this many rows plus one.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+def dimension(df: DataFrame) -> DataFrame:
+    """A configuration dimension, joined as is.
+
+    No broadcast hint is forced: Spark broadcasts a join side only when its
+    estimated size is below ``spark.sql.autoBroadcastJoinThreshold`` and keeps
+    a shuffle join beyond it, and adaptive execution re-decides from the
+    measured size at run time.  The dimensions here are fixed-size
+    configuration tables, so they are broadcast in practice.
+    """
     return df
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerflow.functions import json as J
-from sellerflow.operators.dimensions import bounded_broadcast
-from sellerflow.operators.pages import page_attempts, settle_slots, unwrapped_bodies
+from sellerflow.operators.dimensions import dimension
+from sellerflow.functions.responses import is_ok
+from sellerflow.operators.pages import counted_rows, page_attempts, settle_slots, with_inner
 
 RUN = ["scope", "snapshot_date"]
 
@@ -61,43 +62,43 @@ class StockRuns:
     def slots(self) -> DataFrame:
         return settle_slots(self.attempts)
 
-    @cached_property
-    def bodies(self) -> DataFrame:
-        return unwrapped_bodies(self.attempts, self.slots)
-
     def _routed(self, kind: str, programme: str) -> DataFrame:
-        routes = bounded_broadcast(self.routes.where(F.col("programme") == F.lit(programme)).select(
+        """2xx attempts of ``kind`` on a routed pool, parsed where they are read."""
+        routes = dimension(self.routes.where(F.col("programme") == F.lit(programme)).select(
             "scope", F.col("inv_pool").alias("request_key"), F.col("marketplace_id").alias("route_marketplace_id")
         ).distinct())
-        return self.bodies.where(F.col("kind") == F.lit(kind)).join(routes, ["scope", "request_key"], "inner")
+        ok = self.attempts.where(is_ok(F.col("status")) & (F.col("kind") == F.lit(kind)))
+        return with_inner(ok.join(routes, ["scope", "request_key"], "inner"))
 
     @cached_property
     def fba(self) -> DataFrame:
         """One row per ``inventorySummaries`` element of routed FBA pages."""
         b = self._routed("fba", "FBA").select(
-            "scope", "snapshot_date", "request_key", "route_marketplace_id", "page_no",
+            "source", "page_id", "scope", "snapshot_date", "request_key", "route_marketplace_id", "page_no",
             F.posexplode(J.array_of(F.col("inner"), "$.inventorySummaries")).alias("pos", "rec"))
         rec = F.col("rec")
-        return b.select(
-            "scope", "snapshot_date", F.col("request_key").alias("inv_pool"), "page_no",
+        rows = b.select(
+            "source", "page_id", "scope", "snapshot_date", F.col("request_key").alias("inv_pool"), "page_no",
             F.col("pos").cast("int").alias("pos"), J.member_text(rec, "$.asin").alias("asin"),
             F.col("route_marketplace_id").alias("marketplace_id"), *fba_quantity_columns(rec),
             F.to_json(rec).alias("raw_json"),
         )
+        return counted_rows(rows, self.slots, ["pos"]).drop("source", "page_id")
 
     @cached_property
     def awd(self) -> DataFrame:
         """One row per ``listingInventory`` element of routed AWD pages."""
         b = self._routed("awd", "AWD").select(
-            "scope", "snapshot_date", "request_key", "page_no",
+            "source", "page_id", "scope", "snapshot_date", "request_key", "page_no",
             F.posexplode(J.array_of(F.col("inner"), "$.listingInventory")).alias("pos", "rec"))
         rec = F.col("rec")
-        return b.select(
-            "scope", "snapshot_date", F.col("request_key").alias("inv_pool"), "page_no",
+        rows = b.select(
+            "source", "page_id", "scope", "snapshot_date", F.col("request_key").alias("inv_pool"), "page_no",
             F.col("pos").cast("int").alias("pos"), J.member_text(rec, "$.asin").alias("asin"),
             J.loose_int_or_zero(rec, "$.availableQuantity").alias("qty_available"),
             F.lit(0).cast("bigint").alias("qty_inbound"), F.to_json(rec).alias("raw_json"),
         )
+        return counted_rows(rows, self.slots, ["pos"]).drop("source", "page_id")
 
     @cached_property
     def records(self) -> DataFrame:
@@ -122,7 +123,7 @@ class StockRuns:
     @cached_property
     def pools(self) -> DataFrame:
         """Per run and routed pool: marketplace, programme and whether it was landed."""
-        routes = bounded_broadcast(self.routes.select(
+        routes = dimension(self.routes.select(
             F.upper("scope").alias("_scope"), "inv_pool", "marketplace_id", "programme").distinct())
         runs = self.runs.select(*RUN).withColumn("_scope", F.upper("scope"))
         landed = self.slots.where("settled").select(*RUN, F.col("request_key").alias("inv_pool")).distinct() \

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerflow.functions import json as J
-from sellerflow.operators.pages import page_attempts, settle_slots, unwrapped_bodies
+from sellerflow.functions.responses import is_ok
+from sellerflow.operators.pages import counted_rows, page_attempts, settle_slots, unwrapped_bodies, with_inner
 
 ORDER_KEY = ["scope", "snapshot_date", "request_key"]
 
@@ -56,14 +57,19 @@ class ItemFetch:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """One row per OrderItems element, with raw and derived quantities."""
-        exploded = self.bodies.select(
-            "scope", "snapshot_date", "request_key", "page_no", "page_id",
+        """One row per OrderItems element of the counted pages.
+
+        Lines are exploded where each 2xx attempt is read; only the extracted
+        line rows (raw JSON included only when a query selects it) are
+        shuffled to keep the counted attempt's lines."""
+        ok_attempts = with_inner(self.attempts.where(is_ok(F.col("status"))))
+        exploded = ok_attempts.select(
+            "source", "page_id", "scope", "snapshot_date", "request_key", "page_no",
             F.posexplode(J.array_of(F.col("inner"), "$.OrderItems")).alias("line_no", "it"),
         )
         it = F.col("it")
-        return exploded.select(
-            "scope", "snapshot_date", "request_key", F.col("line_no").cast("int").alias("line_no"),
+        rows = exploded.select(
+            "source", "page_id", "scope", "snapshot_date", "request_key", F.col("line_no").cast("int").alias("line_no"),
             J.member_text(it, "$.ASIN").alias("asin"),
             J.member_text(it, "$.SellerSKU").alias("seller_sku"),
             J.member_json(it, "$.QuantityOrdered").alias("quantity_ordered_raw"),
@@ -75,33 +81,35 @@ class ItemFetch:
             net_units(it).alias("net_units"),
             J.unreadable_int(it, "$.QuantityOrdered").alias("quantity_unreadable"),
         )
+        return counted_rows(rows, self.slots, ["line_no"]).drop("source", "page_id")
 
     @cached_property
-    def page_facts(self) -> DataFrame:
-        """Per counted item page: whether it has an OrderItems member, its line
-        count and summed net units, reduced from the parsed array in place."""
+    def fact_slots(self) -> DataFrame:
+        """Item page slots with the counted page's facts, extracted where each
+        attempt was read: OrderItems present, line count, summed net units."""
         arr = J.array_of(F.col("inner"), "$.OrderItems")
         units = F.aggregate(F.transform(arr, net_units), F.lit(0).cast("bigint"), lambda a, b: a + b)
-        return self.bodies.select(
-            "scope", "snapshot_date", "request_key", "page_no", F.col("status").alias("counted_status"),
+        ok = is_ok(F.col("status"))
+        facts = with_inner(self.attempts.withColumn("body", F.when(ok, F.col("body")))).select(
+            "*",
             J.has_member(F.col("inner"), "$.OrderItems").alias("has_items_key"),
             J.size_or_zero(arr).alias("lines"),
             F.coalesce(units, F.lit(0).cast("bigint")).alias("net_units"),
         )
+        return settle_slots(facts, ["status", "has_items_key", "lines", "net_units"])
 
     @cached_property
     def order_summary(self) -> DataFrame:
         """Per requested order: item_page_state ('ok', 'missing_key', 'failed'),
         counted page status, latest attempt status, lines and summed net units."""
-        slots = self.slots.select("scope", "snapshot_date", "request_key", "page_no", "settled", "final_status")
-        joined = slots.join(self.page_facts, ["scope", "snapshot_date", "request_key", "page_no"], "left")
-        return joined.groupBy(*ORDER_KEY).agg(
+        c = F.col("counted")
+        return self.fact_slots.groupBy(*ORDER_KEY).agg(
             F.max(~F.col("settled")).alias("_failed"),
-            F.max(F.col("settled") & ~F.coalesce("has_items_key", F.lit(False))).alias("_missing"),
-            F.max("counted_status").alias("counted_status"),
+            F.max(F.col("settled") & ~F.coalesce(c["has_items_key"], F.lit(False))).alias("_missing"),
+            F.max(c["status"]).alias("counted_status"),
             F.max("final_status").alias("last_status"),
-            F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
-            F.coalesce(F.sum("net_units"), F.lit(0)).cast("bigint").alias("net_units"),
+            F.coalesce(F.sum(c["lines"]), F.lit(0)).cast("bigint").alias("lines"),
+            F.coalesce(F.sum(c["net_units"]), F.lit(0)).cast("bigint").alias("net_units"),
         ).select(
             *ORDER_KEY,
             F.when(F.col("_failed"), F.lit(FAILED)).when(F.col("_missing"), F.lit(MISSING_KEY))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerflow.functions.time import day_window
-from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, bounded_broadcast
+from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, dimension
 from sellerflow.operators.orders import G, OrderListing, canceled_flag, has_keys, status_label
 from sellerflow.operators.pages import SLOT_COLS, latest_attempts, profile_columns, with_inner
 
@@ -100,7 +100,7 @@ def filter_time_window(
     """Kept occurrences (all listings) whose creation or last-update time lies in
     [start, end), by default the local day of the row's scope and date."""
     last = mode.lower().startswith("last")
-    occ = listing_all.kept.join(bounded_broadcast(zones), "scope", "left")
+    occ = listing_all.kept.join(dimension(zones), "scope", "left")
     zone = F.coalesce(F.col("time_zone"), F.lit("UTC"))
     d_start, d_end = day_window(F.col("snapshot_date"), zone)
     lo = F.lit(start).cast("timestamp") if start is not None else d_start

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerflow.functions import json as J
-from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, bounded_broadcast
-from sellerflow.operators.pages import page_attempts, settle_slots, unwrapped_bodies
+from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, dimension
+from sellerflow.functions.responses import is_ok
+from sellerflow.operators.pages import counted_rows, page_attempts, settle_slots, unwrapped_bodies, with_inner
 
 G = ["scope", "snapshot_date"]
 OCC = ["scope", "snapshot_date", "page_no", "pos"]
@@ -41,8 +42,14 @@ class OrderListing:
 
     @cached_property
     def occurrences(self) -> DataFrame:
-        """Every listed element, keyless ones included (scan_orders)."""
-        return scan_order_bodies(self.bodies)
+        """Every listed element of the counted pages, keyless ones included.
+
+        Orders are exploded where each 2xx attempt is read, and only the
+        extracted order rows are shuffled to keep the counted attempts; a query
+        that does not select ``raw_json`` never re-serialises it."""
+        ok_attempts = with_inner(self.attempts.where(is_ok(F.col("status"))))
+        rows = scan_order_bodies(ok_attempts, keep=["source", "page_id"])
+        return counted_rows(rows, self.slots, ["pos"]).drop("source", "page_id")
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -54,15 +61,16 @@ class OrderListing:
         return self.slots.groupBy(*G).agg(F.max(~F.col("settled")).alias("listing_failed"))
 
 
-def scan_order_bodies(bodies: DataFrame) -> DataFrame:
+def scan_order_bodies(bodies: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Explode unwrapped listing bodies into one row per ``Orders`` element."""
+    keep = keep or []
     exploded = bodies.select(
-        "scope", "snapshot_date", "filter_mode", "page_no",
+        *keep, "scope", "snapshot_date", "filter_mode", "page_no",
         F.posexplode(J.array_of(F.col("inner"), "$.Orders")).alias("pos", "o"),
     )
     o = F.col("o")
     return exploded.select(
-        "scope", "snapshot_date", "filter_mode", "page_no", F.col("pos").cast("int").alias("pos"),
+        *keep, "scope", "snapshot_date", "filter_mode", "page_no", F.col("pos").cast("int").alias("pos"),
         J.member_text(o, "$.AmazonOrderId").alias("amazon_order_id"),
         J.member_text(o, "$.MarketplaceId").alias("marketplace_id"),
         F.coalesce(J.member_text(o, "$.OrderStatus"), F.lit("")).alias("order_status"),
@@ -106,7 +114,7 @@ def classify(kept: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
 
 def lookup_country(occ: DataFrame, marketplaces: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Add ``country`` (within the occurrence's own scope, else UNK) and ``known``."""
-    dim = bounded_broadcast(
+    dim = dimension(
         marketplaces.select("scope", "marketplace_id", F.col("country").alias("_country"))
     )
     joined = occ.join(dim, ["scope", "marketplace_id"], "left")
@@ -128,7 +136,7 @@ def filter_scope(
         raise ValueError(f"unknown scope: {scope!r}")
     if marketplace_id is not None:
         dim = dim.where(F.col("marketplace_id") == F.lit(marketplace_id))
-    ids = bounded_broadcast(dim.select("scope", "marketplace_id"))
+    ids = dimension(dim.select("scope", "marketplace_id"))
     return kept.where(F.upper("scope") == F.lit(scope.upper())).join(ids, ["scope", "marketplace_id"], "left_semi")
 
 

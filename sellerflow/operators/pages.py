@@ -56,26 +56,41 @@ def page_attempts(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def settle_slots(attempts: DataFrame) -> DataFrame:
-    """One row per page slot: attempts, settled, counted page_id, final_status.
+def settle_slots(attempts: DataFrame, facts: list[str] | None = None) -> DataFrame:
+    """One row per page slot: attempts, settled, counted page_id, final_status
+    and the latest attempt's page id.
 
     Exact repeated rows share their page id and count once.  The counted
     attempt is the 2xx one with the latest ``fetched_at`` (ties to the larger
     page id); ``final_status`` is the status of the latest attempt overall.
+
+    ``facts`` names columns already extracted from each attempt's body (where
+    the attempt was read); the counted attempt's values come along in the
+    ``counted`` struct, so bodies never have to be shuffled to settle slots.
     """
     ok = is_ok(F.col("status"))
     order = F.struct("fetched_at", "page_id")
-    return (
-        attempts.select(*SLOT_COLS, "page_id", "status", "fetched_at")
-        .groupBy(*SLOT_COLS)
-        .agg(
-            F.count_distinct("page_id").alias("attempts"),
-            F.max(ok).alias("settled"),
-            F.max_by("page_id", F.when(ok, order)).alias("page_id"),
-            F.max_by("status", order).alias("final_status"),
-            F.max_by("page_id", order).alias("latest_page_id"),
-        )
-    )
+    cols = [*SLOT_COLS, "page_id", "status", "fetched_at", *(facts or [])]
+    aggs = [
+        F.count_distinct("page_id").alias("attempts"),
+        F.max(ok).alias("settled"),
+        F.max_by("page_id", F.when(ok, order)).alias("page_id"),
+        F.max_by("status", order).alias("final_status"),
+        F.max_by("page_id", order).alias("latest_page_id"),
+    ]
+    if facts:
+        aggs.append(F.max_by(F.struct(*facts), F.when(ok, order)).alias("counted"))
+    return attempts.select(*cols).groupBy(*SLOT_COLS).agg(*aggs)
+
+
+def counted_rows(rows: DataFrame, slots: DataFrame, unique: list[str]) -> DataFrame:
+    """Keep rows extracted from counted attempts (matched on source and page id).
+
+    ``rows`` were extracted where the attempts were read; only these narrow
+    rows are shuffled.  Copies of one attempt (same page id) are collapsed on
+    ``unique``, which the join's partitioning already clusters."""
+    chosen = slots.where("settled").select("source", "page_id")
+    return rows.join(chosen, ["source", "page_id"], "left_semi").dropDuplicates(["source", "page_id", *unique])
 
 
 def latest_attempts(attempts: DataFrame, slots: DataFrame, only_unsettled: bool = False) -> DataFrame:
@@ -96,10 +111,7 @@ def counted_attempts(attempts: DataFrame, slots: DataFrame) -> DataFrame:
 
 def with_inner(pages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``inner`` (Variant, payload wrappers stripped) and ``depth``."""
-    u = J.unwrap_payload(F.col(body))
-    return pages.withColumn("_u", u).withColumn("inner", F.col("_u.inner")).withColumn(
-        "depth", F.col("_u.depth")
-    ).drop("_u")
+    return J.with_unwrapped(pages, body)
 
 
 def unwrapped_bodies(attempts: DataFrame, slots: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions.responses import error_message
 from sellerflow.functions.time import day_window, iso_z
-from sellerflow.operators.dimensions import bounded_broadcast, scope_zones
+from sellerflow.operators.dimensions import dimension, scope_zones
 from sellerflow.operators.items import ABSENT, FAILED, MISSING_KEY, OK
 from sellerflow.operators.listing_reports import ingest_counters
 from sellerflow.operators.pages import latest_attempts
@@ -50,10 +50,10 @@ def item_stats_by_country(sales: DailySales) -> DataFrame:
         F.min_by(err, F.when(F.col("item_page_state") != F.lit(OK), F.col("_rank"))).alias("first_error"),
         F.max_by("counted_status", F.when(F.col("counted_status").isNotNull(), F.col("_rank"))).alias("last_status"),
     )
-    dim = bounded_broadcast(sales.marketplaces.select("scope", "country", F.col("marketplace_id").alias("configured")))
+    dim = dimension(sales.marketplaces.select("scope", "country", F.col("marketplace_id").alias("configured")))
     configured = sales.listing.groups.select(*G).join(dim, "scope", "inner").select(*G, "country", "configured")
     rows = configured.join(agg, [*G, "country"], "full")
-    zones = bounded_broadcast(scope_zones(sales.marketplaces))
+    zones = dimension(scope_zones(sales.marketplaces))
     rows = rows.join(zones, "scope", "left")
     start, end = day_window(F.col("snapshot_date"), F.coalesce("time_zone", F.lit("UTC")))
     return rows.select(
@@ -154,7 +154,7 @@ def check_units_reconcile(sales: DailySales, stats: DataFrame | None = None) ->
         F.sum("items_after_filter").cast("bigint").alias("items_after_filter_total"),
         F.collect_set("country").alias("_have"))
     dim = sales.marketplaces.groupBy("scope").agg(F.collect_set("country").alias("_want"))
-    j = sales.scope_totals.select(*G, "units_sold").join(per_g, G, "left").join(bounded_broadcast(dim), "scope", "left")
+    j = sales.scope_totals.select(*G, "units_sold").join(per_g, G, "left").join(dimension(dim), "scope", "left")
     missing = F.array_sort(F.array_except(F.coalesce("_want", F.array().cast("array<string>")),
                                           F.coalesce("_have", F.array().cast("array<string>"))))
     return j.select(*G, "units_sold", _zero("items_after_filter_total").alias("items_after_filter_total"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerflow.functions import json as J
-from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, bounded_broadcast, region_of
+from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, dimension, region_of
 from sellerflow.operators.items import ABSENT, OK, ItemFetch
 from sellerflow.operators.orders import G, OrderListing, classify, lookup_country
 
@@ -62,6 +62,19 @@ class DailySales:
         self.listing = OrderListing(order_pages, filter_mode)
         self.items = ItemFetch(item_pages)
 
+    def materialize(self, with_raw: bool = True) -> "DailySales":
+        """Checkpoint the enriched occurrences and the item lines once, so every
+        output read after this shares them (and their lineage is cut: a lost
+        executor never re-parses landed JSON).  Without ``with_raw`` the raw
+        JSON columns are left out, for reports that never read them."""
+        occ, lines = self.occurrences, self.items.lines
+        if not with_raw:
+            occ = occ.drop("raw_json", "purchase_date", "last_update_date")
+            lines = lines.drop("raw_json")
+        self.__dict__["occurrences"] = occ.checkpoint(eager=True)
+        self.items.__dict__["lines"] = lines.checkpoint(eager=True)
+        return self
+
     # ------------------------------------------------------------ occurrences
     @cached_property
     def occurrences(self) -> DataFrame:
@@ -106,7 +119,7 @@ class DailySales:
     def _per_country(self, keys: DataFrame) -> DataFrame:
         """One row per (G, country) of every G: configured countries of the scope
         (zero-filled), plus every other country seen; ``bad`` marks a failed G."""
-        dim = bounded_broadcast(self.marketplaces.select(
+        dim = dimension(self.marketplaces.select(
             "scope", "country", F.col("marketplace_id").alias("configured_marketplace")))
         zero = self.listing.groups.join(dim, "scope", "left").select(
             *G, "country", "configured_marketplace",

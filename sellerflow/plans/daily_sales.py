@@ -24,12 +24,10 @@ G = ["scope", "snapshot_date"]
 SALES_TABLES = ("orders_raw", "order_items_raw", "sales_asin_daily", "orders_daily_agg")
 
 
-def materialize(spark: SparkSession, sales: DailySales) -> DailySales:
+def materialize(spark: SparkSession, sales: DailySales, with_raw: bool = True) -> DailySales:
     """Checkpoint the parsed occurrences and item lines (reliable, shared folder)."""
     ensure_checkpoint_dir(spark)
-    sales.__dict__["occurrences"] = sales.occurrences.checkpoint(eager=True)
-    sales.items.__dict__["lines"] = sales.items.lines.checkpoint(eager=True)
-    return sales
+    return sales.materialize(with_raw=with_raw)
 
 
 def sales_outputs(sales: DailySales, debug: bool = False) -> dict[str, DataFrame]:

@@ -22,7 +22,7 @@ from sellerflow.operators import listing_reports as LR
 from sellerflow.operators import quality as QC
 from sellerflow.operators import run_reports as RR
 from sellerflow.operators import snapshots as SN
-from sellerflow.operators.dimensions import bounded_broadcast, scope_zones
+from sellerflow.operators.dimensions import dimension, scope_zones
 from sellerflow.operators.inventory import StockRuns
 from sellerflow.operators.items import ItemFetch
 from sellerflow.operators.orders import OrderListing, classify, filter_scope as _filter_scope, lookup_country as _lookup
@@ -60,6 +60,12 @@ def _sales(spark: SparkSession, data_dir: str, filter_mode: str = "Created") ->
     return DailySales(t.order_pages, t.item_pages, t.marketplaces, filter_mode=filter_mode)
 
 
+def _report_sales(spark: SparkSession, data_dir: str) -> DailySales:
+    """Sales frames for reports that read several outputs: parsed once and
+    checkpointed without raw JSON."""
+    return DS.materialize(spark, _sales(spark, data_dir), with_raw=False)
+
+
 def _listing(spark: SparkSession, data_dir: str, filter_mode: str | None = "Created") -> OrderListing:
     return OrderListing(_tables(spark, data_dir).order_pages, filter_mode)
 
@@ -147,7 +153,7 @@ def filter_time_window(spark: SparkSession, data_dir: str, mode: str = "Created"
 def day_window_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC bounds of each listed scope's local day."""
     t = _tables(spark, data_dir)
-    days = t.order_pages.select(*G).distinct().join(bounded_broadcast(scope_zones(t.marketplaces)), "scope", "left")
+    days = t.order_pages.select(*G).distinct().join(dimension(scope_zones(t.marketplaces)), "scope", "left")
     start, end = day_window(F.col("snapshot_date"), F.coalesce("time_zone", F.lit("UTC")))
     return days.select(*G, start.alias("start_utc"), end.alias("end_utc"), iso_z(start).alias("start_iso"),
                        iso_z(end).alias("end_iso"), hours_between(start, end).alias("hours"))
@@ -271,23 +277,23 @@ def fact_order_asin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketplace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences per marketplace before exclusions, beside counted orders after."""
-    return RR.marketplace_counts(_sales(spark, data_dir))
+    return RR.marketplace_counts(_report_sales(spark, data_dir))
 
 
 def item_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-fetch statistics per scope, day and country."""
-    return RR.item_stats_by_country(_sales(spark, data_dir))
+    return RR.item_stats_by_country(_report_sales(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per scope and day of a sales run."""
-    return RR.run_summary(_sales(spark, data_dir))
+    return RR.run_summary(_report_sales(spark, data_dir))
 
 
 def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that cannot take their column types, per group and table; the
     rejected rows themselves are written to a reject table."""
-    sales = _sales(spark, data_dir)
+    sales = DS.materialize(spark, _sales(spark, data_dir))
     rejected = RR.rejected_item_rows(sales)
     run_id, at = _run_params()
     H.append_run(H.stamp(rejected, run_id, at), f"{shared_dir(spark, 'rejects')}/rejected_rows")
@@ -296,7 +302,7 @@ def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_items_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups with valid orders but no item rows fail."""
-    return RR.check_items_present(_sales(spark, data_dir))
+    return RR.check_items_present(_report_sales(spark, data_dir))
 
 
 def check_item_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,18 +312,18 @@ def check_item_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_units_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total valid units against summed per-country item units."""
-    return RR.check_units_reconcile(_sales(spark, data_dir))
+    return RR.check_units_reconcile(_report_sales(spark, data_dir))
 
 
 def verify_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing stage and failed data assertions per group."""
-    return RR.verify_run(_sales(spark, data_dir))
+    return RR.verify_run(_report_sales(spark, data_dir))
 
 
 def run_debug_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested debug document per group of a sales run."""
     from sellerflow.operators.debug_report import run_debug_report as _report
-    return _report(_sales(spark, data_dir))
+    return _report(_report_sales(spark, data_dir))
 
 
 # ---------------------------------------------------------------- history

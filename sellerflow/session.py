@@ -34,6 +34,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sel
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        # small local inputs are CPU-heavy JSON: keep more post-shuffle tasks
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)

@@ -64,9 +64,28 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Landed page tables hold the JSON bodies that every job parses.
+PAGE_TABLES = ("order_pages", "item_pages", "stock_pages")
+
+
+def spread_small_input(df: DataFrame, key: str = "page_id") -> DataFrame:
+    """Give a body-heavy input enough tasks for JSON parsing.
+
+    Parsing happens where pages are read.  A large landed table already has
+    many input splits; a small one (a single file or row group) would be
+    parsed by one task, so it is hash-spread on ``key`` across the cluster's
+    parallelism first.  At scale the condition is false and nothing is added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if name in PAGE_TABLES else df
 
 
 class Tables:
