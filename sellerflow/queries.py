@@ -255,6 +255,16 @@ def daily_sales_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales(spark, data_dir, "LastUpdated").daily_agg
 
 
+def sales_asin_daily_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ASIN daily rows of the late-change listings (orders updated on each local day)."""
+    return _sales(spark, data_dir, "LastUpdated").sales_asin_daily
+
+
+def orders_raw_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows with valid units from the late-change listings."""
+    return _sales(spark, data_dir, "LastUpdated").orders_raw()
+
+
 def sales_asin_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, marketplace and ASIN: valid orders, units and canceled orders."""
     return _sales(spark, data_dir).sales_asin_daily
