@@ -1,8 +1,10 @@
--- Daily valid orders and units per country, with exclusion counts and the EU
--- total row, stated in DuckDB SQL over the landed tables registered by name.
--- Used as an independent statement of the daily aggregate in the tests.
+-- Shared steps of the daily sales statements in DuckDB SQL, over the landed
+-- tables registered by name: counted pages, unwrapped bodies, kept and
+-- classified orders, item states and units, non-failed groups, per-country
+-- and per-group figures.  {mode} is the listing mode.  Each statement in
+-- sales.py appends its final SELECT to these steps.
 WITH RECURSIVE
-op AS (SELECT DISTINCT * FROM order_pages WHERE filter_mode = 'Created'),
+op AS (SELECT DISTINCT * FROM order_pages WHERE filter_mode = '{mode}'),
 oslot AS (
     SELECT scope, snapshot_date, page_no, bool_or(status BETWEEN 200 AND 299) AS settled
     FROM op GROUP BY scope, snapshot_date, page_no),
@@ -124,19 +126,4 @@ totals AS (
              WHERE o.scope = g.scope AND o.snapshot_date = g.snapshot_date AND o.is_canceled) AS canceled,
            (SELECT count(*) FROM occ_units o
              WHERE o.scope = g.scope AND o.snapshot_date = g.snapshot_date AND o.is_non_amazon) AS non_amazon
-    FROM good g),
-rows AS (
-    SELECT g.scope, g.snapshot_date, m.country AS country_code, m.marketplace_id,
-           coalesce(p.orders_count, 0) AS orders_count, coalesce(p.units_sold, 0) AS units_sold
-    FROM good g JOIN marketplaces m ON m.scope = g.scope
-    LEFT JOIN per_country p ON p.scope = g.scope AND p.snapshot_date = g.snapshot_date AND p.country = m.country
-    UNION ALL
-    SELECT scope, snapshot_date, 'UNK', first_marketplace, orders_count, units_sold
-    FROM per_country WHERE country = 'UNK'
-    UNION ALL
-    SELECT scope, snapshot_date, 'EU', '__ALL__', orders_count, units_sold FROM totals WHERE scope = 'EU')
-SELECT r.scope, r.snapshot_date, r.country_code, r.marketplace_id,
-       CAST(r.orders_count AS BIGINT) AS orders_count, CAST(r.units_sold AS BIGINT) AS units_sold,
-       'Created' AS filter_mode, CAST(t.canceled AS BIGINT) AS excluded_canceled_orders,
-       CAST(t.non_amazon AS BIGINT) AS excluded_non_amazon_orders
-FROM rows r JOIN totals t USING (scope, snapshot_date)
+    FROM good g)

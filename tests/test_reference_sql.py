@@ -13,6 +13,10 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (Q.orders_daily_agg, SA.ORDERS_DAILY_AGG_SQL),
+    (Q.daily_sales_last_updated, SA.DAILY_SALES_LAST_UPDATED_SQL),
+    (Q.scope_totals, SA.SCOPE_TOTALS_SQL),
+    (Q.country_breakdown, SA.COUNTRY_BREAKDOWN_SQL),
+    (Q.zero_fill_countries, SA.ZERO_FILL_COUNTRIES_SQL),
     (Q.latest_batch, SN.LATEST_BATCH_SQL),
     (Q.latest_asin_snapshot, SN.LATEST_ASIN_SNAPSHOT_SQL),
     (Q.latest_country, SN.LATEST_COUNTRY_SQL),
