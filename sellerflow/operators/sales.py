@@ -24,6 +24,7 @@ from sellerflow.functions import json as J
 from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, dimension, region_of
 from sellerflow.operators.items import ABSENT, OK, ItemFetch
 from sellerflow.operators.orders import G, OrderListing, classify, lookup_country
+from sellerflow.session import stage_table
 
 PAIR = ["amazon_order_id", "marketplace_id"]
 
@@ -109,16 +110,17 @@ class DailySales:
         self.items = ItemFetch(item_pages)
 
     def materialize(self, with_raw: bool = True) -> "DailySales":
-        """Checkpoint the enriched occurrences and the item lines once, so every
-        output read after this shares them (and their lineage is cut: a lost
-        executor never re-parses landed JSON).  Without ``with_raw`` the raw
-        JSON columns are left out, for reports that never read them."""
+        """Write the enriched occurrences and the item lines once as tables in
+        the shared checkpoint folder, so every output read after this shares
+        them (and their lineage is cut: a lost executor never re-parses landed
+        JSON).  Without ``with_raw`` the raw JSON columns are left out, for
+        reports that never read them."""
         occ, lines = self.occurrences, self.items.lines
         if not with_raw:
             occ = occ.drop("raw_json", "purchase_date", "last_update_date")
             lines = lines.drop("raw_json")
-        self.__dict__["occurrences"] = occ.checkpoint(eager=True)
-        self.items.__dict__["lines"] = lines.checkpoint(eager=True)
+        self.__dict__["occurrences"] = stage_table(occ, "stage-occurrences")
+        self.items.__dict__["lines"] = stage_table(lines, "stage-item-lines")
         return self
 
     # ------------------------------------------------------------ occurrences

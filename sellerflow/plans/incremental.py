@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.operators.checkpoint import CHECKPOINT_KEY, mark_processed, new_facts
 from sellerflow.operators.sales import DailySales
-from sellerflow.session import ensure_checkpoint_dir
+from sellerflow.session import stage_table
 from sellerflow.sinks.history import read_history, table_exists
 from sellerflow.sources.tables import SCHEMAS
 
@@ -40,10 +40,10 @@ def incremental_sales_run(
     done = ckpt.select(*CHECKPOINT_KEY)
     if table_exists(spark, facts_path):
         done = done.unionByName(read_history(spark, facts_path).select(*CHECKPOINT_KEY))
-    ensure_checkpoint_dir(spark)
-    facts = new_facts(sales, done).checkpoint(eager=True)
+    facts = stage_table(new_facts(sales, done), "stage-new-facts")
     stamped = facts.withColumn("ingested_at", F.date_trunc("second", F.lit(ingested_at).cast("timestamp")))
-    stamped.write.mode("append").partitionBy("snapshot_date").parquet(facts_path)
+    stamped.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(facts_path)
     marks = mark_processed(sales, ckpt, processed_at)
-    marks.write.mode("append").partitionBy("snapshot_date").parquet(f"{out_dir}/processed_orders")
+    marks.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(
+        f"{out_dir}/processed_orders")
     return facts

@@ -75,3 +75,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     path = checkpoint_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
+
+
+def stage_table(df, name: str):
+    """Write ``df`` once as Parquet in a new folder under the shared checkpoint
+    folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the frame only
+    once, and the read-back carries file statistics and column pruning."""
+    spark = df.sparkSession
+    path = shared_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -23,8 +23,12 @@ def stamp(df: DataFrame, run_id: str, ingested_at) -> DataFrame:
 
 
 def append_run(df: DataFrame, path: str) -> None:
-    """Append (or, for a retried run id, replace) a stamped run's rows."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Append (or, for a retried run id, replace) a stamped run's rows.
+
+    Rows are rebalanced by snapshot_date first, so each day is written by few
+    tasks (no small-file explosion) while adaptive execution still splits a
+    day that holds a large share of the rows across several tasks."""
+    (df.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date", "run_id").parquet(path))
 
 
