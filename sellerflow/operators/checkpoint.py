@@ -49,7 +49,7 @@ def new_facts(sales: DailySales, processed: DataFrame) -> DataFrame:
     return sales.fact_order_asin.join(done, CHECKPOINT_KEY, "left_anti")
 
 
-# Reference SQL (DuckDB) of scan_checkpoint over the table registered by name.
+# DuckDB statements of scan_checkpoint over the table registered by name.
 SCAN_CHECKPOINT_SQL = """
 SELECT snapshot_date, scope, order_id, min(processed_at) AS first_processed_at
 FROM processed_orders GROUP BY 1, 2, 3

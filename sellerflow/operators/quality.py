@@ -131,7 +131,7 @@ def load_validation(agg_history: DataFrame, item_history: DataFrame, asin_histor
     return out
 
 
-# Reference SQL (DuckDB) of the checks above, over tables registered by name.
+# DuckDB statements of the checks above, over tables registered by name.
 def _key_check_sql(table: str, key: str) -> str:
     return f"""
 WITH newest AS (SELECT scope, snapshot_date, max(ingested_at) AS latest_ingested_at FROM {table} GROUP BY 1, 2),

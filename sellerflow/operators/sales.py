@@ -28,7 +28,7 @@ from sellerflow.session import stage_table
 
 PAIR = ["amazon_order_id", "marketplace_id"]
 
-# Reference SQL (DuckDB) of the daily sales outputs over the landed tables:
+# DuckDB statements of the daily sales outputs over the landed tables:
 # shared steps in daily_sales_base.sql, then one final SELECT per output.
 _DAILY_SALES_BASE_SQL = Path(__file__).with_name("daily_sales_base.sql").read_text()
 

@@ -83,7 +83,7 @@ def serving_rows(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     return c.unionByName(t)
 
 
-# Reference SQL (DuckDB) of the queries above, over tables registered by name.
+# DuckDB statements of the queries above, over tables registered by name.
 LATEST_BATCH_SQL = """
 SELECT h.* FROM agg_history h
 JOIN (SELECT scope, snapshot_date, max(ingested_at) AS newest FROM agg_history GROUP BY scope, snapshot_date) g
