@@ -71,10 +71,10 @@ iline AS (
     FROM ipage p, LATERAL (SELECT unnest(range(CAST(json_array_length(p.arr) AS BIGINT))) AS n) r
     WHERE p.arr IS NOT NULL),
 iqty AS (
-    SELECT scope, snapshot_date, request_key, json_extract(it, '$.QuantityOrdered') AS qo,
-           json_extract(it, '$.QuantityCancelled') AS qc FROM iline),
+    SELECT scope, snapshot_date, request_key, json_extract_string(it, '$.ASIN') AS asin,
+           json_extract(it, '$.QuantityOrdered') AS qo, json_extract(it, '$.QuantityCancelled') AS qc FROM iline),
 iread AS (
-    SELECT scope, snapshot_date, request_key,
+    SELECT scope, snapshot_date, request_key, asin,
            coalesce(CASE json_type(qo)
                WHEN 'BIGINT' THEN TRY_CAST(qo AS BIGINT) WHEN 'UBIGINT' THEN TRY_CAST(qo AS BIGINT)
                WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST(qo AS DOUBLE)) AS BIGINT)
@@ -90,7 +90,7 @@ iread AS (
     FROM iqty),
 iunits AS (
     SELECT scope, snapshot_date, request_key, sum(greatest(q_ord - q_can, 0)) AS net_units
-    FROM iread GROUP BY ALL),
+    FROM iread GROUP BY scope, snapshot_date, request_key),
 istate AS (
     SELECT s.scope, s.snapshot_date, s.request_key,
            CASE WHEN bool_or(NOT s.settled) THEN 'failed'

@@ -15,7 +15,6 @@ high-cardinality key even when one day holds a large share of all orders.
 from __future__ import annotations
 
 from functools import cached_property
-from pathlib import Path
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,55 +27,6 @@ from sellerflow.session import stage_table
 
 PAIR = ["amazon_order_id", "marketplace_id"]
 
-# DuckDB statements of the daily sales outputs over the landed tables:
-# shared steps in daily_sales_base.sql, then one final SELECT per output.
-_DAILY_SALES_BASE_SQL = Path(__file__).with_name("daily_sales_base.sql").read_text()
-
-
-def _daily_sales_sql(mode: str, final: str) -> str:
-    return _DAILY_SALES_BASE_SQL.replace("{mode}", mode).rstrip() + final.replace("{mode}", mode)
-
-
-_DAILY_AGG_FINAL = """,
-rows AS (
-    SELECT g.scope, g.snapshot_date, m.country AS country_code, m.marketplace_id,
-           coalesce(p.orders_count, 0) AS orders_count, coalesce(p.units_sold, 0) AS units_sold
-    FROM good g JOIN marketplaces m ON m.scope = g.scope
-    LEFT JOIN per_country p ON p.scope = g.scope AND p.snapshot_date = g.snapshot_date AND p.country = m.country
-    UNION ALL
-    SELECT scope, snapshot_date, 'UNK', first_marketplace, orders_count, units_sold
-    FROM per_country WHERE country = 'UNK'
-    UNION ALL
-    SELECT scope, snapshot_date, 'EU', '__ALL__', orders_count, units_sold FROM totals WHERE scope = 'EU')
-SELECT r.scope, r.snapshot_date, r.country_code, r.marketplace_id,
-       CAST(r.orders_count AS BIGINT) AS orders_count, CAST(r.units_sold AS BIGINT) AS units_sold,
-       '{mode}' AS filter_mode, CAST(t.canceled AS BIGINT) AS excluded_canceled_orders,
-       CAST(t.non_amazon AS BIGINT) AS excluded_non_amazon_orders
-FROM rows r JOIN totals t USING (scope, snapshot_date)
-"""
-
-ORDERS_DAILY_AGG_SQL = _daily_sales_sql("Created", _DAILY_AGG_FINAL)
-DAILY_SALES_LAST_UPDATED_SQL = _daily_sales_sql("LastUpdated", _DAILY_AGG_FINAL)
-
-SCOPE_TOTALS_SQL = _daily_sales_sql("Created", """
-SELECT scope, snapshot_date, CAST(orders_count AS BIGINT) AS orders_count, CAST(units_sold AS BIGINT) AS units_sold,
-       CAST(canceled AS BIGINT) AS canceled_orders, CAST(non_amazon AS BIGINT) AS excluded_non_amazon_orders
-FROM totals
-""")
-
-COUNTRY_BREAKDOWN_SQL = _daily_sales_sql("Created", """
-SELECT p.scope, p.snapshot_date, p.country, coalesce(m.marketplace_id, p.first_marketplace) AS marketplace_id,
-       CAST(p.orders_count AS BIGINT) AS orders_count, CAST(p.units_sold AS BIGINT) AS units_sold
-FROM per_country p LEFT JOIN marketplaces m ON m.scope = p.scope AND m.country = p.country
-""")
-
-ZERO_FILL_COUNTRIES_SQL = _daily_sales_sql("Created", """
-SELECT g.scope, g.snapshot_date, m.country, m.marketplace_id,
-       CAST(coalesce(p.orders_count, 0) AS BIGINT) AS orders_count, CAST(coalesce(p.units_sold, 0) AS BIGINT) AS units_sold
-FROM good g JOIN marketplaces m ON m.scope = g.scope
-LEFT JOIN per_country p ON p.scope = g.scope AND p.snapshot_date = g.snapshot_date AND p.country = m.country
-""")
-
 DAILY_AGG_COLS = [
     "scope", "snapshot_date", "country_code", "marketplace_id", "orders_count", "units_sold",
     "filter_mode", "excluded_canceled_orders", "excluded_non_amazon_orders",

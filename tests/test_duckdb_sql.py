@@ -7,7 +7,7 @@ import pytest
 from sellerflow import queries as Q
 from sellerflow.operators import checkpoint as CK
 from sellerflow.operators import quality as QC
-from sellerflow.operators import sales as SA
+from sellerflow.operators import sales_statements as SA
 from sellerflow.operators import snapshots as SN
 from tests.compare import assert_same, duck
 
@@ -17,6 +17,13 @@ CASES = [
     (Q.scope_totals, SA.SCOPE_TOTALS_SQL),
     (Q.country_breakdown, SA.COUNTRY_BREAKDOWN_SQL),
     (Q.zero_fill_countries, SA.ZERO_FILL_COUNTRIES_SQL),
+    (Q.classify_orders, SA.CLASSIFY_ORDERS_SQL),
+    (Q.lookup_country, SA.LOOKUP_COUNTRY_SQL),
+    (Q.order_units, SA.ORDER_UNITS_SQL),
+    (Q.status_breakdown, SA.STATUS_BREAKDOWN_SQL),
+    (Q.ingest_counters, SA.INGEST_COUNTERS_SQL),
+    (Q.sales_asin_daily, SA.SALES_ASIN_DAILY_SQL),
+    (Q.settle_page_attempts, SA.SETTLE_PAGE_ATTEMPTS_SQL),
     (Q.latest_batch, SN.LATEST_BATCH_SQL),
     (Q.latest_asin_snapshot, SN.LATEST_ASIN_SNAPSHOT_SQL),
     (Q.latest_country, SN.LATEST_COUNTRY_SQL),
