@@ -454,8 +454,9 @@ def append_conformed(spark: SparkSession, data_dir: str, strict: bool = False) -
     t.asin_history.write.mode("append").parquet(target)
     run_id, at = _run_params()
     source = H.stamp(DailySales(t.order_pages, t.item_pages, t.marketplaces).sales_asin_daily, run_id, at)
+    before = spark.read.parquet(target).count()
     dropped, refused, rows = H.append_conformed(source, target, SCHEMAS["asin_history"], strict=strict)
-    n = 0 if refused else spark.read.parquet(target).count() - t.asin_history.count()
+    n = 0 if refused else spark.read.parquet(target).count() - before
     return spark.createDataFrame(
         [("asin_history", dropped, refused, n)],
         "target_table string, dropped_columns array<string>, refused boolean, rows_appended bigint")

@@ -52,14 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     created and registered.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     path = tempfile.mkdtemp(prefix="sellerflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:

@@ -13,10 +13,8 @@ from sellerflow.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session("*", shuffle_partitions=8, app="sellerflow-tests")
-    if not s.sparkContext.getCheckpointDir():
-        path = tempfile.mkdtemp(prefix="sellerflow-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sellerflow-test-ckpt-"))
     yield s
 
 
