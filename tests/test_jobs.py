@@ -41,6 +41,12 @@ def fresh():
     return tempfile.mkdtemp(prefix="sellerflow-test-out-")
 
 
+def _views(spark, out):
+    hist = spark.read.parquet(f"{out}/orders_daily_agg").select(*[f.name for f in SCHEMAS["agg_history"].fields])
+    rows = SN.latest_country(hist).unionByName(SN.latest_total(hist)).drop("run_id", "ingested_at")
+    return sorted(map(tuple, rows.collect()), key=str), hist
+
+
 def test_daily_sales_run_publishes_and_rerun_is_identical(spark):
     op, ip, mp = landed(spark)
     out = fresh()
@@ -50,18 +56,19 @@ def test_daily_sales_run_publishes_and_rerun_is_identical(spark):
     assert ("EU", DAY, "EU") in daily and ("UK", DAY, "UK") in daily
     summary = {r["scope"] + r["snapshot_date"].isoformat(): r["status"] for r in r1.summary.collect()}
     assert summary["NA" + DAY] == "failed"
+    views_1, _ = _views(spark, out)
     DS.daily_sales_run(spark, DailySales(op, ip, mp), out, "run-2", T2)
-    hist = spark.read.parquet(f"{out}/orders_daily_agg")
-    idem = QC.check_idempotent(hist.select(*[f.name for f in SCHEMAS["agg_history"].fields])).collect()
+    views_2, hist = _views(spark, out)
+    assert views_1 == views_2
+    idem = QC.check_idempotent(hist).collect()
     assert idem and all(r["identical"] for r in idem)
     back = hist.where(F.col("run_id") == "run-1").select(*DAILY_AGG_COLS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, r1.daily.select(*DAILY_AGG_COLS).collect()))
     items = spark.read.parquet(f"{out}/order_items_raw").where(F.col("run_id") == "run-1")
     assert items.count() == 5
     assert spark.read.parquet(f"{out}/rejected_rows").where(F.col("run_id") == "run-1").count() == 1
-    views_before = sorted(map(tuple, SN.latest_country(hist.select(*[f.name for f in SCHEMAS["agg_history"].fields]))
-                              .drop("run_id", "ingested_at").collect()))
-    assert views_before
+    sums = spark.read.parquet(f"{out}/run_summary").where(F.col("run_id") == "run-1")
+    assert sums.count() == 4
 
 
 def test_retried_run_id_replaces_its_rows(spark):
