@@ -24,8 +24,10 @@ OCC = ["scope", "snapshot_date", "page_no", "pos"]
 class OrderListing:
     """The order listing of one filter mode (or of all modes when ``None``)."""
 
-    def __init__(self, order_pages: DataFrame, filter_mode: str | None = "Created"):
+    def __init__(self, order_pages: DataFrame, filter_mode: str | None = "Created",
+                 created_path: str = "$.PurchaseDate", updated_path: str = "$.LastUpdateDate"):
         self.filter_mode = filter_mode
+        self.time_paths = (created_path, updated_path)
         self.pages = order_pages if filter_mode is None else order_pages.where(F.col("filter_mode") == F.lit(filter_mode))
 
     @cached_property
@@ -48,7 +50,7 @@ class OrderListing:
         extracted order rows are shuffled to keep the counted attempts; a query
         that does not select ``raw_json`` never re-serialises it."""
         ok_attempts = with_inner(self.attempts.where(is_ok(F.col("status"))))
-        rows = scan_order_bodies(ok_attempts, keep=["source", "page_id"])
+        rows = scan_order_bodies(ok_attempts, keep=["source", "page_id"], time_paths=self.time_paths)
         return counted_rows(rows, self.slots, ["pos"]).drop("source", "page_id")
 
     @cached_property
@@ -61,8 +63,14 @@ class OrderListing:
         return self.slots.groupBy(*G).agg(F.max(~F.col("settled")).alias("listing_failed"))
 
 
-def scan_order_bodies(bodies: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Explode unwrapped listing bodies into one row per ``Orders`` element."""
+def scan_order_bodies(
+    bodies: DataFrame, keep: list[str] | None = None,
+    time_paths: tuple[str, str] = ("$.PurchaseDate", "$.LastUpdateDate"),
+) -> DataFrame:
+    """Explode unwrapped listing bodies into one row per ``Orders`` element.
+
+    ``time_paths`` name the JSON members read as the creation and last-update
+    times (UTC timestamps; NULL when missing or unparsable)."""
     keep = keep or []
     exploded = bodies.select(
         *keep, "scope", "snapshot_date", "filter_mode", "page_no",
@@ -75,8 +83,8 @@ def scan_order_bodies(bodies: DataFrame, keep: list[str] | None = None) -> DataF
         J.member_text(o, "$.MarketplaceId").alias("marketplace_id"),
         F.coalesce(J.member_text(o, "$.OrderStatus"), F.lit("")).alias("order_status"),
         F.coalesce(J.member_text(o, "$.SalesChannel"), F.lit("")).alias("sales_channel"),
-        F.try_variant_get(o, "$.PurchaseDate", "timestamp").alias("purchase_date"),
-        F.try_variant_get(o, "$.LastUpdateDate", "timestamp").alias("last_update_date"),
+        F.try_variant_get(o, time_paths[0], "timestamp").alias("purchase_date"),
+        F.try_variant_get(o, time_paths[1], "timestamp").alias("last_update_date"),
         F.to_json(o).alias("raw_json"),
     )
 

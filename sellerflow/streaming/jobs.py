@@ -3,11 +3,14 @@
 Pages are read as file streams in any arrival order and batch size.  Each
 micro-batch (``foreachBatch``):
 
-1. appends its rows to a landing table under ``batch_id=<n>`` with dynamic
-   partition overwrite, so a replayed batch replaces its own rows (exactly
-   once, also after a restart from the stream checkpoint);
+1. appends its rows to a landing table under
+   ``snapshot_date=<d>/batch_id=<n>`` with dynamic partition overwrite, so a
+   replayed batch replaces its own rows (exactly once, also after a restart
+   from the stream checkpoint);
 2. finds the groups the batch touched (a small distinct of its keys);
-3. recomputes each touched group in full from the landing table and replaces
+3. recomputes each touched group in full from the landing table - the
+   semi-join on the touched days prunes landing partitions, so the work per
+   batch follows the days it touched, not the whole history - and replaces
    that group's partitions of the output table.
 
 The output therefore holds one current version per key, and the final result
@@ -98,7 +101,7 @@ def streaming_daily_sales(
         if batch.isEmpty():
             return
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(landing_path))
         touched = batch.select(*G).distinct()
         landed = spark.read.schema(LANDING_SCHEMA + ", batch_id bigint").parquet(landing_path).join(
             touched, G, "left_semi").drop("batch_id")
@@ -129,7 +132,7 @@ def streaming_inventory(
         if batch.isEmpty():
             return
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(landing_path))
         touched = batch.select(*G).distinct()
         landed = spark.read.schema(STOCK_LANDING_SCHEMA).parquet(landing_path).join(touched, G, "left_semi").drop(
             "batch_id")
