@@ -14,21 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse(body: Column | str) -> Column:
-    """Parse text as JSON into a Variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-
-
-def is_object(v: Column) -> Column:
-    """True when the Variant holds a JSON object (cheap: reads no members)."""
-    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
-
-
-def get(v: Column, path: str, dtype: str = "variant") -> Column:
-    """Read a member; NULL when it is missing or cannot take ``dtype``."""
-    return F.try_variant_get(v, path, dtype)
-
-
 def member_text(v: Column, path: str) -> Column:
     """A member as text: NULL when missing or JSON null, otherwise its text value
     (strings unquoted, other values as their JSON text)."""

@@ -68,17 +68,18 @@ SCHEMAS: dict[str, T.StructType] = {
 PAGE_TABLES = ("order_pages", "item_pages", "stock_pages")
 
 
-def spread_small_input(df: DataFrame, key: str = "page_id") -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
     """Give a body-heavy input enough tasks for JSON parsing.
 
     Parsing happens where pages are read.  A large landed table already has
     many input splits; a small one (a single file or row group) would be
-    parsed by one task, so it is hash-spread on ``key`` across the cluster's
-    parallelism first.  At scale the condition is false and nothing is added.
+    parsed by one task, so it is spread round-robin across the cluster's
+    parallelism first (round-robin, so many copies of one page cannot pile
+    into one task).  At scale the condition is false and nothing is added.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
+        return df.repartition(parallelism)
     return df
 
 
