@@ -1,4 +1,7 @@
-"""Stock records, serving views and load checks on small made-up tables."""
+"""Stock records, serving views and load checks on small made-up tables.
+
+Stock records, runs and history rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Publishing jobs, checkpointed increments, resume and streams, on made-up pages."""
+"""Publishing jobs, checkpointed increments, resume and streams, on made-up pages.
+
+All pages, runs and checkpoint rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

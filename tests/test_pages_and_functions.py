@@ -1,4 +1,7 @@
-"""Page settling, payload unwrapping, response messages and local-day windows."""
+"""Page settling, payload unwrapping, response messages and local-day windows.
+
+Page bodies, ids and error texts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Counting rules of the daily sales outputs on small made-up listings."""
+"""Counting rules of the daily sales outputs on small made-up listings.
+
+Orders, marketplaces and item lines below are made up for the tests.
+"""
 
 from __future__ import annotations
 
