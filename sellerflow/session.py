@@ -32,7 +32,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sel
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "16g")
         .config("spark.ui.showConsoleProgress", "false")
         # small local inputs are CPU-heavy JSON: keep more post-shuffle tasks
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")

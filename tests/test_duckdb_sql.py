@@ -6,6 +6,7 @@ import pytest
 
 from sellerflow import queries as Q
 from sellerflow.operators import checkpoint as CK
+from sellerflow.operators import inventory_statements as IS
 from sellerflow.operators import quality as QC
 from sellerflow.operators import sales_statements as SA
 from sellerflow.operators import snapshots as SN
@@ -38,6 +39,9 @@ CASES = [
     (Q.check_idempotent, QC.CHECK_IDEMPOTENT_SQL),
     (Q.load_validation_run, QC.LOAD_VALIDATION_RUN_SQL),
     (Q.scan_checkpoint, CK.SCAN_CHECKPOINT_SQL),
+    (Q.fba_quantities, IS.FBA_QUANTITIES_SQL),
+    (Q.inventory_summary, IS.INVENTORY_SUMMARY_SQL),
+    (Q.route_inventory_pools, IS.ROUTE_INVENTORY_POOLS_SQL),
 ]
 
 
