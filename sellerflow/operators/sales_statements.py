@@ -137,3 +137,52 @@ SELECT source, scope, snapshot_date, filter_mode, kind, request_key, page_no,
        max(status) FILTER (WHERE rn_all = 1) AS final_status
 FROM r GROUP BY 1, 2, 3, 4, 5, 6, 7
 """
+
+CHECK_ITEM_PAYLOADS_SQL = _daily_sales_sql("Created", """,
+latest_item AS (
+    SELECT scope, snapshot_date, request_key, arg_max(status, (fetched_at, page_id)) AS last_status
+    FROM ip GROUP BY 1, 2, 3)
+SELECT DISTINCT o.scope, o.snapshot_date, o.amazon_order_id, o.state, CAST(l.last_status AS INT) AS last_status
+FROM occ_units o LEFT JOIN latest_item l
+  ON l.scope = o.scope AND l.snapshot_date = o.snapshot_date AND l.request_key = o.amazon_order_id
+WHERE o.state <> 'ok'
+""")
+
+UNPROCESSED_ORDERS_SQL = _daily_sales_sql("Created", """
+SELECT f.scope, f.snapshot_date, f.page_no, f.pos, f.amazon_order_id, f.marketplace_id
+FROM flagged f
+WHERE NOT EXISTS (SELECT 1 FROM processed_orders p
+                  WHERE p.snapshot_date = f.snapshot_date AND p.scope = f.scope AND p.order_id = f.amazon_order_id)
+""")
+
+CAP_ORDERS_SQL = _daily_sales_sql("Created", """,
+used AS (
+    SELECT scope, snapshot_date, page_no FROM (
+        SELECT *, row_number() OVER (PARTITION BY scope, snapshot_date ORDER BY page_no) AS rk
+        FROM oslot WHERE settled) WHERE rk <= 50),
+raw AS (
+    SELECT k.scope, k.snapshot_date, count(*) AS raw_orders_on_used_pages
+    FROM kept k JOIN used u USING (scope, snapshot_date, page_no) GROUP BY 1, 2),
+ranked AS (
+    SELECT f.scope, f.snapshot_date, f.page_no, f.pos, f.amazon_order_id,
+           row_number() OVER (PARTITION BY f.scope, f.snapshot_date ORDER BY f.page_no, f.pos) AS rk
+    FROM flagged f JOIN used u USING (scope, snapshot_date, page_no))
+SELECT r.scope, r.snapshot_date, r.page_no, r.pos, r.amazon_order_id, CAST(r.rk AS INT) AS rank,
+       CAST(w.raw_orders_on_used_pages AS BIGINT) AS raw_orders_on_used_pages
+FROM ranked r JOIN raw w USING (scope, snapshot_date) WHERE r.rk <= 5000
+""")
+
+DAY_WINDOW_UTC_SQL = """
+WITH days AS (SELECT DISTINCT scope, snapshot_date FROM order_pages),
+zones AS (SELECT scope, min(time_zone) AS time_zone FROM marketplaces GROUP BY scope),
+b AS (
+    SELECT d.scope, d.snapshot_date,
+           timezone(coalesce(z.time_zone, 'UTC'), CAST(d.snapshot_date AS TIMESTAMP)) AS s,
+           timezone(coalesce(z.time_zone, 'UTC'), CAST(d.snapshot_date + INTERVAL 1 DAY AS TIMESTAMP)) AS e
+    FROM days d LEFT JOIN zones z USING (scope))
+SELECT scope, snapshot_date, s AS start_utc, e AS end_utc,
+       strftime(timezone('UTC', s), '%Y-%m-%dT%H:%M:%SZ') AS start_iso,
+       strftime(timezone('UTC', e), '%Y-%m-%dT%H:%M:%SZ') AS end_iso,
+       CAST((epoch(e) - epoch(s)) / 3600 AS INT) AS hours
+FROM b
+"""

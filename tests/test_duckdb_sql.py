@@ -25,6 +25,10 @@ CASES = [
     (Q.ingest_counters, SA.INGEST_COUNTERS_SQL),
     (Q.sales_asin_daily, SA.SALES_ASIN_DAILY_SQL),
     (Q.settle_page_attempts, SA.SETTLE_PAGE_ATTEMPTS_SQL),
+    (Q.check_item_payloads, SA.CHECK_ITEM_PAYLOADS_SQL),
+    (Q.unprocessed_orders, SA.UNPROCESSED_ORDERS_SQL),
+    (Q.cap_orders, SA.CAP_ORDERS_SQL),
+    (Q.day_window_utc, SA.DAY_WINDOW_UTC_SQL),
     (Q.latest_batch, SN.LATEST_BATCH_SQL),
     (Q.latest_asin_snapshot, SN.LATEST_ASIN_SNAPSHOT_SQL),
     (Q.latest_country, SN.LATEST_COUNTRY_SQL),
