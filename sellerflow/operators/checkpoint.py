@@ -51,6 +51,6 @@ def new_facts(sales: DailySales, processed: DataFrame) -> DataFrame:
 
 # DuckDB statements of scan_checkpoint over the table registered by name.
 SCAN_CHECKPOINT_SQL = """
-SELECT snapshot_date, scope, order_id, min(processed_at) AS first_processed_at
+SELECT snapshot_date, scope, order_id, timezone('UTC', min(processed_at)) AS first_processed_at
 FROM processed_orders GROUP BY 1, 2, 3
 """

@@ -136,7 +136,7 @@ def _key_check_sql(table: str, key: str) -> str:
     return f"""
 WITH newest AS (SELECT scope, snapshot_date, max(ingested_at) AS latest_ingested_at FROM {table} GROUP BY 1, 2),
 latest AS (SELECT h.* FROM {table} h JOIN newest n USING (scope, snapshot_date) WHERE h.ingested_at = n.latest_ingested_at)
-SELECT n.scope, n.snapshot_date, n.latest_ingested_at,
+SELECT n.scope, n.snapshot_date, timezone('UTC', n.latest_ingested_at) AS latest_ingested_at,
        CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT {key}) AS BIGINT) AS distinct_key_count,
        count(*) = count(DISTINCT {key}) AS passed
 FROM newest n JOIN latest l USING (scope, snapshot_date)

@@ -180,7 +180,7 @@ b AS (
            timezone(coalesce(z.time_zone, 'UTC'), CAST(d.snapshot_date AS TIMESTAMP)) AS s,
            timezone(coalesce(z.time_zone, 'UTC'), CAST(d.snapshot_date + INTERVAL 1 DAY AS TIMESTAMP)) AS e
     FROM days d LEFT JOIN zones z USING (scope))
-SELECT scope, snapshot_date, s AS start_utc, e AS end_utc,
+SELECT scope, snapshot_date, timezone('UTC', s) AS start_utc, timezone('UTC', e) AS end_utc,
        strftime(timezone('UTC', s), '%Y-%m-%dT%H:%M:%SZ') AS start_iso,
        strftime(timezone('UTC', e), '%Y-%m-%dT%H:%M:%SZ') AS end_iso,
        CAST((epoch(e) - epoch(s)) / 3600 AS INT) AS hours

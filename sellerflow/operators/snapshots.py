@@ -85,19 +85,19 @@ def serving_rows(spark: SparkSession, names: dict[str, str]) -> DataFrame:
 
 # DuckDB statements of the queries above, over tables registered by name.
 LATEST_BATCH_SQL = """
-SELECT h.* FROM agg_history h
+SELECT h.* REPLACE (timezone('UTC', h.ingested_at) AS ingested_at) FROM agg_history h
 JOIN (SELECT scope, snapshot_date, max(ingested_at) AS newest FROM agg_history GROUP BY scope, snapshot_date) g
   ON h.scope = g.scope AND h.snapshot_date = g.snapshot_date AND h.ingested_at = g.newest
 """
 
 LATEST_ASIN_SNAPSHOT_SQL = """
-SELECT h.* FROM asin_history h
+SELECT h.* REPLACE (timezone('UTC', h.ingested_at) AS ingested_at) FROM asin_history h
 JOIN (SELECT scope, snapshot_date, max(ingested_at) AS newest FROM asin_history GROUP BY scope, snapshot_date) g
   ON h.scope = g.scope AND h.snapshot_date = g.snapshot_date AND h.ingested_at = g.newest
 """
 
 _VIEW_SELECT = """
-SELECT ingested_at, run_id, scope, snapshot_date, country_code AS country, marketplace_id, orders_count,
+SELECT timezone('UTC', ingested_at) AS ingested_at, run_id, scope, snapshot_date, country_code AS country, marketplace_id, orders_count,
        units_sold, filter_mode, excluded_canceled_orders, excluded_non_amazon_orders
 FROM agg_history
 """
