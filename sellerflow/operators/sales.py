@@ -60,28 +60,22 @@ class DailySales:
         self.items = ItemFetch(item_pages)
 
     def materialize(self, with_raw: bool = True) -> "DailySales":
-        """Write the parsed pieces once as tables in the shared checkpoint
-        folder: every listed order occurrence, the per-order item summary and
-        the item lines.  Every output read after this derives from them with
-        cheap joins (and their lineage is cut: a lost executor never re-parses
-        landed JSON).  Without ``with_raw`` the raw JSON columns are left out,
-        for reports that never read them."""
-        occ, lines = self.listing.occurrences, self.items.lines
+        """Write the enriched occurrences and the item lines once as tables in
+        the shared checkpoint folder, so every output read after this shares
+        them (and their lineage is cut: a lost executor never re-parses landed
+        JSON).  Without ``with_raw`` the raw JSON columns are left out, for
+        reports that never read them."""
+        occ, lines = self.occurrences, self.items.lines
         if not with_raw:
             occ = occ.drop("raw_json", "purchase_date", "last_update_date")
             lines = lines.drop("raw_json")
-        self.listing.__dict__["occurrences"] = stage_table(occ, "stage-order-occurrences")
-        self.items.__dict__["order_summary"] = stage_table(self.items.order_summary, "stage-order-items")
+        self.__dict__["occurrences"] = stage_table(occ, "stage-occurrences")
         self.items.__dict__["lines"] = stage_table(lines, "stage-item-lines")
-        for derived in ("kept",):
-            self.listing.__dict__.pop(derived, None)
-        for derived in ("occurrences", "per_country", "per_group", "groups", "good_groups", "good_occurrences",
-                        "daily_agg", "daily_agg_deduped", "scope_totals", "country_breakdown", "zero_fill",
-                        "sales_asin_daily", "order_asin_units", "order_items_raw", "fact_order_asin",
-                        "join_order_items", "order_units"):
+        for derived in ("per_country", "per_group", "groups", "good_groups", "good_occurrences", "daily_agg",
+                        "daily_agg_deduped", "scope_totals", "country_breakdown", "zero_fill", "sales_asin_daily",
+                        "order_asin_units", "order_items_raw", "fact_order_asin", "join_order_items", "order_units"):
             self.__dict__.pop(derived, None)
-        for derived in ("asin_units",):
-            self.items.__dict__.pop(derived, None)
+        self.items.__dict__.pop("asin_units", None)
         return self
 
     # ------------------------------------------------------------ occurrences
