@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -47,27 +47,25 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sel
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (a local development session) is a fresh local folder
-    created and registered.
+    On a cluster this setting must name storage that every executor can reach;
+    without it the job stops, since executors would write to their own disks.
+    Only a session whose executors run in this process gets a fresh local folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    path = tempfile.mkdtemp(prefix="sellerflow-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"spark.checkpoint.dir must name a shared folder when the master is {master}")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sellerflow-ckpt-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder."""
-    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new, unique folder under the shared checkpoint folder.
+
+    Spark makes the folder when it writes there."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
