@@ -15,6 +15,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The same result in DuckDB's SQL, over a view named documents.
+EXACT_DUPLICATES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
+)
+SELECT doc_id,
+       min(doc_id) OVER same AS keep_id,
+       count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept,
+       sha256(text) AS text_sha256
+FROM texts
+WINDOW same AS (PARTITION BY text)
+"""
+
 
 def normalised(text: Column) -> Column:
     """``text`` with runs of white space as one blank; null counts as empty."""

@@ -110,12 +110,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, as often as the mix takes them.
 
     Documents stay whole: the one at the edge of a budget is taken if at least
-    half of it fits.  Options are those of ``mix_sources``."""
-    taken = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(
-        F.floor(F.max(F.col("taken") / F.col("size")) + 0.5).cast("int").alias("_times")
-    )
-    return (
-        docs.join(taken.where("_times > 0"), "doc_id")
-        .withColumn("_times", F.explode(F.sequence(F.lit(1), "_times")))
-        .select(*docs.columns)
+    half of it fits.  Rows without an id are dropped.  Options are those of
+    ``mix_sources``."""
+    times = "_times"
+    while times in docs.columns:
+        times += "_"
+    copies = F.floor(F.max(F.col("taken") / F.col("size")) + 0.5).cast("int")
+    taken = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(copies.alias(times))
+    repeated = docs.join(taken.where(F.col(times) > 0), "doc_id").withColumn(
+        times, F.explode(F.sequence(F.lit(1), times))
     )
+    return repeated.select(*docs.columns)

@@ -129,9 +129,8 @@ def recount_tokens(counted: DataFrame, definition: str | None = None) -> DataFra
                 tree, text, encoded = TokenTree(np.array(row.chars), np.array(row.tokens)), row.text or "", 0
                 for edit in row.edits if row.edits is not None else ():
                     if edit is not None:
-                        text, more = tree.edit(
-                            text, edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "", count
-                        )
+                        start, removed = (0 if pd.isna(edit[k]) else int(edit[k]) for k in ("start", "removed"))
+                        text, more = tree.edit(text, start, removed, edit["inserted"] or "", count)
                         encoded += more
                 rows.append((text, tree.chars, tree.tokens, encoded))
             out = pd.DataFrame(rows, columns=["text", "chars", "tokens", "encoded_chars"])
