@@ -17,8 +17,8 @@ PRE_TOKEN = regex.compile(
 )
 # Marks that end most words; each is one pre-token after letters.
 CLOSING = frozenset(["", ".", ",", "!", "?", ";", ":"])
-# Entries kept in a worker's table before it starts afresh (about 60 MB).
-TABLE_SIZE = 250_000
+# Entries kept in a worker's table before it starts afresh (about 100 MB).
+TABLE_SIZE = 600_000
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -67,6 +67,8 @@ class _Words(dict):
         self.parts = parts
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():  # the blank before it opens no pre-token
+            raise KeyError(word)
         body, end = (word, "") if word.isalpha() else (word[:-1], word[-1:])
         if end in CLOSING and body.isalpha():
             ids = self.parts[" " + body]
@@ -101,6 +103,10 @@ class Encoder:
         for table in (self.words, self.parts):
             if len(table) > TABLE_SIZE:
                 table.clear()
-        first, *rest = WORD_CUT.split(text)
-        head = b"".join([self.parts[part] for part in PRE_TOKEN.findall(first)])
-        return head + b"".join(map(self.words.__getitem__, rest))
+        first, *rest = text.split(" ")
+        try:
+            ids = b"".join(map(self.words.__getitem__, rest))
+        except KeyError:  # some blanks stand together or before other white space
+            first, *rest = WORD_CUT.split(text)
+            ids = b"".join(map(self.words.__getitem__, rest))
+        return b"".join([self.parts[part] for part in PRE_TOKEN.findall(first)]) + ids
