@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, region_of
 from sellerflow.operators.sales import DailySales
+from sellerflow.session import stage_table
+from sellerflow.sinks.history import table_exists
 
 CHECKPOINT_KEY = ["snapshot_date", "scope", "order_id"]
 
@@ -43,6 +45,16 @@ def mark_processed(sales: DailySales, processed: DataFrame, processed_at, rules:
                       F.lit(processed_at).cast("timestamp").alias("processed_at"))
 
 
+def append_processed(sales: DailySales, processed: DataFrame, processed_at, table: str) -> DataFrame:
+    """Append the rows of ``mark_processed`` that the Parquet folder ``table`` lacks; returns them."""
+    spark = sales.listing.kept.sparkSession
+    if table_exists(spark, table):
+        processed = processed.unionByName(spark.read.schema(processed.schema).parquet(table))
+    new = stage_table(mark_processed(sales, processed, processed_at), "new-checkpoint-rows")
+    new.write.mode("append").parquet(table)
+    return new
+
+
 def new_facts(sales: DailySales, processed: DataFrame) -> DataFrame:
     """Order x ASIN facts of orders not yet checkpointed (non-failed groups)."""
     done = processed.select("snapshot_date", "scope", "order_id")

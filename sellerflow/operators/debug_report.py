@@ -1,12 +1,13 @@
-"""The debug response of a sales run as one nested document per group.
+"""The debug response of a sales run, as one row per entry of each of its sections.
 
-Every list inside a document is bounded: page profiles cover the first pages
-of the listing (the run's page cap), item samples the first orders, and the
-country statistics one row per country, so no group is ever gathered whole.
+A group's report is as long as its listing, so entries stay rows: nothing is
+capped or gathered.  Only the order samples are a fixed number per group.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,30 +18,46 @@ from sellerflow.operators.sales import DailySales
 G = ["scope", "snapshot_date"]
 
 
-def _first_n(df: DataFrame, order: list[str], n: int, payload: F.Column, name: str) -> DataFrame:
-    w = Window.partitionBy(*G).orderBy(*order)
-    ranked = df.select(*G, *order, payload.alias("_p"), F.row_number().over(w).alias("_rn")).where(F.col("_rn") <= n)
-    return ranked.groupBy(*G).agg(F.sort_array(F.collect_list(F.struct("_rn", "_p"))).alias("_l")).select(
-        *G, F.transform("_l", lambda x: x["_p"]).alias(name))
-
-
-def run_debug_report(sales: DailySales, max_pages: int = 50, sample_orders: int = 5) -> DataFrame:
-    """scope, snapshot_date, the nested ``report`` and its JSON text."""
-    summary = RR.run_summary(sales)
-    profiles = LR.page_profile(sales.listing, compact=True)
-    pages = _first_n(profiles, ["page_no"], max_pages, F.struct(
-        "page_no", "page_id", "status", "order_count", "has_next_token", "payload_keys", "next_token_excerpt"),
-        "page_profiles")
-    occ = sales.occurrences
-    samples = _first_n(occ, ["page_no", "pos"], sample_orders, F.struct(
-        "amazon_order_id", "marketplace_id", "country", "order_status", "item_page_state",
-        F.col("counted_status").alias("items_status"), F.col("lines").alias("items_len"), "units_sold"),
-        "order_items_sample")
-    stats = RR.item_stats_by_country(sales).groupBy(*G).agg(F.sort_array(F.collect_list(F.struct(
-        "country", "marketplace_id", "orders_in_batch", "items_fetched", "items_after_filter", "first_error",
-        "last_status", "window_start", "window_end"))).alias("order_items_by_country"))
-    j = summary.join(pages, G, "left").join(samples, G, "left").join(stats, G, "left")
-    report = F.struct(
-        F.struct(*[c for c in summary.columns if c not in G]).alias("totals"),
-        "page_profiles", "order_items_sample", "order_items_by_country")
-    return j.select(*G, report.alias("report")).withColumn("report_json", F.to_json("report"))
+def debug_order_counts(sales: DailySales) -> DataFrame:
+    """Orders parsed, per status, per marketplace before exclusions, and left after them.
+
+    One row per group (failed ones included), section and name."""
+    kept = sales.listing.kept
+
+    def section(label: str, rows: DataFrame, name, value) -> DataFrame:
+        return rows.select(*G, F.lit(label).alias("section"), name.alias("name"), value.cast("bigint").alias("value"))
+
+    total, n = F.lit("total"), F.count(F.lit(1)).alias("n")
+    parsed = sales.listing.groups.select(*G).join(kept.groupBy(*G).agg(n), G, "left")
+    country_rows = sales.daily_agg.where(F.col("marketplace_id") != F.lit(sales.rules.total_marketplace))
+    return reduce(DataFrame.unionByName, [
+        section("parsed_orders", parsed, total, F.coalesce("n", F.lit(0))),
+        section("parsed_status", LR.status_breakdown(sales.listing), F.col("status"), F.col("occurrences")),
+        section("agg_pre", kept.groupBy(*G, "marketplace_id").agg(n), F.col("marketplace_id"), F.col("n")),
+        section("agg_post", country_rows.groupBy(*G).agg(F.sum("orders_count").alias("n")), total, F.col("n")),
+    ])
+
+
+def run_debug_report(sales: DailySales, sample_orders: int = 5) -> DataFrame:
+    """scope, snapshot_date, section, name and entry (JSON) of a run's debug report.
+
+    Sections: totals, order_counts, page_profiles (every page), order_items_sample
+    (the first ``sample_orders`` orders) and order_items_by_country."""
+
+    def section(label: str, rows: DataFrame, name) -> DataFrame:
+        entry = F.to_json(F.struct(*[c for c in rows.columns if c not in G]))
+        return rows.select(*G, F.lit(label).alias("section"), name.cast("string").alias("name"), entry.alias("entry"))
+
+    first = Window.partitionBy(*G).orderBy("page_no", "pos")
+    samples = sales.occurrences.select(
+        *G, F.row_number().over(first).alias("rank"), "amazon_order_id", "marketplace_id", "country", "order_status",
+        "item_page_state", F.col("counted_status").alias("items_status"), F.col("lines").alias("items_len"), "units_sold",
+    ).where(F.col("rank") <= sample_orders)
+    counts = debug_order_counts(sales)
+    return reduce(DataFrame.unionByName, [
+        section("totals", RR.run_summary(sales), F.lit("total")),
+        section("order_counts", counts, F.concat_ws(":", "section", "name")),
+        section("page_profiles", LR.page_profile(sales.listing, compact=True), F.col("page_no")),
+        section("order_items_sample", samples, F.col("rank")),
+        section("order_items_by_country", RR.item_stats_by_country(sales), F.col("country")),
+    ])

@@ -23,11 +23,10 @@ OK, MISSING_KEY, FAILED, ABSENT = "ok", "missing_key", "failed", "absent"
 
 
 def net_units(line: Column) -> Column:
-    """max(0, QuantityOrdered - QuantityCancelled) with the loose integer reading."""
-    return F.greatest(
-        J.loose_int_or_zero(line, "$.QuantityOrdered") - J.loose_int_or_zero(line, "$.QuantityCancelled"),
-        F.lit(0).cast("bigint"),
-    )
+    """max(0, QuantityOrdered - QuantityCancelled) with the loose integer reading;
+    0 if the difference is no 64-bit integer."""
+    ordered, cancelled = (J.loose_int_or_zero(line, f"$.Quantity{k}") for k in ("Ordered", "Cancelled"))
+    return F.greatest(F.try_subtract(ordered, cancelled), F.lit(0).cast("bigint"))
 
 
 def quantity_ordered(line: Column) -> Column:

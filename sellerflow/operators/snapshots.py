@@ -64,8 +64,27 @@ def latest_total(agg_history: DataFrame) -> DataFrame:
     return _newest_per_key(rows, ["snapshot_date", "scope"]).select(*VIEW_COLS)
 
 
-LATEST_COUNTRY_VIEW = "v_sales_daily_latest_country"
-LATEST_TOTAL_VIEW = "v_sales_daily_latest_all"
+def latest_stock(fba_history: DataFrame, awd_history: DataFrame) -> DataFrame:
+    """Newest published row of every stock record: a SKU of a pool, or an ASIN where
+    the record names no SKU."""
+    reserved = ["qty_reserved_total", "qty_reserved_customer_orders", "qty_reserved_effective"]
+    awd = awd_history.select("*", F.lit(None).cast("string").alias("marketplace_id"),
+                             *[F.lit(None).cast("bigint").alias(c) for c in reserved])
+    quantities = ["marketplace_id", "qty_available", "qty_inbound", *reserved]
+
+    def records(rows: DataFrame, programme: str, member: str) -> DataFrame:
+        sku = F.try_variant_get(F.try_parse_json("raw_json_str"), f"$.{member}", "string")
+        return rows.select(F.lit(programme).alias("programme"), "inv_pool", F.nullif(sku, F.lit("")).alias("sku"), "asin",
+                           *quantities, "snapshot_date", "ingested_at", "run_id", "raw_json_str")
+
+    both = records(fba_history, "FBA", "sellerSku").unionByName(records(awd, "AWD", "sku"))
+    record = ["programme", "inv_pool", "sku", F.when(F.col("sku").isNull(), F.col("asin"))]
+    newest = Window.partitionBy(*record).orderBy(*[F.col(c).desc() for c in ("ingested_at", "run_id", "raw_json_str")])
+    return both.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn", "raw_json_str")
+
+
+LATEST_COUNTRY_VIEW = "latest_country"
+LATEST_TOTAL_VIEW = "latest_total"
 
 
 def publish_views(spark: SparkSession, agg_history: DataFrame, prefix: str = "") -> dict[str, str]:

@@ -58,7 +58,7 @@ def write_sales_snapshot(
     outputs = sales_outputs(sales, debug)
     if not dry:
         for name in SALES_TABLES:
-            append_run(stamp(outputs[name], run_id, ingested_at), f"{out_dir}/{name}")
+            append_run(stamp(outputs[name], run_id, ingested_at), f"{out_dir}/{name}", run_id)
     counts = R.group_row_counts(sales)
     exploded = counts.select(*G, F.explode(F.array(*[
         F.struct(F.lit(t).alias("table_name"), F.col(t).alias("n")) for t in SALES_TABLES])).alias("t"))
@@ -84,8 +84,8 @@ def daily_sales_run(
     rejected = R.rejected_item_rows(sales)
     summary = R.run_summary(sales)
     if not dry:
-        append_run(stamp(rejected, run_id, ingested_at), f"{out_dir}/rejected_rows")
-        append_run(stamp(summary, run_id, ingested_at), f"{out_dir}/run_summary")
+        append_run(stamp(rejected, run_id, ingested_at), f"{out_dir}/rejected_rows", run_id)
+        append_run(stamp(summary, run_id, ingested_at), f"{out_dir}/run_summary", run_id)
     daily = stamp(sales.daily_agg, run_id, ingested_at)
     return SalesRunResult(daily=daily, written=written, summary=summary, rejected=rejected)
 

@@ -31,16 +31,15 @@ def incremental_sales_run(
 ) -> DataFrame:
     """Append facts for unprocessed orders, then their checkpoint rows.
 
-    Facts are appended before checkpoint rows.  Orders already present in the
-    fact table count as done, so a stop between the two appends neither loses
-    nor doubles a fact: the restart writes no fact twice and records the
-    missing checkpoint rows."""
+    Facts are appended before checkpoint rows, and an order counts as done only
+    with its checkpoint row.  After a stop at any point the restart appends just
+    the facts that are missing, then the checkpoint rows."""
     ckpt = checkpoint_table(spark, processed, out_dir)
     facts_path = f"{out_dir}/fact_sales_order_asin"
-    done = ckpt.select(*CHECKPOINT_KEY)
+    facts = new_facts(sales, ckpt)
     if table_exists(spark, facts_path):
-        done = done.unionByName(read_history(spark, facts_path).select(*CHECKPOINT_KEY))
-    facts = stage_table(new_facts(sales, done), "stage-new-facts")
+        facts = facts.join(read_history(spark, facts_path), [*CHECKPOINT_KEY, "marketplace_id", "asin"], "left_anti")
+    facts = stage_table(facts, "stage-new-facts")
     stamped = facts.withColumn("ingested_at", F.date_trunc("second", F.lit(ingested_at).cast("timestamp")))
     stamped.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(facts_path)
     marks = mark_processed(sales, ckpt, processed_at)

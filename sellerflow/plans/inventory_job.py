@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.operators.inventory import StockRuns
 from sellerflow.session import ensure_checkpoint_dir
-from sellerflow.sinks.history import append_run, stamp
+from sellerflow.sinks.history import append_run, stamp, table_exists
 
 RUN = ["scope", "snapshot_date"]
 
@@ -27,8 +27,8 @@ def write_inventory_snapshot(
     if not dry:
         ensure_checkpoint_dir(spark)
         for name, df in (("inventory_fba", fba), ("inventory_awd", awd)):
-            if df.limit(1).count() > 0:
-                append_run(stamp(df, run_id, ingested_at), f"{out_dir}/{name}")
+            if not df.isEmpty() or table_exists(spark, f"{out_dir}/{name}"):
+                append_run(stamp(df, run_id, ingested_at), f"{out_dir}/{name}", run_id)
     return counts.select(
         *RUN, F.when(F.col("programme") == "FBA", F.lit("inventory_fba")).otherwise(F.lit("inventory_awd"))
         .alias("table_name"), F.lit(run_id).alias("run_id"),
@@ -42,5 +42,5 @@ def inventory_run(
     and return every stock record."""
     write_inventory_snapshot(spark, runs, out_dir, run_id, ingested_at, dry=dry)
     if not dry:
-        append_run(stamp(runs.summary, run_id, ingested_at), f"{out_dir}/inventory_summary")
+        append_run(stamp(runs.summary, run_id, ingested_at), f"{out_dir}/inventory_summary", run_id)
     return runs.records

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from sellerflow.functions.time import day_window, hours_between, iso_z, resolve_date
 from sellerflow.operators import checkpoint as CK
+from sellerflow.operators import debug_report as DR
 from sellerflow.operators import listing_reports as LR
 from sellerflow.operators import quality as QC
 from sellerflow.operators import run_reports as RR
@@ -306,7 +307,7 @@ def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = DS.materialize(spark, _sales(spark, data_dir))
     rejected = RR.rejected_item_rows(sales)
     run_id, at = _run_params()
-    H.append_run(H.stamp(rejected, run_id, at), f"{shared_dir(spark, 'rejects')}/rejected_rows")
+    H.append_run(H.stamp(rejected, run_id, at), f"{shared_dir(spark, 'rejects')}/rejected_rows", run_id)
     return RR.rejected_rows_report(sales, rejected)
 
 
@@ -331,9 +332,18 @@ def verify_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_debug_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested debug document per group of a sales run."""
-    from sellerflow.operators.debug_report import run_debug_report as _report
-    return _report(_report_sales(spark, data_dir))
+    """The debug report of a sales run, a row per entry."""
+    return DR.run_debug_report(_report_sales(spark, data_dir))
+
+
+def debug_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order counts of the debug report: parsed, per status, per marketplace, left after exclusions."""
+    return DR.debug_order_counts(_sales(spark, data_dir))
+
+
+def item_stats_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-fetch statistics of the late-change listings per scope, day and country."""
+    return RR.item_stats_by_country(_sales(spark, data_dir, "LastUpdated"))
 
 
 # ---------------------------------------------------------------- history
@@ -342,6 +352,13 @@ def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.latest_batch(_tables(spark, data_dir).agg_history)
 
 
+def inventory_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving view: the newest published row of every stock record (published as a named view)."""
+    t = _tables(spark, data_dir)
+    SN.latest_stock(t.fba_history, t.awd_history).createOrReplaceTempView("inventory_latest_snapshot")
+    return spark.table("inventory_latest_snapshot")
+
+
 def latest_asin_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the newest ASIN daily load of each group, ties included."""
     return SN.latest_batch(_tables(spark, data_dir).asin_history)
@@ -409,10 +426,14 @@ def unprocessed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return CK.unprocessed_orders(DailySales(t.order_pages, t.item_pages, t.marketplaces), t.processed_orders)
 
 
-def mark_processed(spark: SparkSession, data_dir: str, processed_at: _dt.datetime | None = None) -> DataFrame:
+def mark_processed(
+    spark: SparkSession, data_dir: str, processed_at: _dt.datetime | None = None, table: str | None = None
+) -> DataFrame:
+    """Append the checkpoint rows of newly handled orders to ``table`` (default: a new one)."""
     t = _tables(spark, data_dir)
     at = processed_at or _run_params()[1]
-    return CK.mark_processed(DailySales(t.order_pages, t.item_pages, t.marketplaces), t.processed_orders, at)
+    sales = DailySales(t.order_pages, t.item_pages, t.marketplaces)
+    return CK.append_processed(sales, t.processed_orders, at, table or f"{shared_dir(spark, 'checkpoint')}/processed_orders")
 
 
 def incremental_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:

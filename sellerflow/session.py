@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # a body that repeats a JSON member is read with the last one, not lost
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -36,6 +39,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sel
         .config("spark.ui.showConsoleProgress", "false")
         # small local inputs are CPU-heavy JSON: keep more post-shuffle tasks
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+        .config("spark.sellerflow.pagePartitions", str(os.cpu_count() if cores == "*" else cores))
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)

@@ -9,8 +9,7 @@ protocol, so a lost executor only re-runs its tasks.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,25 +21,43 @@ def stamp(df: DataFrame, run_id: str, ingested_at) -> DataFrame:
     return df.withColumn("run_id", F.lit(run_id)).withColumn("ingested_at", ts)
 
 
-def append_run(df: DataFrame, path: str) -> None:
+# Characters that Spark writes as %XX in the names of partition folders.
+ESCAPED = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(32)}
+
+
+def empty_partition(spark: SparkSession, path: str, schema: T.StructType, **values) -> None:
+    """Replace one partition of a table by one without rows."""
+    folder = "/".join(f"{k}={''.join(f'%{ord(c):02X}' if c in ESCAPED else c for c in str(v))}" for k, v in values.items())
+    rest = T.StructType([f for f in schema.fields if f.name not in values])
+    spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def append_run(df: DataFrame, path: str, run_id: str) -> None:
     """Append (or, for a retried run id, replace) a stamped run's rows.
 
+    Days that an earlier try of the run published and this one does not are emptied.
+
     Rows are rebalanced by snapshot_date first, so each day is written by few
     tasks (no small-file explosion) while adaptive execution still splits a
     day that holds a large share of the rows across several tasks."""
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        for row in stored.where(F.col("run_id") == F.lit(run_id)).select("snapshot_date").distinct().collect():
+            empty_partition(spark, path, stored.schema, snapshot_date=row.snapshot_date, run_id=run_id)
     (df.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date", "run_id").parquet(path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
+    """Whether ``path`` holds a Parquet table; errors other than its absence are raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
-    return os.path.isdir(path.replace("file:", "")) and any(
-        not n.startswith(("_", ".")) for n in os.listdir(path.replace("file:", "")))
+        raise
+    return True
 
 
 def read_history(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -57,6 +57,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("asin", S), ("orders_count", L), ("units_sold", L), ("canceled_orders", L),
         ("ingested_at", TS),
     ),
+    # published stock rows
+    "fba_history": _schema(
+        ("run_id", S), ("ingested_at", TS), ("snapshot_date", D), ("inv_pool", S), ("asin", S), ("marketplace_id", S),
+        ("qty_available", L), ("qty_inbound", L), ("qty_reserved_total", L), ("qty_reserved_customer_orders", L),
+        ("qty_reserved_effective", L), ("raw_json_str", S)
+    ),
+    "awd_history": _schema(
+        ("run_id", S), ("ingested_at", TS), ("snapshot_date", D), ("inv_pool", S), ("asin", S), ("qty_available", L),
+        ("qty_inbound", L), ("raw_json_str", S)
+    ),
     # checkpoint of orders already handled
     "processed_orders": _schema(
         ("snapshot_date", D), ("scope", S), ("region", S), ("order_id", S), ("processed_at", TS)
@@ -68,25 +78,16 @@ SCHEMAS: dict[str, T.StructType] = {
 PAGE_TABLES = ("order_pages", "item_pages", "stock_pages")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a body-heavy input enough tasks for JSON parsing.
-
-    Parsing happens where pages are read.  A large landed table already has
-    many input splits; a small one (a single file or row group) would be
-    parsed by one task, so it is spread round-robin across the cluster's
-    parallelism first (round-robin, so many copies of one page cannot pile
-    into one task).  At scale the condition is false and nothing is added.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+# Optional session setting for page files that cannot be split (one row group
+# each): the number of partitions to deal their pages to before parsing.
+PAGE_PARTITIONS = "spark.sellerflow.pagePartitions"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_input(df) if name in PAGE_TABLES else df
+    partitions = spark.conf.get(PAGE_PARTITIONS, None) if name in PAGE_TABLES else None
+    return df.repartition(int(partitions)) if partitions else df
 
 
 class Tables:

@@ -8,15 +8,13 @@ micro-batch (``foreachBatch``):
    replayed batch replaces its own rows (exactly once, also after a restart
    from the stream checkpoint);
 2. finds the groups the batch touched (a small distinct of its keys);
-3. recomputes each touched group in full from the landing table - the
-   semi-join on the touched days prunes landing partitions, so the work per
-   batch follows the days it touched, not the whole history - and replaces
-   that group's partitions of the output table.
+3. recomputes each touched group in full from the landing partitions of its
+   day, so the work per batch follows the days it touched, not the whole
+   history, and replaces that group's partition of the output table.
 
 The output therefore holds one current version per key, and the final result
-equals the batch job over the whole landed tables.  A group whose item pages
-have not arrived yet fails the group rule and keeps its previous version (or
-none) until they do.
+equals the batch job over the whole landed tables.  A group that fails the group
+rule, for instance until its item pages arrive, has no rows in the output.
 """
 
 from __future__ import annotations
@@ -26,7 +24,8 @@ from pyspark.sql import functions as F
 
 from sellerflow.operators.inventory import INVENTORY_COLS, StockRuns
 from sellerflow.operators.sales import DAILY_AGG_COLS, DailySales
-from sellerflow.sinks.history import table_exists
+from sellerflow.session import stage_table
+from sellerflow.sinks.history import empty_partition, table_exists
 from sellerflow.sources.tables import SCHEMAS
 
 G = ["scope", "snapshot_date"]
@@ -68,9 +67,24 @@ def _back_to(landed: DataFrame, source: str, table: str) -> DataFrame:
     return landed.where(F.col("source") == F.lit(source)).select(*[f.name for f in SCHEMAS[table].fields])
 
 
-def _replace_groups(result: DataFrame, path: str) -> None:
+def _landed(spark: SparkSession, path: str, schema: str, touched: DataFrame) -> DataFrame:
+    """Landed pages of the touched groups; only the partitions of their days are read."""
+    days = [row.snapshot_date for row in touched.select("snapshot_date").distinct().collect()]
+    landed = spark.read.schema(schema).parquet(path).where(F.col("snapshot_date").isin(days))
+    return landed.join(touched, G, "left_semi").drop("batch_id")
+
+
+def _replace_groups(result: DataFrame, touched: DataFrame, path: str) -> None:
+    """Put ``result`` in place of the touched groups; those without a row become empty."""
+    result = stage_table(result, "stream-groups")
     (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("scope", "snapshot_date").parquet(path))
+    spark = result.sparkSession
+    if table_exists(spark, path):
+        stored = spark.read.schema(result.schema).parquet(path)
+        stale = stored.select(*G).distinct().join(touched, G, "left_semi").join(result.select(*G).distinct(), G, "left_anti")
+        for row in stale.collect():
+            empty_partition(spark, path, result.schema, scope=row.scope, snapshot_date=row.snapshot_date)
 
 
 def _run_stream(spark: SparkSession, stream: DataFrame, handler, checkpoint_location: str) -> None:
@@ -103,11 +117,10 @@ def streaming_daily_sales(
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(landing_path))
         touched = batch.select(*G).distinct()
-        landed = spark.read.schema(LANDING_SCHEMA + ", batch_id bigint").parquet(landing_path).join(
-            touched, G, "left_semi").drop("batch_id")
+        landed = _landed(spark, landing_path, LANDING_SCHEMA + ", batch_id bigint", touched)
         sales = DailySales(_back_to(landed, "order", "order_pages"), _back_to(landed, "item", "item_pages"),
                            marketplaces)
-        _replace_groups(sales.daily_agg, output_path)
+        _replace_groups(sales.daily_agg, touched, output_path)
 
     _run_stream(spark, stream, handle, f"{out_dir}/_stream_checkpoint")
     if not table_exists(spark, output_path):
@@ -134,9 +147,8 @@ def streaming_inventory(
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(landing_path))
         touched = batch.select(*G).distinct()
-        landed = spark.read.schema(STOCK_LANDING_SCHEMA).parquet(landing_path).join(touched, G, "left_semi").drop(
-            "batch_id")
-        _replace_groups(StockRuns(landed, pool_routes).records, output_path)
+        landed = _landed(spark, landing_path, STOCK_LANDING_SCHEMA, touched)
+        _replace_groups(StockRuns(landed, pool_routes).records, touched, output_path)
 
     _run_stream(spark, stream, handle, f"{out_dir}/_stream_checkpoint")
     if not table_exists(spark, output_path):

@@ -173,3 +173,84 @@ def test_streaming_inventory_exactly_once(spark):
     got = ST.streaming_inventory(spark, f"{base}/stock", routes, f"{base}/out", max_files_per_trigger=1)
     want = StockRuns(pages, routes).records
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_retry_that_publishes_fewer_days_leaves_no_old_rows(spark):
+    op, ip, mp = landed(spark)
+    out = fresh()
+    DS.write_sales_snapshot(spark, DailySales(op, ip, mp), out, "run:1", T1)
+    DS.write_sales_snapshot(spark, DailySales(op, ip, mp), out, "run-2", T1)
+    less = op.where(F.col("snapshot_date") == F.lit(DAY))
+    DS.write_sales_snapshot(spark, DailySales(less, ip, mp), out, "run:1", T2)
+    for table in DS.SALES_TABLES:
+        days = {(r.run_id, str(r.snapshot_date)) for r in spark.read.parquet(f"{out}/{table}").collect()}
+        assert days == {("run:1", DAY), ("run-2", DAY), ("run-2", DAY2)}, table
+
+
+def test_restart_completes_a_half_written_order(spark):
+    op, ip, mp = landed(spark)
+    sales = DailySales(op, ip, mp)
+    whole, broken = fresh(), fresh()
+    INC.incremental_sales_run(spark, sales, None, whole, T1, T1)
+    facts = spark.read.parquet(f"{whole}/fact_sales_order_asin")
+    half = facts.where("asin <> 'B2'")  # one of the two facts of an order never arrived
+    half.write.partitionBy("snapshot_date").parquet(f"{broken}/fact_sales_order_asin")
+    INC.incremental_sales_run(spark, sales, None, broken, T2, T2)
+    key = ["order_id", "asin", "ordered_units"]
+    again = spark.read.parquet(f"{broken}/fact_sales_order_asin").select(*key)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, facts.select(*key).collect()))
+
+
+def test_stream_withdraws_a_group_that_fails_later(spark):
+    op, ip, mp = landed(spark)
+    base = fresh()
+    op.write.parquet(f"{base}/orders")
+    ip.write.parquet(f"{base}/items")
+    run = lambda: ST.streaming_daily_sales(spark, f"{base}/orders", f"{base}/items", mp, f"{base}/out")
+    assert run().where("scope = 'UK'").count() > 0
+    late = df(spark, "order_pages", [order_page("UK", DAY, [], page_no=7, status=503, body="busy")])
+    late.write.mode("append").parquet(f"{base}/orders")
+    want = DailySales(op.unionByName(late), ip, mp).daily_agg
+    got = run()
+    assert got.where("scope = 'UK'").count() == 0 and got.count() == want.count() > 0
+
+
+def test_stream_forgets_stock_that_a_newer_page_no_longer_lists(spark):
+    _, routes = dims(spark)
+    base = fresh()
+    page = lambda records: df(spark, "stock_pages", [stock_page("fba", "UK", "UK", "2026-01-14", records)])
+    page([{"asin": "A1"}]).write.parquet(f"{base}/stock")
+    assert ST.streaming_inventory(spark, f"{base}/stock", routes, f"{base}/out").count() == 1
+    page([]).write.mode("append").parquet(f"{base}/stock")
+    assert ST.streaming_inventory(spark, f"{base}/stock", routes, f"{base}/out").count() == 0
+
+
+def test_checkpoint_rows_are_appended_once(spark):
+    from sellerflow.operators.checkpoint import append_processed
+
+    sales, table = DailySales(*landed(spark)), f"{fresh()}/processed"
+    none = spark.createDataFrame([], SCHEMAS["processed_orders"])
+    assert append_processed(sales, none, T1, table).count() == 4
+    assert append_processed(sales, none, T2, table).count() == 0 and spark.read.parquet(table).count() == 4
+
+
+def test_debug_report_holds_every_page(spark):
+    from sellerflow.operators.debug_report import debug_order_counts, run_debug_report
+
+    mp, _ = dims(spark)
+    pages = [order_page("EU", DAY, [order(f"P{i}")], page_no=i) for i in range(60)]
+    items = [item_page("EU", DAY, f"P{i}", [line("B1")]) for i in range(60)]
+    sales = DailySales(df(spark, "order_pages", pages), df(spark, "item_pages", items), mp)
+    assert run_debug_report(sales).where("section = 'page_profiles'").count() == 60
+    counts = {(r.section, r.name): r.value for r in debug_order_counts(sales).collect()}
+    assert counts == {("parsed_orders", "total"): 60, ("parsed_status", "Shipped"): 60, ("agg_pre", "MDE"): 60, ("agg_post", "total"): 60}
+
+
+def test_latest_stock_row_of_each_record(spark):
+    day = dt.date(2026, 1, 14)
+    fba = [("r1", T1, day, "UK", "A1", "MUK", 1, 0, 0, 0, 0, '{"sellerSku": "S1"}'),
+           ("r2", T2, day, "UK", None, "MUK", 5, 0, 0, 0, 0, '{"sellerSku": "S1"}'),
+           ("r1", T1, day, "UK", "A1", "MUK", 2, 0, 0, 0, 0, '{"sellerSku": ""}')]
+    awd = [("r1", T1, day, "US_AWD", None, 7, 0, "{}"), ("r1", T1, day, "US_AWD", None, 7, 0, "{}")]
+    rows = SN.latest_stock(df(spark, "fba_history", fba), df(spark, "awd_history", awd)).collect()
+    assert sorted((r.programme, str(r.sku), r.qty_available) for r in rows) == [("AWD", "None", 7), ("FBA", "None", 2), ("FBA", "S1", 5)]
