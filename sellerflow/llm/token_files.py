@@ -150,7 +150,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    return stored.join(bases, "part").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
+    # One small row per file, so that the blocks themselves need no shuffle.
+    return stored.join(F.broadcast(bases), "part").mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:
