@@ -31,6 +31,9 @@ from sellerflow.session import stage_table
 
 SKETCH = 48
 SHARED = 20
+# Hash slots of the filter that keeps most texts without candidates from being
+# shuffled; their number bounds what is broadcast (32 MB).
+SLOTS = 1 << 21
 
 
 def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -207,7 +210,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         )
     )
     groups = candidate_groups(sets, percent).withColumnsRenamed({"component": "group"})
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    slot = F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(groups.select(slot).distinct())
+    texts = docs.select(F.col("doc_id").alias("node"), "text").select("node", "text", slot)
+    texts = texts.join(slots, "slot", "left_semi").drop("slot")
     links = link_groups(texts.join(groups, "node"), percent, width)
     links = links.groupBy("node").agg(F.min("component").alias("component"))
     keys = (
