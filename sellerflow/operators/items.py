@@ -91,7 +91,7 @@ class ItemFetch:
             J.size_or_zero(arr).alias("lines"),
             F.coalesce(units, F.lit(0).cast("bigint")).alias("net_units"),
         )
-        return settle_slots(facts, ["status", "has_items_key", "lines", "net_units"])
+        return settle_slots(facts, ["status", "fetched_at", "has_items_key", "lines", "net_units"])
 
     @cached_property
     def order_summary(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sellerflow.functions.time import day_window
 from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, dimension
 from sellerflow.operators.orders import G, OrderListing, canceled_flag, has_keys, status_label
-from sellerflow.operators.pages import SLOT_COLS, latest_attempts, profile_columns, with_inner
+from sellerflow.operators.pages import profile_columns, with_inner
 
 
 def ingest_counters(listing: OrderListing, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
@@ -33,13 +33,13 @@ def status_breakdown(listing: OrderListing) -> DataFrame:
 
 
 def page_profile(listing: OrderListing, compact: bool = True) -> DataFrame:
-    """Per page slot: the counted attempt, or the latest attempt of a failed slot, profiled."""
-    counted = listing.bodies.select(*SLOT_COLS, "page_id", "status", "body", "inner")
-    failed = with_inner(latest_attempts(listing.attempts, listing.slots, only_unsettled=True)).select(
-        *SLOT_COLS, "page_id", "status", "body", "inner")
-    rows = counted.unionByName(failed)
-    return rows.select("scope", "snapshot_date", "page_no", "page_id", "status",
-                       *profile_columns(F.col("inner"), F.col("body"), compact))
+    """Per page slot: the counted attempt, or the latest attempt of a failed slot, profiled.
+
+    Attempts are profiled where they are read; their bodies are not shuffled."""
+    profiled = with_inner(listing.attempts).select(
+        "scope", "snapshot_date", "page_no", "page_id", "status", *profile_columns(F.col("inner"), F.col("body"), compact))
+    shown = listing.slots.select(F.when(F.col("settled"), F.col("page_id")).otherwise(F.col("latest_page_id")).alias("page_id"))
+    return profiled.join(shown, "page_id", "left_semi").dropDuplicates(["page_id"]).select(*profiled.columns)
 
 
 def cap_orders(listing: OrderListing, max_pages: int = 50, max_orders: int = 5000) -> DataFrame:

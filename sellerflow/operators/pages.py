@@ -133,13 +133,14 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def classify_responses(attempts: DataFrame) -> DataFrame:
-    """Each distinct attempt: ok, retryable and the reported error message."""
-    return distinct_attempts(attempts).select(
+    """Each distinct attempt: ok, retryable and the reported error message, made where
+    the attempt is read so that no body is shuffled."""
+    return distinct_attempts(attempts.select(
         "source", "page_id", "status",
         is_ok(F.col("status")).alias("ok"),
         is_retryable(F.col("status")).alias("retryable"),
         error_message(F.col("status"), F.col("body")).alias("message"),
-    )
+    ))
 
 
 def profile_columns(inner: Column, body: Column, compact: bool) -> list[Column]:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerflow.functions.responses import error_message
+from sellerflow.functions.responses import error_message, is_ok
 from sellerflow.functions.time import day_window, iso_z
 from sellerflow.operators.dimensions import dimension, scope_zones
 from sellerflow.operators.items import ABSENT, FAILED, MISSING_KEY, OK
 from sellerflow.operators.listing_reports import ingest_counters
-from sellerflow.operators.pages import latest_attempts
 from sellerflow.operators.sales import DailySales, arrival_rank
 
 G = ["scope", "snapshot_date"]
@@ -26,11 +25,16 @@ def _zero(c: str) -> F.Column:
 
 
 def item_failure_messages(sales: DailySales) -> DataFrame:
-    """Per order whose item slot never settled: the latest attempt's error message."""
+    """Per order whose item slot never settled: the latest attempt's error message.
+
+    Only failed attempts are read, and their messages made before any shuffle."""
     items = sales.items
-    latest = latest_attempts(items.attempts, items.slots, only_unsettled=True)
-    return latest.groupBy("scope", "snapshot_date", F.col("request_key").alias("amazon_order_id")).agg(
-        F.max_by(error_message(F.col("status"), F.col("body")), F.struct("fetched_at", "page_id")).alias("failed_message"))
+    failed = items.attempts.where(~is_ok(F.col("status"))).select(
+        "scope", "snapshot_date", F.col("request_key").alias("amazon_order_id"), "page_id", "fetched_at",
+        error_message(F.col("status"), F.col("body")).alias("message"))
+    latest = items.slots.where(~F.col("settled")).select(F.col("latest_page_id").alias("page_id"))
+    return failed.join(latest, "page_id", "left_semi").groupBy("scope", "snapshot_date", "amazon_order_id").agg(
+        F.max_by("message", F.struct("fetched_at", "page_id")).alias("failed_message"))
 
 
 def item_stats_by_country(sales: DailySales) -> DataFrame:
@@ -132,7 +136,8 @@ def rejected_rows_report(sales: DailySales, rejected: DataFrame | None = None) -
 
 def check_items_present(sales: DailySales, dry: bool = False) -> DataFrame:
     """Per non-failed G: valid orders found but no item rows produced?"""
-    counts = group_row_counts(sales).select(*G, F.col("order_items_raw").alias("items_rows_count"))
+    counts = sales.good_occurrences.groupBy(*G).agg(F.sum("lines").alias("items_rows_count"))
+    counts = sales.good_groups.join(counts, G, "left").select(*G, _zero("items_rows_count").alias("items_rows_count"))
     j = sales.scope_totals.select(*G, "orders_count").join(counts, G, "inner")
     bad = (F.col("orders_count") > 0) & (F.col("items_rows_count") == 0) & F.lit(not dry)
     status = F.when(bad, F.lit("ORDER_ITEMS_EMPTY")).otherwise(F.lit("ok"))
@@ -146,13 +151,20 @@ def check_item_payloads(sales: DailySales) -> DataFrame:
         F.max("item_page_state").alias("state"), F.max("last_status").cast("int").alias("last_status"))
 
 
+def item_line_units(sales: DailySales) -> DataFrame:
+    """Per G: net units summed from the item lines of its valid occurrences."""
+    valid = sales.occurrences.where("is_valid_sale").groupBy(*G, F.col("amazon_order_id").alias("request_key")).agg(
+        F.count(F.lit(1)).alias("listed"))
+    lines = sales.items.lines.groupBy(*G, "request_key").agg(F.sum("net_units").alias("units"))
+    return valid.join(lines, [*G, "request_key"]).groupBy(*G).agg(
+        F.sum(F.col("listed") * F.col("units")).cast("bigint").alias("items_after_filter_total"))
+
+
 def check_units_reconcile(sales: DailySales, stats: DataFrame | None = None) -> DataFrame:
-    """Per non-failed G: total valid units against summed per-country item units,
-    and configured countries without a statistics row."""
+    """Per non-failed G: total valid units against the units of its item lines, summed
+    apart from the totals, and configured countries without a statistics row."""
     stats = stats if stats is not None else item_stats_by_country(sales)
-    per_g = stats.groupBy(*G).agg(
-        F.sum("items_after_filter").cast("bigint").alias("items_after_filter_total"),
-        F.collect_set("country").alias("_have"))
+    per_g = stats.groupBy(*G).agg(F.collect_set("country").alias("_have")).join(item_line_units(sales), G, "left")
     dim = sales.marketplaces.groupBy("scope").agg(F.collect_set("country").alias("_want"))
     j = sales.scope_totals.select(*G, "units_sold").join(per_g, G, "left").join(dimension(dim), "scope", "left")
     missing = F.array_sort(F.array_except(F.coalesce("_want", F.array().cast("array<string>")),

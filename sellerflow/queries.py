@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerflow.functions.time import day_window, hours_between, iso_z, resolve_date
+from sellerflow.operators import audits as AU
 from sellerflow.operators import checkpoint as CK
 from sellerflow.operators import debug_report as DR
 from sellerflow.operators import listing_reports as LR
@@ -30,10 +31,13 @@ from sellerflow.operators.orders import OrderListing, classify, filter_scope as
 from sellerflow.operators.pages import page_attempts, settle_slots, unwrap_payload_table
 from sellerflow.operators.pages import classify_responses as _classify_responses
 from sellerflow.operators.sales import DailySales
+from sellerflow.operators.stock_cover import stock_cover as _stock_cover
 from sellerflow.plans import daily_sales as DS
 from sellerflow.plans import incremental as INC
 from sellerflow.plans import inventory_job as INV
-from sellerflow.session import configure, shared_dir
+from sellerflow.plans import load as LD
+from sellerflow.plans import restate as RS
+from sellerflow.session import configure, shared_dir, stage_table
 from sellerflow.sinks import history as H
 from sellerflow.sources.tables import SCHEMAS, Tables
 from sellerflow.streaming import jobs as ST
@@ -109,6 +113,13 @@ def page_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return LR.page_profile(_listing(spark, data_dir), compact=True)
 
 
+def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages answered with success that cannot be read; with their bodies they go to a quarantine table."""
+    t = _tables(spark, data_dir)
+    attempts = page_attempts(t.order_pages, t.item_pages, t.stock_pages)
+    return stage_table(AU.unreadable_pages(attempts, settle_slots(attempts)), "quarantined-pages").drop("body")
+
+
 # ----------------------------------------------------------------- orders
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed order occurrence of the creation-day listings."""
@@ -467,6 +478,33 @@ def resume_unpublished_days(spark: SparkSession, data_dir: str) -> DataFrame:
                                       shared_dir(spark, "sales-history"), run_id, at)
 
 
+def publish_and_validate(
+    spark: SparkSession, data_dir: str, scope: str | None = None, snapshot_date: str | None = None,
+    run_id: str | None = None, ingested_at: _dt.datetime | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """The daily load for one scope and day or all: publish, refresh the views, check what is published."""
+    t = _tables(spark, data_dir)
+    new_id, now = _run_params()
+    histories = {"agg_history": t.agg_history, "item_history": t.item_history, "asin_history": t.asin_history}
+    return LD.publish_and_validate(spark, t.order_pages, t.item_pages, t.marketplaces, histories,
+                                   out_dir or shared_dir(spark, "load"), run_id or new_id, ingested_at or now,
+                                   scope, snapshot_date)
+
+
+def restate_late_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Creation-day sales with each order's newest status and lines; changed days are published."""
+    t = _tables(spark, data_dir)
+    run_id, at = _run_params()
+    return RS.restate_late_changes(t.order_pages, t.item_pages, t.marketplaces,
+                                   out_dir or shared_dir(spark, "restated"), run_id, at)
+
+
+def reproduce_published_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest published run of each group against the landed pages."""
+    return AU.reproduce_published_days(_tables(spark, data_dir).agg_history, _sales(spark, data_dir),
+                                       _sales(spark, data_dir, "LastUpdated"))
+
+
 def append_conformed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Append stamped ASIN daily rows to a copy of the ASIN history, dropping
     the column it lacks; one report row."""
@@ -526,6 +564,11 @@ def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stock(spark, data_dir).summary
 
 
+def stock_cover(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Days that each pool's stock lasts at the unit sales of the last ``days`` days."""
+    return _stock_cover(_stock(spark, data_dir), _report_sales(spark, data_dir), days)
+
+
 # -------------------------------------------------------------- streaming
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily aggregate kept current by a stream over the landed page files."""
