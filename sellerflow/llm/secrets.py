@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -29,7 +31,8 @@ MIN_ASSIGNED = 12
 
 # Words that make a token near them worth a look.
 SENSITIVE = re.compile(r"passw|secret|token|api_?key|credential|private|bearer|auth", re.I | re.A)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_CANDIDATE = 20
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_CANDIDATE)
 REACH = 80  # characters between a sensitive word and a candidate
 AROUND = 2000  # characters of surrounding text on either side in the dictionary
 NOVELTY = 0.7  # added bytes per character from which a candidate is reported
@@ -63,12 +66,15 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 def novel_secrets(text: str, known: list[tuple[int, int, int]], least: float = NOVELTY) -> list[tuple[int, int, int]]:
     """Candidates near sensitive words that no known span covers and nothing explains."""
     found, done = [], 0
+    known = sorted(known)
+    starts = [start for start, _, _ in known]
+    ends = list(accumulate((end for _, end, _ in known), max))  # furthest end so far
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), word.end() + REACH + 400):
+        for begun in CANDIDATE.finditer(text, max(done, word.end()), word.end() + REACH + MIN_CANDIDATE):
+            m = CANDIDATE.match(text, begun.start())  # to its end, however far
             done = m.end()
-            if m.start() > word.end() + REACH:
-                break
-            if any(start < m.end() and m.start() < end for start, end, _ in known):
+            before = bisect_left(starts, m.end())
+            if before and ends[before - 1] > m.start():
                 continue
             around = text[max(0, m.start() - AROUND) : m.start()] + text[m.end() : m.end() + AROUND]
             if novelty(m.group(), around) >= least:
