@@ -11,7 +11,8 @@ partner shows up in the short ones, and the long ones are only probed for it.
    ones.  What remains and occurs elsewhere connects it to candidate groups;
    passages that many documents share don't, since their lists are long.
 3. Within a group the search runs over the inverted lists of the whole sets and
-   gives exact overlaps (``linked``).
+   gives exact overlaps (``linked``).  A group too large for one task is dealt to
+   blocks, and each two blocks are searched together (``search_units``).
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SHARED = 20
 # Hash slots of the filter that keeps most texts without candidates from being
 # shuffled; their number bounds what is broadcast (32 MB).
 SLOTS = 1 << 21
+# Shingles in a block of a candidate group; a task holds two blocks (about 400 MB).
+BLOCK = 4_000_000
 
 
 def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -156,6 +159,27 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return labels
 
 
+def search_units(groups: DataFrame, sets: DataFrame, block: int) -> DataFrame:
+    """node and unit (group, x, y) for each search that a node of ``groups(node, group)`` takes part in.
+
+    A group of up to ``block`` shingles is one unit.  A larger one is dealt to blocks of
+    about that size, and each two of them, x and y, are a unit: any two nodes meet."""
+    sized = groups.join(sets.select("node", "n_shingles"), "node")
+    large = (
+        sized.groupBy("group")
+        .agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
+        .where("blocks > 1")
+    )
+    # Each row of it stands for more than ``block`` shingles, so it is small for any input.
+    dealt = groups.join(F.broadcast(large), "group", "left")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own)
+    unit = lambda x, y: F.struct("group", x.cast("int").alias("x"), y.cast("int").alias("y"))
+    pairs = F.transform(others, lambda other: unit(F.least(own, other), F.greatest(own, other)))
+    whole = F.array(unit(F.lit(0), F.lit(0)))
+    return dealt.select("node", F.explode(F.when(F.col("blocks").isNull(), whole).otherwise(pairs)).alias("unit"))
+
+
 def link_groups(members: DataFrame, percent: int, width: int) -> DataFrame:
     """node and component within each group of ``members(group, node, text)``."""
 
@@ -190,7 +214,7 @@ def link_groups(members: DataFrame, percent: int, width: int) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, block: int = BLOCK) -> DataFrame:
     """Groups of documents connected by links, over every whole text of ``docs(doc_id, text)``.
 
     Two documents link when at least ``percent`` % of all their distinct ``width``-word
@@ -198,7 +222,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     smallest doc_id reachable by links.  A text with fewer words is one shingle; a null
     text or one without words has none and links with nothing.  Rows without an id get
     the component of the texts equal to theirs.  Rows that repeat an id count as one
-    document; other columns are not read."""
+    document; other columns are not read.  ``block`` bounds the shingles that a task
+    searches at once, and changes no result."""
     signed = stage_table(signatures(docs, width), "signatures")
     sets = (
         signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
@@ -214,8 +239,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     slots = F.broadcast(groups.select(slot).distinct())
     texts = docs.select(F.col("doc_id").alias("node"), "text").select("node", "text", slot)
     texts = texts.join(slots, "slot", "left_semi").drop("slot")
-    links = link_groups(texts.join(groups, "node"), percent, width)
-    links = links.groupBy("node").agg(F.min("component").alias("component"))
+    units = search_units(groups, sets, block).select("node", F.xxhash64("unit").alias("group"))
+    links = link_groups(texts.join(units, "node"), percent, width)
+    # A node of several units has a component in each: what they share is one.
+    links = connected_components(links.select(F.col("node").alias("a"), F.col("component").alias("b")))
     keys = (
         sets.select("set_key", "node")
         .join(links, "node", "left")

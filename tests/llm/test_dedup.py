@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.llm.components import connected_components
 from sellerflow.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
-from sellerflow.llm.jaccard_join import drop_near_duplicates, linked, near_duplicates
+from sellerflow.llm.jaccard_join import drop_near_duplicates, linked, near_duplicates, search_units
 from tests.llm.conftest import DOCS, rows
 
 
@@ -79,7 +79,21 @@ def test_near_duplicates_with_a_shared_passage_and_chains(spark):
             texts.append(" ".join(words + passage))
     frame = spark.createDataFrame(rows(texts, 100), DOCS)
     found = {r.doc_id: r.component_id for r in near_duplicates(frame).collect()}
-    assert found == brute_components({100 + i: shingles(t) for i, t in enumerate(texts)})
+    expected = brute_components({100 + i: shingles(t) for i, t in enumerate(texts)})
+    assert found == expected
+    in_blocks = near_duplicates(frame, block=300)  # most groups take several tasks
+    assert {r.doc_id: r.component_id for r in in_blocks.collect()} == expected
+
+
+def test_each_two_nodes_of_a_large_group_meet(spark):
+    groups = spark.createDataFrame([(n, 0 if n < 40 else 40) for n in range(50)], "node long, group long")
+    sets = groups.select("node", F.lit(10).cast("long").alias("n_shingles"))
+    units: dict[tuple, set] = {}
+    for row in search_units(groups, sets, 100).collect():
+        units.setdefault(tuple(row.unit), set()).add(row.node)
+    assert units.pop((40, 0, 0)) == set(range(40, 50))
+    assert len(units) == 6 and max(map(len, units.values())) < 40
+    assert all(any({a, b} <= nodes for nodes in units.values()) for a in range(40) for b in range(40))
 
 
 @pytest.mark.parametrize("seed", range(30))
