@@ -9,6 +9,7 @@ about one sequence against packing everything together.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,16 +71,12 @@ class Bins:
         self.with_free[free].add(b)
         self.spaces |= 1 << free
 
-    def tightest(self, size: int, but: int | None = None) -> int | None:
-        """A bin other than ``but`` with the least free space that holds ``size`` more."""
+    def tightest(self, size: int) -> int | None:
+        """A bin with the least free space that holds ``size`` more."""
         fitting = self.spaces >> size
-        while fitting:
-            lowest = fitting & -fitting
-            for b in self.with_free[size + lowest.bit_length() - 1]:
-                if b != but:
-                    return b
-            fitting ^= lowest
-        return None
+        if not fitting:
+            return None
+        return next(iter(self.with_free[size + (fitting & -fitting).bit_length() - 1]))
 
     def open(self) -> int:
         self.items.append([])
@@ -100,55 +97,126 @@ def best_fit(sizes: list[int], capacity: int) -> Bins:
     return bins
 
 
-def _trade(bins: Bins, sizes: list[int], b: int, out: list[int], other: int, back: list[int]) -> None:
-    """Moves items ``out`` of bin ``b`` to ``other``, and items ``back`` the other way."""
-    moved = sum(sizes[i] for i in out) - sum(sizes[i] for i in back)
-    bins.items[b] = [i for i in bins.items[b] if i not in out] + back
-    bins.items[other] = [i for i in bins.items[other] if i not in back] + out
-    bins.set_free(b, bins.free[b] + moved)
-    bins.set_free(other, bins.free[other] - moved)
-
-
-def _step(bins: Bins, sizes: list[int], b: int, others: list[int]) -> bool:
-    """One move or swap that takes tokens out of bin ``b``.
-
-    They go to a bin at least as full, so each step raises the sum of squared fill.
-    False if there is no such step."""
-    mine = sorted(bins.items[b], key=lambda i: -sizes[i])
-    for item in mine:
-        other = bins.tightest(sizes[item], but=b)
-        if other is not None and bins.free[other] <= bins.free[b]:
-            _trade(bins, sizes, b, [item], other, [])
-            return True
-    pairs = [(x, y) for n, x in enumerate(mine) for y in mine[n + 1 :]]
-    for other in reversed(others):
-        if bins.free[other] > bins.free[b]:
-            continue
-        for theirs in bins.items[other]:
-            for out in [(item,) for item in mine] + pairs:
-                if 0 < sum(sizes[i] for i in out) - sizes[theirs] <= bins.free[other]:
-                    _trade(bins, sizes, b, list(out), other, [theirs])
-                    return True
-    return False
-
-
-def local_search(bins: Bins, sizes: list[int], steps: int = 2000, width: int = 60) -> None:
+class Partners:
+    """Underfull bins, found by their free space and the sizes of their items.
+
+    Each also counts as holding size 0, so that a move is an exchange for nothing."""
+
+    def __init__(self, capacity: int):
+        self.holders: dict[tuple[int, int], set[int]] = {}  # (free space, size) -> bins
+        self.held = [0] * (capacity + 1)  # free space -> bit s is set if such a bin holds size s
+        self.taken: dict[int, int] = {}  # free space -> bit s is set if such a bin takes s for a smaller size
+        self.spaces = 0  # bit f is set if some bin has f free
+
+    def add(self, b: int, free: int, own: list[int]) -> None:
+        if not free:
+            return
+        for size in {0, *own}:
+            self.holders.setdefault((free, size), set()).add(b)
+            self.held[free] |= 1 << size
+        self.taken.pop(free, None)
+        self.spaces |= 1 << free
+
+    def remove(self, b: int, free: int, own: list[int]) -> None:
+        if not free:
+            return
+        for size in {0, *own}:
+            holders = self.holders[free, size]
+            holders.remove(b)
+            if not holders:
+                del self.holders[free, size]
+                self.held[free] ^= 1 << size
+        self.taken.pop(free, None)
+        if not self.held[free]:
+            self.spaces ^= 1 << free
+
+    def _takes(self, free: int) -> int:
+        if free not in self.taken:
+            mask, done = self.held[free] << 1, 1
+            while done < free:  # each size, raised by 1 to ``free``
+                more = min(done, free - done)
+                mask, done = mask | mask << more, done + more
+            self.taken[free] = mask
+        return self.taken[free]
+
+    def exchange(self, offered: int, most: int) -> tuple[int, int, int] | None:
+        """(free space of the partner, size it takes, smaller size it gives back).
+
+        Bit s of ``offered`` is set if size s is on offer; partners have at most
+        ``most`` free.  An exchange that fills its partner comes before others."""
+        spaces, left = [], self.spaces & ((2 << most) - 1)
+        while left:
+            spaces.append(left.bit_length() - 1)
+            left ^= 1 << spaces[-1]
+        for free in spaces:
+            if filling := offered & self.held[free] << free:
+                size = filling.bit_length() - 1
+                return free, size, size - free
+        for free in spaces:
+            if fitting := offered & self._takes(free):
+                size = fitting.bit_length() - 1
+                least = max(size - free, 0)
+                back = self.held[free] >> least
+                return free, size, least + (back & -back).bit_length() - 1
+        return None
+
+
+def _offers(own: list[int]) -> dict[int, tuple[int, ...]]:
+    """Each total of one or two of the sizes ``own``, with the sizes that make it."""
+    counts = Counter(own)
+    pairs = {x + y: (x, y) for x in counts for y in counts if x < y or (x == y and counts[x] > 1)}
+    return pairs | {x: (x,) for x in counts}
+
+
+def local_search(bins: Bins, sizes: list[int]) -> None:
     """Empties the least filled bins by moving single documents and by exchanging
-    one or two of them for one of another underfull bin.
+    one or two of them for one of any other underfull bin.
 
-    Stops when the number of bins meets its lower bound, when none of the ``width``
-    least filled bins has a step left, or after ``steps`` of them."""
+    Tokens only go to bins at least as full, so each step raises the sum of squared
+    fill.  Stops when the number of bins meets its lower bound or no bin has a step left."""
     least = -(-sum(sizes) // bins.capacity)
     used = sum(1 for items in bins.items if items)
+    own = [[sizes[i] for i in items] for items in bins.items]
+    partners = Partners(bins.capacity)
+    for b, held in enumerate(own):
+        partners.add(b, bins.free[b], held)
     moving = True
-    while moving and used > least and steps > 0:
-        underfull = sorted((b for b, items in enumerate(bins.items) if items and bins.free[b]), key=bins.free.__getitem__)
-        underfull, moving = underfull[-width:], False
-        while underfull and not moving:
-            b = underfull.pop()  # the least filled, against all fuller ones
-            while bins.items[b] and steps > 0 and _step(bins, sizes, b, underfull):
-                moving, steps = True, steps - 1
-            used -= not bins.items[b]
+    while moving and used > least:
+        moving = False
+        for b in sorted(range(len(own)), key=lambda b: -bins.free[b]):
+            if used == least:
+                break
+            if not own[b] or not bins.free[b]:
+                continue
+            partners.remove(b, bins.free[b], own[b])
+            while own[b]:
+                offers = _offers(own[b])
+                found = partners.exchange(sum(1 << size for size in offers), bins.free[b])
+                if found is None:
+                    break
+                free, size, back = found
+                other = next(iter(partners.holders[free, back]))
+                partners.remove(other, free, own[other])
+                _trade(bins, sizes, b, offers[size], other, back)
+                for changed in (b, other):
+                    own[changed] = [sizes[i] for i in bins.items[changed]]
+                partners.add(other, bins.free[other], own[other])
+                moving = True
+            if own[b]:
+                partners.add(b, bins.free[b], own[b])
+            else:
+                used -= 1
+
+
+def _trade(bins: Bins, sizes: list[int], b: int, out: tuple[int, ...], other: int, back: int) -> None:
+    """Moves items of the sizes ``out`` from bin ``b`` to ``other``, and one of size ``back``, if any, the other way."""
+    mine, theirs = bins.items[b], bins.items[other]
+    moved = [mine.pop(next(n for n, i in enumerate(mine) if sizes[i] == size)) for size in out]
+    if back:
+        mine.append(theirs.pop(next(n for n, i in enumerate(theirs) if sizes[i] == back)))
+    theirs += moved
+    bins.set_free(b, bins.free[b] + sum(out) - back)
+    bins.set_free(other, bins.free[other] - sum(out) + back)
 
 
 def pack_sizes(sizes: list[int], capacity: int) -> list[tuple[int, int]]:

@@ -97,6 +97,34 @@ def test_local_search_saves_sequences():
     assert pack_sizes([5, 5, 5], 10) and pack_sizes([], 10) == []
 
 
+def one_step_left(bins, sizes) -> bool:
+    """Whether any underfull bin can give one or two items to one at least as full, by brute force."""
+    underfull = [b for b, items in enumerate(bins.items) if items and bins.free[b]]
+    for b in underfull:
+        mine = [sizes[i] for i in bins.items[b]]
+        totals = set(mine) | {x + y for n, x in enumerate(mine) for y in mine[n + 1 :]}
+        for other in underfull:
+            backs = [0] + [sizes[i] for i in bins.items[other]]
+            if other != b and bins.free[other] <= bins.free[b]:
+                if any(0 < total - back <= bins.free[other] for total in totals for back in backs):
+                    return True
+    return False
+
+
+def test_local_search_reaches_every_bin():
+    """Best fit lays like lengths together, so the least filled bins have no partner among themselves."""
+    rng = random.Random(5)
+    sizes = [min(max(round(rng.gauss(262, 40)), 1), 1024) for _ in range(4000)]
+    bins = best_fit(sizes, 1024)
+    before, least = sum(map(bool, bins.items)), -(-sum(sizes) // 1024)
+    local_search(bins, sizes)
+    used = sum(map(bool, bins.items))
+    assert used - least < 0.5 * (before - least)
+    assert not one_step_left(bins, sizes)
+    assert sorted(i for items in bins.items for i in items) == list(range(4000))
+    assert all(sum(sizes[i] for i in items) == 1024 - free for items, free in zip(bins.items, bins.free, strict=True))
+
+
 def test_trees_follow_any_edit(encoder):
     count = lambda s: len(encoder.encode(s)) // 4
     rng = random.Random(3)
