@@ -1,7 +1,7 @@
 """Secrets in texts: known shapes, and strings that their surroundings do not explain.
 
 Beside patterns for assigned passwords, access keys and long hex strings, each
-long token near a word such as "secret" is a candidate.  A zstandard compressor
+long token near a word such as "secret", or near another such token, is a candidate.  A zstandard compressor
 is primed with the text around the candidate and with common identifiers; the
 bytes that the candidate still adds, for its length, are its novelty.  Prose,
 identifiers and repeated values compress away; random strings do not.
@@ -13,7 +13,6 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -33,7 +32,10 @@ MIN_ASSIGNED = 12
 SENSITIVE = re.compile(r"passw|secret|token|api_?key|credential|private|bearer|auth", re.I | re.A)
 MIN_CANDIDATE = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_CANDIDATE)
-REACH = 80  # characters between a sensitive word and a candidate
+NAME = re.compile(r"[A-Za-z0-9_-]{1,40}=")
+REACH = 80  # characters between a sensitive word or a candidate and the next candidate
+WRAPPED = 60  # characters from which a candidate can be a full line of a longer string
+LAST_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_=-]{1,%d})[ \t]*(?=\r?\n|\Z)" % (MIN_CANDIDATE - 1))
 AROUND = 2000  # characters of surrounding text on either side in the dictionary
 NOVELTY = 0.7  # added bytes per character from which a candidate is reported
 IDENTIFIERS = (
@@ -63,22 +65,55 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the long strings near a sensitive word, before or after it.
+
+    Strings near a candidate are candidates too, so that a key block of many lines
+    is followed to its end.  A name in front of a value, as in my_token=..., is no
+    part of it."""
+    words = [(*m.span(), True) for m in SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    strings = []
+    for m in CANDIDATE.finditer(text):
+        name = NAME.match(m.group())
+        start = m.start() + (name.end() if name and SENSITIVE.search(name.group()) else 0)
+        if m.end() - start >= MIN_CANDIDATE:
+            strings.append((start, m.end(), False))
+    found, group, near, reached = [], [], False, 0
+    for start, end, is_word in sorted(words + strings):
+        if start - reached > REACH:
+            found += group if near else []
+            group, near = [], False
+        near |= is_word
+        group += [] if is_word else [(start, end)]
+        reached = max(reached, end)
+    return found + (group if near else [])
+
+
 def novel_secrets(text: str, known: list[tuple[int, int, int]], least: float = NOVELTY) -> list[tuple[int, int, int]]:
-    """Candidates near sensitive words that no known span covers and nothing explains."""
-    found, done = [], 0
-    known = sorted(known)
-    starts = [start for start, _, _ in known]
-    ends = list(accumulate((end for _, end, _ in known), max))  # furthest end so far
-    for word in SENSITIVE.finditer(text):
-        for begun in CANDIDATE.finditer(text, max(done, word.end()), word.end() + REACH + MIN_CANDIDATE):
-            m = CANDIDATE.match(text, begun.start())  # to its end, however far
-            done = m.end()
-            before = bisect_left(starts, m.end())
-            if before and ends[before - 1] > m.start():
-                continue
-            around = text[max(0, m.start() - AROUND) : m.start()] + text[m.end() : m.end() + AROUND]
-            if novelty(m.group(), around) >= least:
-                found.append((m.start(), m.end(), 3))
+    """Candidates that no known span overlaps and nothing explains."""
+    covered: list[list[int]] = []  # stretches of known spans, apart and in order
+    for start, end, _ in sorted(known):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
+
+    def is_known(start: int, end: int) -> bool:
+        before = bisect_left(covered, end, key=lambda stretch: stretch[0])
+        return before > 0 and covered[before - 1][1] > start
+
+    found = []
+    for start, end in candidates(text):
+        if is_known(start, end):
+            continue
+        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+        if novelty(text[start:end], around) >= least:
+            found.append((start, end, 3))
+            rest = LAST_LINE.match(text, end) if end - start >= WRAPPED else None
+            if rest and not is_known(*rest.span(1)):
+                found.append((*rest.span(1), 3))
     return found
 
 
