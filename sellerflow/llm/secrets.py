@@ -3,7 +3,8 @@
 Beside patterns for assigned passwords, access keys and long hex strings, each
 long token near a word such as "secret", or near another such token, is a candidate.  A zstandard compressor
 is primed with the text around the candidate and with common identifiers; the
-bytes that the candidate still adds, for its length, are its novelty.  Prose,
+bytes that the candidate still adds, for its length, are its novelty; a random
+string over few different characters needs fewer of them.  Prose,
 identifiers and repeated values compress away; random strings do not.
 """
 
@@ -13,6 +14,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from math import log2
 
 import pandas as pd
 import zstandard
@@ -37,7 +39,8 @@ REACH = 80  # characters between a sensitive word or a candidate and the next ca
 WRAPPED = 60  # characters from which a candidate can be a full line of a longer string
 LAST_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_=-]{1,%d})[ \t]*(?=\r?\n|\Z)" % (MIN_CANDIDATE - 1))
 AROUND = 2000  # characters of surrounding text on either side in the dictionary
-NOVELTY = 0.7  # added bytes per character from which a candidate is reported
+NOVELTY = 0.7  # added bytes per character from which a candidate is reported, whatever its characters
+CODE_TABLE = 10  # bytes that a compressor adds at least to describe a code for few characters
 IDENTIFIERS = (
     "password passwd secret token api_key apikey access_key private_key client_secret authorization bearer "
     "credential config settings username connection database endpoint environment production certificate "
@@ -55,6 +58,12 @@ def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> floa
     return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
 
 
+def least_novelty(candidate: str, least: float = NOVELTY) -> float:
+    """Bytes per character from which ``candidate`` is random: ``least``, or what a random
+    string over its own characters adds, if that is less."""
+    return min(least, log2(max(2, len(set(candidate)))) / 8 + CODE_TABLE / len(candidate))
+
+
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, end, kind) of the strings of known shapes; each kind's are apart."""
     found = [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)] if "AKIA" in text else []
@@ -109,7 +118,7 @@ def novel_secrets(text: str, known: list[tuple[int, int, int]], least: float = N
         if is_known(start, end):
             continue
         around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-        if novelty(text[start:end], around) >= least:
+        if novelty(text[start:end], around) >= least_novelty(text[start:end], least):
             found.append((start, end, 3))
             rest = LAST_LINE.match(text, end) if end - start >= WRAPPED else None
             if rest and not is_known(*rest.span(1)):
