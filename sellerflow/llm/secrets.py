@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from math import log2
 
@@ -101,7 +101,7 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 
 def novel_secrets(text: str, known: list[tuple[int, int, int]], least: float = NOVELTY) -> list[tuple[int, int, int]]:
-    """Candidates that no known span overlaps and nothing explains."""
+    """Candidates that known spans do not cover whole and nothing explains."""
     covered: list[list[int]] = []  # stretches of known spans, apart and in order
     for start, end, _ in sorted(known):
         if covered and start <= covered[-1][1]:
@@ -110,8 +110,8 @@ def novel_secrets(text: str, known: list[tuple[int, int, int]], least: float = N
             covered.append([start, end])
 
     def is_known(start: int, end: int) -> bool:
-        before = bisect_left(covered, end, key=lambda stretch: stretch[0])
-        return before > 0 and covered[before - 1][1] > start
+        before = bisect_right(covered, start, key=lambda stretch: stretch[0])
+        return before > 0 and covered[before - 1][1] >= end
 
     found = []
     for start, end in candidates(text):
