@@ -1,10 +1,10 @@
 """Fingerprints of documents as multisets of paragraphs.
 
 Every paragraph hashes to a wide vector, and a document's fingerprint is their
-sum modulo powers of two.  So the order of paragraphs does not matter, and a
+sum modulo 2**64.  So the order of paragraphs does not matter, and a
 paragraph is added or taken away without reading the rest.  The vector has two
 parts: ``DIGEST`` lanes of 64 bits from a digest of the whole paragraph, which
-tell different texts apart, and ``LANES`` lanes of 16 bits that count the
+tell different texts apart, and ``LANES`` lanes of 64 bits that count the
 paragraph's word triples with hashed signs, which tell how alike texts are.
 """
 
@@ -64,16 +64,19 @@ def fingerprint_vectors(hasher: WordHasher, texts: list[str | None]) -> tuple[np
         sign = 1 - 2 * (hashes >> np.uint64(63)).astype(np.int64)
         low, high = part.start * LANES, part.stop * LANES
         lanes.reshape(-1)[low:high] += np.bincount(lane - low, sign, high - low).astype(np.int64)
-    return digests, lanes.astype(np.int16)
+    return digests, lanes
 
 
 def spell(digest: np.ndarray, lanes: np.ndarray) -> str:
-    return base64.b64encode(digest.astype("<u8").tobytes() + lanes.astype("<i2").tobytes()).decode()
+    """The fingerprint as text; counts take 2, 4 or 8 bytes each, the fewest that hold them all."""
+    width = next(w for w in (2, 4, 8) if np.array_equal(lanes.astype(f"<i{w}"), lanes))
+    return base64.b64encode(digest.astype("<u8").tobytes() + lanes.astype(f"<i{width}").tobytes()).decode()
 
 
 def read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[: 8 * DIGEST], "<u8"), np.frombuffer(raw[8 * DIGEST :], "<i2")
+    counts = raw[8 * DIGEST :]
+    return np.frombuffer(raw[: 8 * DIGEST], "<u8"), np.frombuffer(counts, f"<i{len(counts) // LANES}").astype(np.int64)
 
 
 def added(one: str, other: str) -> str:
