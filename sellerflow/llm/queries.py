@@ -10,10 +10,11 @@ from sellerflow.llm.jaccard_join import near_duplicates
 from sellerflow.llm.language_id import held_out, identify_languages, learn_languages
 from sellerflow.llm.mixing import mix_sources
 from sellerflow.llm.packing import pack_documents
+from sellerflow.llm.quality import document_statistics, learn_quality, score_quality
 from sellerflow.llm.secrets import scan_secrets
 from sellerflow.llm.token_files import read_token_files, token_checksums, write_token_files
 from sellerflow.llm.warc import read_archives, write_archives
-from sellerflow.session import shared_dir
+from sellerflow.session import shared_dir, stage_table
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +65,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sequences of at most 1024 tokens."""
     return pack_documents(documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    kept_back = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    statistics = stage_table(document_statistics(documents(spark, folder)), "text-statistics")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    model = learn_quality(statistics.where(~kept_back).join(labels, "doc_id"))
+    return score_quality(statistics, model).select("doc_id", kept_back.alias("held_out"), "score", "predicted")
