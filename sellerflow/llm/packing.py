@@ -35,11 +35,10 @@ def document_pieces(docs: DataFrame, capacity: int, end_id: int, definition: str
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder.value.encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids, start = encode(text) + end, 0
+            for doc_id, ids in zip(batch["doc_id"], encoder.value.encode_all(list(batch["text"])), strict=True):
+                ids, start = ids + end, 0
                 for piece, length in enumerate(piece_lengths(len(ids) // 4, capacity)):
                     crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
                     rows.append((doc_id, piece, start, length, crc))

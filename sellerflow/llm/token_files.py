@@ -7,7 +7,7 @@ The files are a Parquet table with a row per block of consecutive documents:
 * ``doc_ids``, ``n_tokens``: the block's documents and their numbers of ids;
 * ``words``: little-endian 64-bit words.  The top 4 bits select how many ids a
   word holds, and in how many bits each (``LAYOUTS``), lowest first;
-* ``escaped``: ids too wide to pack well, in order; ``ESCAPE`` stands for each
+* ``escaped``: ids too wide to pack well, in order, in 4 bytes each; ``ESCAPE`` stands for each
   of them in the words;
 * ``offsets``: ids before every ``STRIDE``-th word, so that a reader can decode
   any stretch of words by itself.
@@ -31,33 +31,40 @@ from sellerflow.llm.encoder import Encoder, tokenizer_definition
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 ESCAPE = (1 << 15) - 1
 STRIDE = 128
+# The layout with the fewest bits that hold a value.
+NARROWEST = np.searchsorted([(1 << bits) - 1 for _, bits in LAYOUTS], np.arange(ESCAPE + 1)).astype(np.uint8)
 BLOCK_IDS = 1 << 18
 BLOCKS = (
     "part int, block int, start long, doc_ids array<long>, n_tokens array<long>, "
-    "words binary, escaped array<long>, offsets array<long>"
+    "words binary, escaped binary, offsets array<long>"
 )
 
 
 def pack_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, escaped ids and offsets of a run of ids."""
-    values = ids.astype(np.uint64)
-    wide = values >= ESCAPE
-    escaped, values = values[wide], np.where(wide, np.uint64(ESCAPE), values)
+    wide = ids >= ESCAPE
+    escaped, values = ids[wide], np.where(wide, ESCAPE, ids).astype(np.uint16)
     n = len(values)
-    # For each id: the layout that packs most ids from there on.
-    chosen = np.full(n, len(LAYOUTS) - 1, np.int8)
+    # For each id: the layout that packs most ids from there on.  widest[i] is the
+    # narrowest layout for the ids i to i + span - 1, from the maxima of two shorter spans.
+    chosen = np.full(n, len(LAYOUTS) - 1, np.uint8)
+    widest, span = NARROWEST[values], 1
     for selector in range(len(LAYOUTS) - 2, -1, -1):
         count, bits = LAYOUTS[selector]
-        if count > n or bits > 15:
-            continue
-        too_wide = np.concatenate(([0], np.cumsum(values >> np.uint64(bits) > 0, dtype=np.int32)))
-        chosen[: n - count + 1][too_wide[count:] == too_wide[: n - count + 1]] = selector
+        if count > n:
+            break
+        while span < count:
+            step = min(span, count - span)
+            widest, span = np.maximum(widest[: len(widest) - step], widest[step:]), span + step
+        if bits <= 15:
+            fits = widest <= selector
+            chosen[: len(fits)][fits] = selector
     short = [n - i for i in range(min(n, 3), 0, -1)]  # ends that fewer than four ids reach
     for i in short:
         if LAYOUTS[chosen[i]][0] == 1 and n - i > 1:
             chosen[i] = len(LAYOUTS) - (n - i)
-    counts = np.array([c for c, _ in LAYOUTS])
-    step, at, begins = counts[chosen].tolist(), 0, []
+    counts = np.array([c for c, _ in LAYOUTS], np.uint8)
+    step, at, begins = counts[chosen].tobytes(), 0, []
     while at < n:
         begins.append(at)
         at += step[at]
@@ -67,7 +74,7 @@ def pack_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for selector, (count, bits) in enumerate(LAYOUTS):
         mine = np.flatnonzero(selectors == selector)
         for k in range(count if len(mine) else 0):
-            words[mine] |= values[begins[mine] + k] << np.uint64(bits * k)
+            words[mine] |= values[begins[mine] + k].astype(np.uint64) << np.uint64(bits * k)
     return words, escaped, begins[::STRIDE]
 
 
@@ -104,12 +111,12 @@ def write_token_files(
             ids = np.frombuffer(b"".join(texts), "<u4")
             words, escaped, offsets = pack_words(ids)
             lengths = [len(t) // 4 for t in texts]
-            row = (part, block, start, doc_ids, lengths, words.astype("<u8").tobytes(), escaped.astype(np.int64), offsets)
+            row = (part, block, start, doc_ids, lengths, words.astype("<u8").tobytes(), escaped.astype("<u4").tobytes(), offsets)
             return pd.DataFrame([row], columns=[field.split()[0] for field in BLOCKS.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.value.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.value.encode_all(list(batch["text"])), strict=True):
+                ids += end
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 texts.append(ids)
                 size += len(ids) // 4
@@ -138,7 +145,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                ids = unpack_words(np.frombuffer(row.words, "<u8"), np.asarray(row.escaped)).tobytes()
+                ids = unpack_words(np.frombuffer(row.words, "<u8"), np.frombuffer(row.escaped, "<u4")).tobytes()
                 lengths = np.asarray(row.n_tokens, np.int64)
                 ends = np.cumsum(lengths)
                 yield pd.DataFrame(

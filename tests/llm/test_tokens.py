@@ -37,10 +37,17 @@ def random_text(rng: random.Random, size: int) -> str:
     return "".join(rng.choice(" \n\t abé1.'s\x1c\x85　-,Z") for _ in range(size))
 
 
+END = "<|endoftext|>"
+
+
 def test_encoder_equals_the_library(encoder, reference):
     rng = random.Random(1)
-    for text in TEXTS + [random_text(rng, rng.randint(0, 30)) for _ in range(2000)]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference(text), text
+    texts = TEXTS + [random_text(rng, rng.randint(0, 30)) for _ in range(2000)]
+    texts += [END, END + "a b", f"a {END} b", f"a{END}{END} ", "a b" + END, END[:-1], f"in {END.upper()} case"]
+    expected = [reference(text) for text in texts]
+    assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == expected
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(texts)] == expected
+    assert encoder.encode_all([]) == [] and encoder.encode_all([None, ""]) == [b"", b""]
 
 
 @pytest.mark.parametrize("largest", [1, 2, 100, 5000, 50_257, 2**31])
