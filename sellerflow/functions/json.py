@@ -60,6 +60,23 @@ def size_or_zero(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 
+# Bodies below this many bytes are within the limits of a Variant.
+SMALL_BODY = 8_000_000
+
+
+def is_object(body: Column) -> Column:
+    """True if the text is exactly one JSON object that can be read; NULL for NULL.
+
+    The JSON functions ignore what follows the first value, so the body must also be the
+    only element of an array and a member of an object.  They don't build the value, which
+    only large bodies need: those may be beyond the parser's limits."""
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    valid = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    readable = (F.octet_length(body) < SMALL_BODY) | F.try_parse_json(body).isNotNull()
+    return F.when(body.isNotNull(), valid & readable)
+
+
 # Payload levels stripped by plain projections before the general fold.
 UNROLLED_LEVELS = 4
 

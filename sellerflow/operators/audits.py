@@ -51,6 +51,39 @@ def unreadable_pages(attempts: DataFrame, slots: DataFrame) -> DataFrame:
     return faulty.join(counted, ["source", "page_id"], "left_semi").dropDuplicates(["source", "page_id"])
 
 
+def audit_published_runs(agg_history: DataFrame, item_history: DataFrame, asin_history: DataFrame) -> DataFrame:
+    """Whether each published run has all its tables, and whether they name the same products.
+
+    Rows of all three tables are counted per run and ASIN key first, so only counts are
+    compared.  result is NO_AGGREGATE, NO_ITEMS (although orders were counted),
+    ASINS_DIFFER or COMPLETE."""
+    run, key = ["run_id", *G], ["country", "marketplace_id", "asin"]
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*run, *key).agg(F.count(F.lit(1)).alias("n")).select(*run, *key, "n", F.lit(name).alias("of"))
+
+    lines = item_history.withColumn("asin", F.nullif("asin", F.lit("")))
+    both = counted(lines, "item").unionByName(counted(asin_history, "asin"))
+    rows = lambda name: F.sum(F.when(F.col("of") == name, F.col("n")).otherwise(0))
+    products = both.groupBy(*run, *key).agg(rows("item").alias("items"), rows("asin").alias("asins"))
+    named = F.col("asin").isNotNull()
+    details = products.groupBy(*run).agg(
+        F.sum("items").alias("item_rows"), F.sum("asins").alias("asin_rows"),
+        F.count_if(named & (F.col("asins") == 0)).alias("asins_missing"),
+        F.count_if(named & (F.col("items") == 0)).alias("asins_extra"))
+    totals = agg_history.groupBy(*run).agg(F.count(F.lit(1)).alias("agg_rows"), F.max("orders_count").alias("_orders"))
+    counts = ["agg_rows", "item_rows", "asin_rows", "asins_missing", "asins_extra"]
+    found = totals.join(details, run, "full").select(
+        *run, "_orders", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    result = (
+        F.when(F.col("agg_rows") == 0, "NO_AGGREGATE")
+        .when((F.col("item_rows") == 0) & (F.col("_orders") > 0), "NO_ITEMS")
+        .when((F.col("asins_missing") > 0) | (F.col("asins_extra") > 0), "ASINS_DIFFER")
+        .otherwise("COMPLETE")
+    )
+    return found.select(*run, *counts, result.alias("result"))
+
+
 def row_differences(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """Per G of either side: rows without a partner on the other (only_left, only_right),
     comparing ``columns`` as multisets, and the rows of the right side."""

@@ -59,8 +59,12 @@ class OrderListing:
 
     @cached_property
     def groups(self) -> DataFrame:
-        """(scope, snapshot_date) listed in this mode, and whether a page slot never settled."""
-        return self.slots.groupBy(*G).agg(F.max(~F.col("settled")).alias("listing_failed"))
+        """(scope, snapshot_date) listed in this mode, and whether a page slot never
+        settled or its counted page is no JSON object, so that its orders are unknown."""
+        body = F.when(is_ok(F.col("status")), F.col("body"))
+        judged = settle_slots(self.attempts.withColumn("readable", J.is_object(body)), ["readable"])
+        read = F.col("settled") & F.coalesce(F.col("counted.readable"), F.lit(False))
+        return judged.groupBy(*G).agg(F.max(~read).alias("listing_failed"))
 
 
 def scan_order_bodies(

@@ -16,17 +16,18 @@ def _pass(ok) -> F.Column:
 
 def key_check(history: DataFrame, key_parts: list[str]) -> DataFrame:
     """Rows of each latest batch against distinct ``a|b|...`` keys (a NULL part
-    makes the key NULL, and NULL keys are not counted)."""
-    latest = latest_batch(history)
+    makes the key NULL, and NULL keys are not counted).
+
+    Rows are counted per load time and key, then per load time, of which the newest is
+    picked: the history is read once, and only counts are shuffled on the group."""
     key = F.concat(*[x for p in key_parts for x in (F.col(p), F.lit("|"))][:-1])
-    newest = history.groupBy(*G).agg(F.max("ingested_at").alias("latest_ingested_at"))
-    counts = latest.groupBy(*G).agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("distinct_key_count"))
-    return newest.join(counts, G, "left").select(
-        *G, "latest_ingested_at", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-        F.coalesce("distinct_key_count", F.lit(0)).cast("bigint").alias("distinct_key_count"),
-        (F.coalesce("row_count", F.lit(0)) == F.coalesce("distinct_key_count", F.lit(0))).alias("passed"),
-    )
+    keys = history.groupBy(*G, "ingested_at", key.alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    loads = keys.groupBy(*G, "ingested_at").agg(
+        F.sum("n").cast("bigint").alias("row_count"), F.count("_key").cast("bigint").alias("distinct_key_count"))
+    newest = loads.groupBy(*G).agg(F.max(F.struct("ingested_at", "row_count", "distinct_key_count")).alias("l"))
+    return newest.select(
+        *G, F.col("l.ingested_at").alias("latest_ingested_at"), "l.row_count", "l.distinct_key_count",
+        (F.col("l.row_count") == F.col("l.distinct_key_count")).alias("passed"))
 
 
 def check_item_keys(item_history: DataFrame) -> DataFrame:

@@ -79,15 +79,23 @@ def group_row_counts(sales: DailySales) -> DataFrame:
         *G, *[_zero(t).alias(t) for t in SALES_TABLES])
 
 
-def run_summary(sales: DailySales) -> DataFrame:
-    """One row per G of the run (failed included): totals, breakdown, row counts, status."""
+def written_row_counts(written: DataFrame) -> DataFrame:
+    """``group_row_counts`` from the rows that ``write_sales_snapshot`` wrote."""
+    return written.groupBy(*G).agg(*[
+        F.sum(F.when(F.col("table_name") == t, F.col("rows_written")).otherwise(0)).cast("bigint").alias(t) for t in SALES_TABLES])
+
+
+def run_summary(sales: DailySales, counts: DataFrame | None = None) -> DataFrame:
+    """One row per G of the run (failed included): totals, breakdown, row counts, status.
+
+    ``counts`` are those of the rows written, if the run wrote any; else the rows are counted."""
     totals = sales.scope_totals
     counters = ingest_counters(sales.listing).select(*G, "orders_raw_total", "orders_kept")
     entry = F.struct(F.col("country_code").alias("k"), F.struct(
         "marketplace_id", "orders_count", "units_sold").alias("v"))
     breakdown = sales.daily_agg.where(F.col("marketplace_id") != F.lit(sales.rules.total_marketplace)).groupBy(*G).agg(
         F.map_from_entries(F.collect_list(entry)).alias("breakdown"))
-    counts = group_row_counts(sales)
+    counts = counts if counts is not None else group_row_counts(sales)
     empty_map = F.create_map().cast("map<string,struct<marketplace_id:string,orders_count:bigint,units_sold:bigint>>")
     j = (sales.groups.join(totals, G, "left").join(counters, G, "left").join(breakdown, G, "left")
          .join(counts, G, "left"))

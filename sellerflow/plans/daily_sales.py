@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sellerflow.operators import run_reports as R
 from sellerflow.operators.sales import DailySales
 from sellerflow.session import ensure_checkpoint_dir
-from sellerflow.sinks.history import append_run, read_history, stamp, table_exists
+from sellerflow.sinks.history import append_run, read_runs, stamp
 
 G = ["scope", "snapshot_date"]
 SALES_TABLES = ("orders_raw", "order_items_raw", "sales_asin_daily", "orders_daily_agg")
@@ -56,16 +56,20 @@ def write_sales_snapshot(
     """Stamp and append the four outputs of every non-failed group; returns
     rows written per (group, table).  A dry run writes nothing."""
     outputs = sales_outputs(sales, debug)
-    if not dry:
-        for name in SALES_TABLES:
-            append_run(stamp(outputs[name], run_id, ingested_at), f"{out_dir}/{name}", run_id)
-    counts = R.group_row_counts(sales)
-    exploded = counts.select(*G, F.explode(F.array(*[
-        F.struct(F.lit(t).alias("table_name"), F.col(t).alias("n")) for t in SALES_TABLES])).alias("t"))
-    return exploded.select(
-        *G, F.col("t.table_name").alias("table_name"), F.lit(run_id).alias("run_id"),
-        (F.col("t.n") if not dry else F.lit(0)).cast("bigint").alias("rows_written"),
-        F.lit(not dry).alias("written"))
+    none = spark.createDataFrame([], "scope string, snapshot_date date, table_name string, row_count bigint")
+    counts = none
+    for name in () if dry else SALES_TABLES:
+        written = append_run(stamp(outputs[name], run_id, ingested_at), f"{out_dir}/{name}", run_id)
+        counts = counts.unionByName(written.withColumn("table_name", F.lit(name)))
+    tables = F.explode(F.array(*map(F.lit, SALES_TABLES))).alias("table_name")
+    return sales.good_groups.select(*G, tables).join(counts, [*G, "table_name"], "left").select(
+        *G, "table_name", F.lit(run_id).alias("run_id"),
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("rows_written"), F.lit(not dry).alias("written"))
+
+
+def record_items_present(sales: DailySales, out_dir: str, run_id: str, ingested_at) -> None:
+    """Add to the log ``<out_dir>/items_present`` which groups have valid orders but no item lines."""
+    stamp(R.check_items_present(sales), run_id, ingested_at).write.mode("append").parquet(f"{out_dir}/items_present")
 
 
 def daily_sales_run(
@@ -75,14 +79,16 @@ def daily_sales_run(
     """The whole daily sales job over every landed scope and day.
 
     Checks come first (item payloads and the group failure rule are part of
-    ``DailySales``), so only failing groups are withheld.  Outputs:
-    orders_raw, order_items_raw, sales_asin_daily, then orders_daily_agg;
+    ``DailySales``; whether valid orders have item rows goes to ``items_present``),
+    so only failing groups are withheld.  Outputs: orders_raw, order_items_raw, sales_asin_daily, then orders_daily_agg;
     rejected rows to ``rejected_rows``; one ``run_summary`` row per group.
     """
     materialize(spark, sales)
+    if not dry:
+        record_items_present(sales, out_dir, run_id, ingested_at)
     written = write_sales_snapshot(spark, sales, out_dir, run_id, ingested_at, dry=dry, debug=debug)
     rejected = R.rejected_item_rows(sales)
-    summary = R.run_summary(sales)
+    summary = R.run_summary(sales, None if dry else R.written_row_counts(written))
     if not dry:
         append_run(stamp(rejected, run_id, ingested_at), f"{out_dir}/rejected_rows", run_id)
         append_run(stamp(summary, run_id, ingested_at), f"{out_dir}/run_summary", run_id)
@@ -96,9 +102,9 @@ def published_groups(spark: SparkSession, agg_history: DataFrame | None, out_dir
     parts = []
     if agg_history is not None:
         parts.append(agg_history.where(F.col("filter_mode") == F.lit("Created")).select(*G))
-    own = f"{out_dir}/orders_daily_agg"
-    if table_exists(spark, own):
-        parts.append(read_history(spark, own).where(F.col("filter_mode") == F.lit("Created")).select(*G))
+    own = read_runs(spark, f"{out_dir}/orders_daily_agg")
+    if own is not None:
+        parts.append(own.where(F.col("filter_mode") == F.lit("Created")).select(*G))
     if not parts:
         return None
     out = parts[0]

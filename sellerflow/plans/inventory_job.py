@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.operators.inventory import StockRuns
-from sellerflow.session import ensure_checkpoint_dir
+from sellerflow.session import stage_table
 from sellerflow.sinks.history import append_run, stamp, table_exists
 
 RUN = ["scope", "snapshot_date"]
@@ -20,12 +20,14 @@ def write_inventory_snapshot(
     spark: SparkSession, runs: StockRuns, out_dir: str, run_id: str, ingested_at, dry: bool = False
 ) -> DataFrame:
     """Stamp and append FBA and AWD stock rows; empty sets are skipped.
-    Returns rows written per (run, table) for the tables a run has rows for."""
-    fba = runs.fba.withColumnRenamed("raw_json", "raw_json_str").select(*FBA_COLS)
-    awd = runs.awd.withColumnRenamed("raw_json", "raw_json_str").select(*AWD_COLS)
+    Returns rows written per (run, table) for the tables a run has rows for.
+    The records are stored first, so that the pages are parsed once for all that follows."""
+    runs.__dict__["records"] = stage_table(runs.records, "stage-stock")
+    stock = runs.records.withColumnRenamed("raw_json", "raw_json_str")
+    fba = stock.where("programme = 'FBA'").select(*FBA_COLS)
+    awd = stock.where("programme = 'AWD'").select(*AWD_COLS)
     counts = runs.records.groupBy(*RUN, "programme").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     if not dry:
-        ensure_checkpoint_dir(spark)
         for name, df in (("inventory_fba", fba), ("inventory_awd", awd)):
             if not df.isEmpty() or table_exists(spark, f"{out_dir}/{name}"):
                 append_run(stamp(df, run_id, ingested_at), f"{out_dir}/{name}", run_id)

@@ -60,9 +60,11 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _sales(spark: SparkSession, data_dir: str, filter_mode: str = "Created") -> DailySales:
+def _sales(spark: SparkSession, data_dir: str, filter_mode: str = "Created", scope: str | None = None,
+           snapshot_date: str | None = None) -> DailySales:
     t = _tables(spark, data_dir)
-    return DailySales(t.order_pages, t.item_pages, t.marketplaces, filter_mode=filter_mode)
+    return DailySales(LD.landed_part(t.order_pages, scope, snapshot_date), LD.landed_part(t.item_pages, scope, snapshot_date),
+                      t.marketplaces, filter_mode=filter_mode)
 
 
 def _report_sales(spark: SparkSession, data_dir: str) -> DailySales:
@@ -80,9 +82,10 @@ def _stock(spark: SparkSession, data_dir: str) -> StockRuns:
     return StockRuns(t.stock_pages, t.pool_routes)
 
 
-def _run_params() -> tuple[str, _dt.datetime]:
+def _run_params(run_id: str | None = None, ingested_at: _dt.datetime | None = None) -> tuple[str, _dt.datetime]:
+    """The given run columns, by default a new id and the present second."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    return f"run-{uuid.uuid4()}", now
+    return run_id or f"run-{uuid.uuid4()}", ingested_at or now
 
 
 # ------------------------------------------------------------------ pages
@@ -108,9 +111,9 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify_responses(page_attempts(t.order_pages, t.item_pages, t.stock_pages))
 
 
-def page_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_profile(spark: SparkSession, data_dir: str, filter_mode: str = "Created", compact: bool = True) -> DataFrame:
     """Diagnostic profile of every order-listing page slot (compact bodies)."""
-    return LR.page_profile(_listing(spark, data_dir), compact=True)
+    return LR.page_profile(_listing(spark, data_dir, filter_mode), compact=compact)
 
 
 def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +124,9 @@ def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- orders
-def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed order occurrence of the creation-day listings."""
-    occ = _listing(spark, data_dir).occurrences
+def scan_orders(spark: SparkSession, data_dir: str, filter_mode: str = "Created") -> DataFrame:
+    """Every listed order occurrence of one kind of listing, by default those by creation day."""
+    occ = _listing(spark, data_dir, filter_mode).occurrences
     return occ.select("scope", "snapshot_date", "filter_mode", "page_no", "pos", "amazon_order_id", "marketplace_id",
                       "order_status", "sales_channel", "purchase_date", "last_update_date", "raw_json")
 
@@ -150,16 +153,17 @@ def lookup_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_scope(spark: SparkSession, data_dir: str, scope: str = "EU", marketplace_id: str | None = None) -> DataFrame:
-    """Kept occurrences restricted to one scope's marketplaces (EU by default)."""
+    """Kept occurrences restricted to one scope's marketplaces (EU by default); an unknown scope is an error."""
     t = _tables(spark, data_dir)
-    return _filter_scope(OrderListing(t.order_pages).kept, t.marketplaces, scope, marketplace_id).select(
+    return _filter_scope(OrderListing(t.order_pages).kept, t.marketplaces, scope, marketplace_id, strict=True).select(
         "scope", "snapshot_date", "page_no", "pos", "amazon_order_id", "marketplace_id")
 
 
-def filter_time_window(spark: SparkSession, data_dir: str, mode: str = "Created") -> DataFrame:
-    """Kept occurrences (all listings) created within their local day."""
+def filter_time_window(spark: SparkSession, data_dir: str, mode: str = "Created", start: str | None = None,
+                       end: str | None = None) -> DataFrame:
+    """Kept occurrences (all listings) created within their local day, or between the given times (UTC)."""
     t = _tables(spark, data_dir)
-    return LR.filter_time_window(OrderListing(t.order_pages, None), scope_zones(t.marketplaces), mode)
+    return LR.filter_time_window(OrderListing(t.order_pages, None), scope_zones(t.marketplaces), mode, start, end)
 
 
 def day_window_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +185,9 @@ def resolve_snapshot_date(spark: SparkSession, data_dir: str, now: _dt.datetime
     return zones.select("scope", d.alias("snapshot_date"), given.alias("given"))
 
 
-def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counters(spark: SparkSession, data_dir: str, filter_mode: str = "Created") -> DataFrame:
     """Listing counters per scope and day."""
-    return LR.ingest_counters(_listing(spark, data_dir))
+    return LR.ingest_counters(_listing(spark, data_dir, filter_mode))
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,9 +326,9 @@ def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RR.rejected_rows_report(sales, rejected)
 
 
-def check_items_present(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups with valid orders but no item rows fail."""
-    return RR.check_items_present(_report_sales(spark, data_dir))
+def check_items_present(spark: SparkSession, data_dir: str, dry: bool = False) -> DataFrame:
+    """Groups with valid orders but no item rows fail, except in a dry run."""
+    return RR.check_items_present(_report_sales(spark, data_dir), dry)
 
 
 def check_item_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,9 +362,9 @@ def item_stats_last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- history
-def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_batch(spark: SparkSession, data_dir: str, scope: str | None = None, snapshot_date: str | None = None) -> DataFrame:
     """Rows of the newest daily aggregate load of each group, ties included."""
-    return SN.latest_batch(_tables(spark, data_dir).agg_history)
+    return SN.latest_batch(_tables(spark, data_dir).agg_history, scope, snapshot_date)
 
 
 def inventory_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,27 +451,41 @@ def mark_processed(
     return CK.append_processed(sales, t.processed_orders, at, table or f"{shared_dir(spark, 'checkpoint')}/processed_orders")
 
 
-def incremental_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_sales_run(
+    spark: SparkSession, data_dir: str, processed_at: _dt.datetime | None = None,
+    ingested_at: _dt.datetime | None = None, out_dir: str | None = None,
+) -> DataFrame:
     """Facts of orders not yet processed, appended with their checkpoint rows."""
     t = _tables(spark, data_dir)
-    _, at = _run_params()
+    _, at = _run_params(None, ingested_at)
     sales = DailySales(t.order_pages, t.item_pages, t.marketplaces)
-    return INC.incremental_sales_run(spark, sales, t.processed_orders, shared_dir(spark, "incremental"), at, at)
+    return INC.incremental_sales_run(spark, sales, t.processed_orders, out_dir or shared_dir(spark, "incremental"),
+                                     processed_at or at, at)
 
 
 # ----------------------------------------------------------------- writes
-def write_sales_snapshot(spark: SparkSession, data_dir: str, dry: bool = False) -> DataFrame:
-    """Append the four sales outputs of one run; rows written per group and table."""
-    run_id, at = _run_params()
-    return DS.write_sales_snapshot(spark, DS.materialize(spark, _sales(spark, data_dir)),
-                                   shared_dir(spark, "sales-history"), run_id, at, dry=dry)
+def write_sales_snapshot(
+    spark: SparkSession, data_dir: str, dry: bool = False, run_id: str | None = None,
+    ingested_at: _dt.datetime | None = None, out_dir: str | None = None, scope: str | None = None,
+    snapshot_date: str | None = None,
+) -> DataFrame:
+    """Append the four sales outputs of one run; rows written per group and table.
 
+    The folder and ``run_id`` of an earlier run replace what it published."""
+    run_id, at = _run_params(run_id, ingested_at)
+    sales = DS.materialize(spark, _sales(spark, data_dir, scope=scope, snapshot_date=snapshot_date))
+    return DS.write_sales_snapshot(spark, sales, out_dir or shared_dir(spark, "sales-history"), run_id, at, dry=dry)
 
-def daily_sales_run(spark: SparkSession, data_dir: str, dry: bool = False) -> DataFrame:
-    """The whole daily sales job; returns the published daily aggregate rows."""
-    run_id, at = _run_params()
-    res = DS.daily_sales_run(spark, _sales(spark, data_dir), shared_dir(spark, "sales-history"), run_id, at, dry=dry)
-    return res.daily
+
+def daily_sales_run(
+    spark: SparkSession, data_dir: str, dry: bool = False, debug: bool = False, run_id: str | None = None,
+    ingested_at: _dt.datetime | None = None, out_dir: str | None = None, scope: str | None = None,
+    snapshot_date: str | None = None,
+) -> DataFrame:
+    """The whole daily sales job, for one scope and day or all; returns the published daily aggregate rows."""
+    run_id, at = _run_params(run_id, ingested_at)
+    sales = _sales(spark, data_dir, scope=scope, snapshot_date=snapshot_date)
+    return DS.daily_sales_run(spark, sales, out_dir or shared_dir(spark, "sales-history"), run_id, at, dry, debug).daily
 
 
 def resume_unpublished_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,40 +523,69 @@ def reproduce_published_days(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _sales(spark, data_dir, "LastUpdated"))
 
 
-def append_conformed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Append stamped ASIN daily rows to a copy of the ASIN history, dropping
-    the column it lacks; one report row."""
+def publish_late_changes(
+    spark: SparkSession, data_dir: str, scope: str | None = None, snapshot_date: str | None = None,
+    run_id: str | None = None, ingested_at: _dt.datetime | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Each day's sales from the orders updated on it, published, beside the figures that were served before."""
     t = _tables(spark, data_dir)
-    target = f"{shared_dir(spark, 'asin-history')}/asin_history"
-    t.asin_history.write.mode("append").parquet(target)
-    run_id, at = _run_params()
-    source = H.stamp(DailySales(t.order_pages, t.item_pages, t.marketplaces).sales_asin_daily, run_id, at)
-    before = spark.read.parquet(target).count()
-    dropped, refused, rows = H.append_conformed(source, target, SCHEMAS["asin_history"], strict=strict)
-    n = 0 if refused else spark.read.parquet(target).count() - before
+    run_id, at = _run_params(run_id, ingested_at)
+    histories = {"agg_history": t.agg_history, "item_history": t.item_history, "asin_history": t.asin_history}
+    return LD.publish_late_changes(spark, t.order_pages, t.item_pages, t.marketplaces, histories,
+                                   out_dir or shared_dir(spark, "load"), run_id, at, scope, snapshot_date)
+
+
+def audit_published_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published runs that stopped half way or whose tables name different products."""
+    t = _tables(spark, data_dir)
+    return AU.audit_published_runs(t.agg_history, t.item_history, t.asin_history)
+
+
+def append_conformed(
+    spark: SparkSession, data_dir: str, strict: bool = False, run_id: str | None = None,
+    ingested_at: _dt.datetime | None = None, table: str | None = None,
+) -> DataFrame:
+    """Insert stamped ASIN daily rows into a table with the columns of the ASIN history,
+    which lacks one of theirs; one report row.
+
+    ``table`` names a catalog table; by default a new one is made to continue the history."""
+    target = table or H.history_table(spark, H.new_table_name("asin_history"), SCHEMAS["asin_history"],
+                                      shared_dir(spark, "asin-history"))
+    source = H.stamp(_sales(spark, data_dir).sales_asin_daily, *_run_params(run_id, ingested_at))
+    dropped, refused, n = H.append_conformed(source, target, strict)
     return spark.createDataFrame(
         [("asin_history", dropped, refused, n)],
         "target_table string, dropped_columns array<string>, refused boolean, rows_appended bigint")
 
 
-def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a copy of the ASIN history to its declared schema (idempotent)."""
-    t = _tables(spark, data_dir)
-    path = f"{shared_dir(spark, 'asin-history')}/asin_history"
-    H.migrate_schema(spark, path, ASIN_DECLARED, seed=t.asin_history)
-    return H.migrate_schema(spark, path, ASIN_DECLARED)
+def migrate_schema(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Bring the ASIN history to its declared schema, where it lies: no file of it is written.
+
+    ``table`` names its catalog table; by default a new one is put over the files."""
+    configure(spark)
+    name = H.history_table(spark, table or H.new_table_name("asin_history"), SCHEMAS["asin_history"], f"{data_dir}/asin_history.parquet")
+    return H.migrate_schema(spark, name, ASIN_DECLARED)
 
 
-def write_inventory_snapshot(spark: SparkSession, data_dir: str, dry: bool = False) -> DataFrame:
-    run_id, at = _run_params()
-    return INV.write_inventory_snapshot(spark, _stock(spark, data_dir), shared_dir(spark, "inventory-history"),
-                                        run_id, at, dry=dry)
+def write_inventory_snapshot(
+    spark: SparkSession, data_dir: str, dry: bool = False, run_id: str | None = None,
+    ingested_at: _dt.datetime | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Append the stock rows of every inventory run; rows written per run and table."""
+    return INV.write_inventory_snapshot(spark, _stock(spark, data_dir), out_dir or shared_dir(spark, "inventory-history"),
+                                        *_run_params(run_id, ingested_at), dry=dry)
 
 
-def inventory_run(spark: SparkSession, data_dir: str, dry: bool = False) -> DataFrame:
-    run_id, at = _run_params()
-    return INV.inventory_run(spark, _stock(spark, data_dir), shared_dir(spark, "inventory-history"), run_id, at,
-                             dry=dry)
+def inventory_run(
+    spark: SparkSession, data_dir: str, dry: bool = False, run_id: str | None = None,
+    ingested_at: _dt.datetime | None = None, out_dir: str | None = None, scope: str | None = None,
+    snapshot_date: str | None = None,
+) -> DataFrame:
+    """The whole inventory job, for one scope and day or all; returns every stock record."""
+    t = _tables(spark, data_dir)
+    runs = StockRuns(LD.landed_part(t.stock_pages, scope, snapshot_date), t.pool_routes)
+    return INV.inventory_run(spark, runs, out_dir or shared_dir(spark, "inventory-history"),
+                             *_run_params(run_id, ingested_at), dry=dry)
 
 
 # -------------------------------------------------------------- inventory

@@ -1,19 +1,24 @@
 """Append-only history tables stored as Parquet, partitioned by snapshot_date.
 
-A run's rows land in ``snapshot_date=<d>/run_id=<id>`` folders and are written
-with dynamic partition overwrite, so a retried run replaces exactly its own
-earlier rows while every other run's rows are left alone.  Each write is one
-Spark job whose output is committed atomically per task by the file commit
-protocol, so a lost executor only re-runs its tasks.
+A run's rows land in ``snapshot_date=<d>/run_id=<id>/attempt=<n>`` folders.  Each try of
+a run is an attempt of its own, written beside the earlier ones.  Once all its rows are
+there, a row per group goes to the table's run log, ``<table>_runs``; only then does the
+attempt count, and readers take the newest such attempt of each run.  So a run that stops
+half way leaves what it published before as it was, and its retry replaces it at once.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellerflow.session import stage_table
+
 
 def stamp(df: DataFrame, run_id: str, ingested_at) -> DataFrame:
     """Add the run columns (run_id, ingested_at truncated to whole seconds)."""
@@ -32,21 +37,56 @@ def empty_partition(spark: SparkSession, path: str, schema: T.StructType, **valu
     spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
-def append_run(df: DataFrame, path: str, run_id: str) -> None:
-    """Append (or, for a retried run id, replace) a stamped run's rows.
+RUN_LOG = "run_id string, attempt bigint, scope string, snapshot_date date, ingested_at timestamp, row_count bigint"
+# Partition columns are declared, or a run id such as 007 would be read as a number.
+PARTITION_TYPES = {"snapshot_date": T.DateType(), "run_id": T.StringType(), "attempt": T.LongType()}
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The run log of the table at ``path``: the groups of each complete attempt with
+    their rows, and one entry without a group that completes it."""
+    log = f"{path}_runs"
+    return spark.read.schema(RUN_LOG).parquet(log) if table_exists(spark, log) else spark.createDataFrame([], RUN_LOG)
+
+
+def read_attempts(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows stored at ``path``, unfinished attempts included; None if there are none."""
+    if not table_exists(spark, path):
+        return None
+    fields = spark.read.parquet(path).schema.fields
+    declared = T.StructType([T.StructField(f.name, PARTITION_TYPES.get(f.name, f.dataType)) for f in fields])
+    return spark.read.schema(declared).parquet(path)
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The published rows at ``path``: those of each run's newest complete attempt; None if nothing was ever written."""
+    stored = read_attempts(spark, path)
+    if stored is None:
+        return None
+    newest = read_log(spark, path).groupBy("run_id").agg(F.max("attempt").alias("attempt"))
+    return stored.join(newest, ["run_id", "attempt"], "left_semi").drop("attempt")
+
 
-    Days that an earlier try of the run published and this one does not are emptied.
+def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Publish a stamped run's rows (with a scope) as its newest attempt; returns rows per scope and day.
 
     Rows are rebalanced by snapshot_date first, so each day is written by few
     tasks (no small-file explosion) while adaptive execution still splits a
     day that holds a large share of the rows across several tasks."""
     spark = df.sparkSession
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        for row in stored.where(F.col("run_id") == F.lit(run_id)).select("snapshot_date").distinct().collect():
-            empty_partition(spark, path, stored.schema, snapshot_date=row.snapshot_date, run_id=run_id)
-    (df.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date", "run_id").parquet(path))
+    last = read_log(spark, path).where(F.col("run_id") == F.lit(run_id)).agg(F.max("attempt")).first()[0]
+    attempt = max(time.time_ns(), (last or 0) + 1)
+    rows = df.withColumn("attempt", F.lit(attempt))
+    rows.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date", "run_id", "attempt").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    mine = stored.where((F.col("run_id") == F.lit(run_id)) & (F.col("attempt") == attempt))
+    written = mine.groupBy("run_id", "attempt", "scope", "snapshot_date").agg(
+        F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("row_count"))
+    done = spark.createDataFrame([(run_id, attempt, None, None, None, 0)], RUN_LOG)
+    # One file, so that the attempt is complete with all its groups or not at all.
+    written.unionByName(done).coalesce(1).write.mode("append").parquet(f"{path}_runs")
+    mine = read_log(spark, path).where((F.col("run_id") == F.lit(run_id)) & (F.col("attempt") == attempt))
+    return mine.where("scope IS NOT NULL").select("scope", "snapshot_date", "row_count")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -84,35 +124,43 @@ def conform(source: DataFrame, target_schema: T.StructType) -> tuple[DataFrame,
     return source.select(*cols), dropped
 
 
-def append_conformed(source: DataFrame, target_path: str, target_schema: T.StructType, strict: bool = False,
-                     partition_by: list[str] | None = None) -> tuple[list[str], bool, DataFrame]:
-    """Append ``source`` conformed to the target; strict mode refuses when a
-    column would be dropped.  Returns (dropped_columns, refused, appended rows)."""
-    rows, dropped = conform(source, target_schema)
-    refused = strict and bool(dropped)
-    if not refused:
-        w = rows.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target_path)
-    return dropped, refused, rows
-
-
-def migrate_schema(spark: SparkSession, path: str, declared: T.StructType, seed: DataFrame | None = None) -> DataFrame:
-    """Bring a Parquet history table to its declared schema, idempotently.
-
-    The table is created from ``seed`` (or empty) when absent.  Columns
-    missing from the stored files are added to the stored schema by writing a
-    schema-only file that carries the full declared schema; Parquet schema
-    merging then reads them as NULL for every earlier row, which is never
-    rewritten.  Running it again finds nothing to add."""
-    if not table_exists(spark, path):
-        base = seed if seed is not None else spark.createDataFrame([], declared)
-        conform(base, declared)[0].write.mode("append").parquet(path)
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    have = {f.name.lower() for f in stored.fields}
-    missing = [f for f in declared.fields if f.name.lower() not in have]
+def history_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> str:
+    """The catalog table ``name`` over the Parquet files at ``location``; created with ``schema`` if it is absent."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    place = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({columns}) USING parquet LOCATION '{place}'")
+    return name
+
+
+def new_table_name(table: str) -> str:
+    """A catalog name that no other job uses."""
+    return f"{table}_{uuid.uuid4().hex[:12]}"
+
+
+def append_conformed(source: DataFrame, table: str, strict: bool = False) -> tuple[list[str], bool, int]:
+    """Insert ``source`` into a catalog table, without the columns that the table lacks.
+
+    Strict mode refuses if there are any.  Only the new rows are written.
+    Returns (dropped columns, refused, rows inserted)."""
+    spark = source.sparkSession
+    rows, dropped = conform(source, spark.table(table).schema)
+    if strict and dropped:
+        return dropped, True, 0
+    rows = stage_table(rows, "conformed-rows")
+    new = f"new_{uuid.uuid4().hex[:12]}"
+    rows.createOrReplaceTempView(new)
+    spark.sql(f"INSERT INTO `{table}` BY NAME SELECT * FROM {new}")
+    spark.catalog.dropTempView(new)
+    return dropped, False, rows.count()
+
+
+def migrate_schema(spark: SparkSession, table: str, declared: T.StructType) -> DataFrame:
+    """Add the declared columns that a catalog table lacks; returns its rows in declared order.
+
+    Only the catalog's schema changes.  No file is written: rows stored earlier have no
+    such column and read NULL.  Running it again finds nothing to add."""
+    have = {c.lower() for c in spark.table(table).columns}
+    missing = [f"`{f.name}` {f.dataType.simpleString()}" for f in declared.fields if f.name.lower() not in have]
     if missing:
-        spark.createDataFrame([], declared).write.mode("append").parquet(path)
-    current = spark.read.option("mergeSchema", "true").parquet(path)
-    return conform(current, declared)[0]
+        spark.sql(f"ALTER TABLE `{table}` ADD COLUMNS ({', '.join(missing)})")
+    return conform(spark.table(table), declared)[0]

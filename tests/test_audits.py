@@ -6,6 +6,7 @@ All pages, orders and published rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -17,9 +18,9 @@ from sellerflow.operators.inventory import StockRuns
 from sellerflow.operators.pages import page_attempts, settle_slots
 from sellerflow.operators.sales import DailySales
 from sellerflow.operators.stock_cover import stock_cover
-from sellerflow.plans.load import publish_and_validate
+from sellerflow.plans.load import publish_and_validate, publish_late_changes
 from sellerflow.plans.restate import restate_late_changes
-from sellerflow.sinks.history import conform, stamp
+from sellerflow.sinks.history import conform, read_runs, stamp
 from sellerflow.sources.tables import SCHEMAS
 from tests.builders import df, dims, item_page, line, order, order_page, stock_page
 
@@ -87,7 +88,7 @@ def test_restated_days_take_newest_status_and_lines(spark):
     rows = {str(r.snapshot_date): (r.orders_count, r.units_sold, r.excluded_canceled_orders, r.orders_change, r.units_change)
             for r in found.collect()}
     assert rows == {DAY: (1, 5, 1, -1, 1), DAY2: (1, 1, 0, 0, 0)}
-    assert [str(r.snapshot_date) for r in spark.read.parquet(f"{out}/orders_daily_agg").collect()] == [DAY]
+    assert [str(r.snapshot_date) for r in read_runs(spark, f"{out}/orders_daily_agg").collect()] == [DAY]
 
 
 def test_load_of_one_scope_publishes_and_checks(spark):
@@ -112,6 +113,48 @@ def test_load_of_one_scope_publishes_and_checks(spark):
         load("r3", T1)
     with pytest.raises(ValueError, match="unknown scope"):
         load("r4", T2 + dt.timedelta(hours=1), "XX")
+    later = T2 + dt.timedelta(hours=2)
+    for day, expected in ((DAY2, [("EU", "load", "FAIL", 0)]), ("2020-01-01", [])):  # nothing to publish
+        found = publish_and_validate(spark, orders, items, dims(spark)[0], histories, tempfile.mkdtemp(), "7", later, "EU", day)
+        assert [(r.scope, r.check_name, r.result, r.observed) for r in found.collect()] == expected
+
+
+def test_pages_that_are_no_object_fail_their_group(spark):
+    # Bodies made up for the test: text for people, cut JSON, two values, and a text too long to read.
+    bodies = ["<html>busy</html>", '{"Orders": [', '{"Orders": []} {}', "[]", json.dumps({"Orders": [{"BuyerNote": "x" * 21_000_000}]})]
+    days = [f"2026-01-{i + 1:02}" for i in range(len(bodies) + 1)]
+    pages = [order_page("UK", d, [], body=b) for d, b in zip(days, bodies)] + [order_page("UK", days[-1], [], wrap=2)]
+    sales = sales_of(spark, pages, [])
+    assert {str(r.snapshot_date) for r in sales.daily_agg.collect()} == {days[-1]}
+    assert {r.stage for r in RR.verify_run(sales).where("NOT ok").collect()} == {"list_orders"}
+
+
+def test_late_changes_show_what_they_replace(spark):
+    orders = df(spark, "order_pages", [order_page("UK", DAY, [order("O1", "MUK"), order("O2", "MUK")], mode="LastUpdated")])
+    items = df(spark, "item_pages", [item_page("UK", DAY, o, [line(qty=2)]) for o in ("O1", "O2")])
+    histories = {name: df(spark, name, []) for name in ("item_history", "asin_history")}
+    day = dt.date.fromisoformat(DAY)
+    old = ("r0", T1 - dt.timedelta(days=1), day, "UK", "UK", "MUK", 5, 6, "Created", 0, 0)
+    histories["agg_history"] = df(spark, "agg_history", [old])
+    out, found = tempfile.mkdtemp(prefix="sellerflow-test-out-"), []
+    for run_id, at in (("r1", T1), ("r2", T2)):
+        rows = publish_late_changes(spark, orders, items, dims(spark)[0], histories, out, run_id, at, "uk", DAY).collect()
+        found += [(r.country_code, r.orders_count, r.units_sold, r.orders_before, r.units_before) for r in rows]
+        assert [(r.run_id, r.orders_count) for r in spark.table("latest_country").collect()] == [(run_id, 2)]
+    assert found == [("UK", 2, 4, 5, 6), ("UK", 2, 4, 2, 4)]
+
+
+def test_audit_names_what_a_stopped_run_lacks(spark):
+    day = dt.date.fromisoformat(DAY)
+    agg = [(r, T1, day, "UK", "UK", "MUK", n, n, "Created", 0, 0) for r, n in (("whole", 1), ("empty", 0), ("no items", 1), ("differs", 1))]
+    item = lambda r, asin: (r, T1, day, "UK", "O1", asin, "S1", 1, "Shipped", "{}", "UK", "MUK")
+    asin = lambda r, a: (r, "UK", day, "UK", "MUK", a, 1, 1, 0, T1)
+    items = [item("whole", "A"), item("whole", "A"), item("whole", None), item("whole", ""), item("differs", "A"), item("late", "A")]
+    asins = [asin("whole", "A"), asin("differs", "B"), asin("differs", "C"), asin("late", "A")]
+    found = AU.audit_published_runs(df(spark, "agg_history", agg), df(spark, "item_history", items), df(spark, "asin_history", asins))
+    assert {r.run_id: tuple(r)[3:] for r in found.collect()} == {
+        "whole": (1, 4, 1, 0, 0, "COMPLETE"), "empty": (1, 0, 0, 0, 0, "COMPLETE"), "no items": (1, 0, 0, 0, 0, "NO_ITEMS"),
+        "differs": (1, 1, 2, 1, 2, "ASINS_DIFFER"), "late": (0, 1, 1, 0, 0, "NO_AGGREGATE")}
 
 
 def test_units_reconcile_passes_and_fails(spark):

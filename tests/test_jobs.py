@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sellerflow.operators import quality as QC
@@ -45,7 +46,7 @@ def fresh():
 
 
 def _views(spark, out):
-    hist = spark.read.parquet(f"{out}/orders_daily_agg").select(*[f.name for f in SCHEMAS["agg_history"].fields])
+    hist = H.read_runs(spark, f"{out}/orders_daily_agg").select(*[f.name for f in SCHEMAS["agg_history"].fields])
     rows = SN.latest_country(hist).unionByName(SN.latest_total(hist)).drop("run_id", "ingested_at")
     return sorted(map(tuple, rows.collect()), key=str), hist
 
@@ -67,10 +68,10 @@ def test_daily_sales_run_publishes_and_rerun_is_identical(spark):
     assert idem and all(r["identical"] for r in idem)
     back = hist.where(F.col("run_id") == "run-1").select(*DAILY_AGG_COLS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, r1.daily.select(*DAILY_AGG_COLS).collect()))
-    items = spark.read.parquet(f"{out}/order_items_raw").where(F.col("run_id") == "run-1")
+    items = H.read_runs(spark, f"{out}/order_items_raw").where(F.col("run_id") == "run-1")
     assert items.count() == 5
-    assert spark.read.parquet(f"{out}/rejected_rows").where(F.col("run_id") == "run-1").count() == 1
-    sums = spark.read.parquet(f"{out}/run_summary").where(F.col("run_id") == "run-1")
+    assert H.read_runs(spark, f"{out}/rejected_rows").where(F.col("run_id") == "run-1").count() == 1
+    sums = H.read_runs(spark, f"{out}/run_summary").where(F.col("run_id") == "run-1")
     assert sums.count() == 4
 
 
@@ -78,9 +79,9 @@ def test_retried_run_id_replaces_its_rows(spark):
     op, ip, mp = landed(spark)
     out = fresh()
     DS.write_sales_snapshot(spark, DailySales(op, ip, mp), out, "run-1", T1)
-    n = spark.read.parquet(f"{out}/orders_daily_agg").count()
+    n = H.read_runs(spark, f"{out}/orders_daily_agg").count()
     DS.write_sales_snapshot(spark, DailySales(op, ip, mp), out, "run-1", T1)
-    assert spark.read.parquet(f"{out}/orders_daily_agg").count() == n
+    assert H.read_runs(spark, f"{out}/orders_daily_agg").count() == n
     dry = DS.write_sales_snapshot(spark, DailySales(op, ip, mp), fresh(), "run-x", T1, dry=True)
     assert {r["rows_written"] for r in dry.collect()} == {0}
 
@@ -118,20 +119,25 @@ def test_incremental_replay_and_restart(spark):
 
 def test_conform_and_migrate(spark):
     src = spark.createDataFrame([(1, "a", 2)], "orders_count bigint, ASIN string, extra bigint")
+    from sellerflow.queries import ASIN_DECLARED
+
     target = SCHEMAS["asin_history"]
     rows, dropped = H.conform(src, target)
     assert dropped == ["extra"] and rows.columns == [f.name for f in target.fields]
-    path = os.path.join(fresh(), "asin")
-    spark.createDataFrame([], target).write.parquet(path)
-    dropped, refused, _ = H.append_conformed(src, path, target, strict=True)
-    assert refused and spark.read.parquet(path).count() == 0
-    from sellerflow.queries import ASIN_DECLARED
     seed = spark.createDataFrame([("r", "EU", dt.date(2026, 1, 1), "DE", "MDE", "B1", 1, 1, 0, T1)] * 2, target)
-    p2 = os.path.join(fresh(), "asin_history")
-    a = H.migrate_schema(spark, p2, ASIN_DECLARED, seed=seed)
-    b = H.migrate_schema(spark, p2, ASIN_DECLARED)
-    assert a.columns == [f.name for f in ASIN_DECLARED.fields] and b.count() == 2
-    assert b.where(F.col("excluded_non_amazon_orders").isNull()).count() == 2
+    folder = f"{fresh()}/it's old"
+    seed.write.parquet(folder)
+    files = {f: os.stat(f"{folder}/{f}").st_mtime_ns for f in os.listdir(folder)}
+    table = H.history_table(spark, H.new_table_name("asin"), target, folder)
+    for _ in range(2):  # the second time there is nothing to add
+        rows = H.migrate_schema(spark, table, ASIN_DECLARED)
+        assert rows.columns == [f.name for f in ASIN_DECLARED.fields] and rows.count() == 2
+        assert rows.where(F.col("excluded_non_amazon_orders").isNull()).count() == 2
+    assert {f: os.stat(f"{folder}/{f}").st_mtime_ns for f in os.listdir(folder)} == files
+    assert H.append_conformed(src, table, strict=True) == (["extra"], True, 0) and spark.table(table).count() == 2
+    assert H.append_conformed(src, table) == (["extra"], False, 1)
+    assert spark.table(table).where("run_id IS NULL AND asin = 'a' AND orders_count = 1").count() == 1
+    assert {f: os.stat(f"{folder}/{f}").st_mtime_ns for f in files if f.startswith("part")}.items() <= files.items()
 
 
 def test_inventory_job_skips_empty_sets(spark):
@@ -183,7 +189,7 @@ def test_retry_that_publishes_fewer_days_leaves_no_old_rows(spark):
     less = op.where(F.col("snapshot_date") == F.lit(DAY))
     DS.write_sales_snapshot(spark, DailySales(less, ip, mp), out, "run:1", T2)
     for table in DS.SALES_TABLES:
-        days = {(r.run_id, str(r.snapshot_date)) for r in spark.read.parquet(f"{out}/{table}").collect()}
+        days = {(r.run_id, str(r.snapshot_date)) for r in H.read_runs(spark, f"{out}/{table}").collect()}
         assert days == {("run:1", DAY), ("run-2", DAY), ("run-2", DAY2)}, table
 
 
@@ -254,3 +260,31 @@ def test_latest_stock_row_of_each_record(spark):
     awd = [("r1", T1, day, "US_AWD", None, 7, 0, "{}"), ("r1", T1, day, "US_AWD", None, 7, 0, "{}")]
     rows = SN.latest_stock(df(spark, "fba_history", fba), df(spark, "awd_history", awd)).collect()
     assert sorted((r.programme, str(r.sku), r.qty_available) for r in rows) == [("AWD", "None", 7), ("FBA", "None", 2), ("FBA", "S1", 5)]
+
+
+def test_a_stop_in_the_middle_of_a_retry_leaves_the_old_rows(spark):
+    op, ip, mp = landed(spark)
+    out = fresh()
+    rows = lambda: sorted(map(str, H.read_runs(spark, f"{out}/orders_raw").drop("ingested_at").collect()))
+    DS.write_sales_snapshot(spark, DailySales(op, ip, mp), out, "007", T1)
+    before = rows()
+    more = op.unionByName(df(spark, "order_pages", [order_page("UK", DAY2, [order("O8", "MUK")])]))
+    items = ip.unionByName(df(spark, "item_pages", [item_page("UK", DAY2, "O8", [line("B9")])]))
+    # all rows of the retry are written, but the job ends before the attempt is complete
+    stored = DailySales(more, items, mp).orders_raw().withColumn("attempt", F.lit(5))
+    H.stamp(stored, "007", T2).write.mode("append").partitionBy("snapshot_date", "run_id", "attempt").parquet(f"{out}/orders_raw")
+    assert rows() == before
+    DS.write_sales_snapshot(spark, DailySales(more, items, mp), out, "007", T2)
+    assert len(rows()) == len(before) + 1
+    DS.write_sales_snapshot(spark, DailySales(op, ip, mp), out, "nightly-b", T2)  # ids stay text
+    assert {r.run_id for r in H.read_runs(spark, f"{out}/orders_raw").collect()} == {"007", "nightly-b"}
+
+
+def test_run_without_a_row_to_publish(spark):
+    op, ip, mp = landed(spark)
+    out = fresh()
+    failing = DailySales(op.where("scope = 'NA'"), ip, mp)
+    assert DS.write_sales_snapshot(spark, failing, out, "1", T1).count() == 0
+    assert DS.write_sales_snapshot(spark, DailySales(op.where("scope = 'UK'"), ip, mp), out, "1", T1).count() == 4
+    assert DS.write_sales_snapshot(spark, failing, out, "1", T2).count() == 0
+    assert H.read_runs(spark, f"{out}/orders_daily_agg").count() == 0  # the retry has no rows, so none are left

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -43,3 +44,26 @@ def test_history_scans_read_only_needed_columns(spark, sf0001):
 def test_top_k_windows_are_limited_per_task(spark, sf0001, query):
     df = query(spark, sf0001)
     assert "WindowGroupLimit" in plan_of(df)
+
+
+@pytest.mark.parametrize("query", [Q.orders_raw, Q.order_items_raw, Q.sales_asin_daily, Q.fact_order_asin])
+def test_orders_are_not_shuffled_by_day(spark, sf0001, query):
+    """Without broadcasts, what is dealt by scope and day alone is counts and page slots, never orders."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    by_day = [i for i, l in enumerate(lines) if re.search(r"Exchange hashpartitioning\(scope#\d+, snapshot_date#\d+, \d+\)", l)]
+    assert by_day
+    for i in by_day:
+        below = lines[i + 1]
+        assert "HashAggregate" in below or "SortAggregate" in below or ("Project" in below and "amazon_order_id" not in below), below
+
+
+@pytest.mark.parametrize("query", [Q.check_item_keys, Q.check_asin_keys])
+def test_key_checks_read_the_history_once(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
