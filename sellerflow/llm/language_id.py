@@ -150,14 +150,17 @@ def learn_languages(labelled: DataFrame, sample_docs: int = 100, sample_chars: i
     """Fits a model on ``labelled(doc_id, text, lang)``; rows without a text or lang don't count.
 
     Per language, at most ``sample_docs`` documents chosen by a hash of their id are
-    read, and at most ``sample_chars`` characters of them, spread over all of them."""
+    read, and at most ``sample_chars`` characters of them, spread over all of them.  What
+    is taken of a text begins at a hashed place in it and goes on at its beginning."""
     narrow = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = narrow.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample_docs)
     ids = [row.doc_id for row in chosen.collect() if row.doc_id is not None]
     texts: dict[str, list[str]] = {}
     rows = labelled.where(F.col("doc_id").isin(ids)).where("lang IS NOT NULL AND text IS NOT NULL")
-    for row in sorted(rows.select("doc_id", "lang", F.substring("text", 1, sample_chars).alias("text")).collect()):
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text"), F.lit(1))).cast("int")
+    turned = F.concat(F.substring("text", start + 1, F.lit(sample_chars)), F.lit("\n"), F.substring("text", F.lit(1), start))
+    for row in sorted(rows.select("doc_id", "lang", F.substring(turned, 1, sample_chars).alias("text")).collect()):
         texts.setdefault(row.lang, []).append(row.text)
     samples = {}
     for lang, found in texts.items():
