@@ -57,14 +57,18 @@ class OrderListing:
     def kept(self) -> DataFrame:
         return drop_keyless(self.occurrences)
 
+    @cached_property
+    def read_slots(self) -> DataFrame:
+        """Each page slot and whether its orders are known: it settled, and its counted page is a JSON object."""
+        body = F.when(is_ok(F.col("status")), F.col("body"))
+        judged = settle_slots(self.attempts.withColumn("readable", J.is_object(body)), ["readable"])
+        return judged.select(*G, "page_no", (F.col("settled") & F.coalesce(F.col("counted.readable"), F.lit(False))).alias("read"))
+
     @cached_property
     def groups(self) -> DataFrame:
         """(scope, snapshot_date) listed in this mode, and whether a page slot never
         settled or its counted page is no JSON object, so that its orders are unknown."""
-        body = F.when(is_ok(F.col("status")), F.col("body"))
-        judged = settle_slots(self.attempts.withColumn("readable", J.is_object(body)), ["readable"])
-        read = F.col("settled") & F.coalesce(F.col("counted.readable"), F.lit(False))
-        return judged.groupBy(*G).agg(F.max(~read).alias("listing_failed"))
+        return self.read_slots.groupBy(*G).agg(F.max(~F.col("read")).alias("listing_failed"))
 
 
 def scan_order_bodies(

@@ -76,9 +76,9 @@ class DailySales:
                         "order_asin_units", "order_items_raw", "fact_order_asin", "join_order_items", "order_units"):
             self.__dict__.pop(derived, None)
         self.items.__dict__.pop("asin_units", None)
-        # A row per page slot and group: which pages were listed, and which groups failed.
-        self.listing.__dict__["slots"] = stage_table(self.listing.slots, "stage-slots")
-        self.listing.__dict__["groups"] = stage_table(self.listing.groups, "stage-listed-groups")
+        # A row per page slot and one per group: which pages were read, and which groups failed.
+        self.listing.__dict__["read_slots"] = stage_table(self.listing.read_slots, "stage-slots")
+        self.listing.__dict__.pop("groups", None)
         self.__dict__["groups"] = stage_table(self.groups, "stage-groups")
         return self
 
@@ -182,7 +182,7 @@ class DailySales:
     def good_occurrences(self) -> DataFrame:
         """The occurrences of non-failed groups, found by their pages: orders are never
         shuffled on scope and day, of which one can hold a large share of them."""
-        pages = self.listing.slots.where("settled").select(*G, "page_no").join(self.good_groups, G, "left_semi")
+        pages = self.listing.read_slots.where("read").select(*G, "page_no").join(self.good_groups, G, "left_semi")
         return self.occurrences.join(pages, [*G, "page_no"], "left_semi")
 
     # ---------------------------------------------------------------- totals
