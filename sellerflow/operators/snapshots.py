@@ -85,6 +85,7 @@ def latest_stock(fba_history: DataFrame, awd_history: DataFrame) -> DataFrame:
 
 LATEST_COUNTRY_VIEW = "latest_country"
 LATEST_TOTAL_VIEW = "latest_total"
+LATEST_STOCK_VIEW = "inventory_latest_snapshot"
 
 
 def publish_views(spark: SparkSession, agg_history: DataFrame, prefix: str = "") -> dict[str, str]:
@@ -95,6 +96,12 @@ def publish_views(spark: SparkSession, agg_history: DataFrame, prefix: str = "")
     return names
 
 
+def publish_stock_view(spark: SparkSession, fba_history: DataFrame, awd_history: DataFrame) -> str:
+    """Register the newest stock rows as a named temporary view; returns its name."""
+    latest_stock(fba_history, awd_history).createOrReplaceTempView(LATEST_STOCK_VIEW)
+    return LATEST_STOCK_VIEW
+
+
 def serving_rows(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     """Rows of both published views, labelled by view."""
     c = spark.table(names["latest_country"]).select(F.lit("latest_country").alias("view"), *VIEW_COLS)

@@ -28,10 +28,12 @@ def landed_part(pages: DataFrame, scope: str | None = None, snapshot_date: str |
     return pages
 
 
-def continued(spark: SparkSession, histories: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+def continued(
+    spark: SparkSession, histories: dict[str, DataFrame], out_dir: str, tables: dict[str, str] = HISTORIES
+) -> dict[str, DataFrame]:
     """The histories with what the tables in ``out_dir`` add to them; columns they lack are left out."""
     found = dict(histories)
-    for table, history in HISTORIES.items():
+    for table, history in tables.items():
         own = read_runs(spark, f"{out_dir}/{table}")
         if own is not None:
             found[history] = found[history].unionByName(conform(own, found[history].schema)[0])

@@ -24,6 +24,7 @@ from sellerflow.operators import listing_reports as LR
 from sellerflow.operators import quality as QC
 from sellerflow.operators import run_reports as RR
 from sellerflow.operators import snapshots as SN
+from sellerflow.operators.demand import forecast_demand as _forecast_demand
 from sellerflow.operators.dimensions import dimension, scope_zones
 from sellerflow.operators.inventory import StockRuns
 from sellerflow.operators.items import ItemFetch
@@ -32,6 +33,7 @@ from sellerflow.operators.pages import page_attempts, settle_slots, unwrap_paylo
 from sellerflow.operators.pages import classify_responses as _classify_responses
 from sellerflow.operators.sales import DailySales
 from sellerflow.operators.stock_cover import stock_cover as _stock_cover
+from sellerflow.operators.stock_movements import stock_movements as _stock_movements
 from sellerflow.plans import daily_sales as DS
 from sellerflow.plans import incremental as INC
 from sellerflow.plans import inventory_job as INV
@@ -41,6 +43,7 @@ from sellerflow.session import configure, shared_dir, stage_table
 from sellerflow.sinks import history as H
 from sellerflow.sources.tables import SCHEMAS, Tables
 from sellerflow.streaming import jobs as ST
+from sellerflow.streaming import order_status as OS
 
 G = ["scope", "snapshot_date"]
 
@@ -588,6 +591,17 @@ def inventory_run(
                              *_run_params(run_id, ingested_at), dry=dry)
 
 
+def publish_inventory(
+    spark: SparkSession, data_dir: str, scope: str | None = None, snapshot_date: str | None = None,
+    run_id: str | None = None, ingested_at: _dt.datetime | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """The inventory load for one scope and day or all: publish whole runs, refresh the stock view, report per pool."""
+    t = _tables(spark, data_dir)
+    run_id, at = _run_params(run_id, ingested_at)
+    return INV.publish_inventory(spark, t.stock_pages, t.pool_routes, {"fba_history": t.fba_history, "awd_history": t.awd_history},
+                                 out_dir or shared_dir(spark, "inventory-load"), run_id, at, scope, snapshot_date)
+
+
 # -------------------------------------------------------------- inventory
 def scan_fba_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stock(spark, data_dir).fba
@@ -616,6 +630,16 @@ def stock_cover(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame
     return _stock_cover(_stock(spark, data_dir), _report_sales(spark, data_dir), days)
 
 
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each ASIN's stock between inventory runs that its sales don't explain."""
+    return _stock_movements(_stock(spark, data_dir), _report_sales(spark, data_dir))
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily unit sales of each ASIN forecast for the coming week, and for the last known one to compare."""
+    return _forecast_demand(_report_sales(spark, data_dir))
+
+
 # -------------------------------------------------------------- streaming
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily aggregate kept current by a stream over the landed page files."""
@@ -629,3 +653,9 @@ def streaming_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return ST.streaming_inventory(spark, f"{data_dir}/stock_pages*.parquet", t.pool_routes,
                                   shared_dir(spark, "stream-inventory"))
+
+
+def streaming_order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest state of every order, kept current by a stream over the landed order page files."""
+    configure(spark)
+    return OS.streaming_order_status(spark, f"{data_dir}/order_pages*.parquet", out_dir or shared_dir(spark, "stream-orders"))

@@ -68,25 +68,36 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
-    """Publish a stamped run's rows (with a scope) as its newest attempt; returns rows per scope and day.
+    """Publish a stamped run's rows (with a scope) as its newest attempt; returns rows per scope and day."""
+    runs = df.sparkSession.createDataFrame([(run_id,)], "run_id string")
+    return append_runs(df, path, runs).drop("run_id")
 
+
+def append_runs(df: DataFrame, path: str, runs: DataFrame) -> DataFrame:
+    """Publish the stamped rows of all ``runs(run_id)`` at once, each run's as its newest attempt.
+
+    Returns rows per run, scope and day.  Runs without rows are complete too, and empty.
     Rows are rebalanced by snapshot_date first, so each day is written by few
     tasks (no small-file explosion) while adaptive execution still splits a
     day that holds a large share of the rows across several tasks."""
     spark = df.sparkSession
-    last = read_log(spark, path).where(F.col("run_id") == F.lit(run_id)).agg(F.max("attempt")).first()[0]
+    last = read_log(spark, path).join(runs, "run_id", "left_semi").agg(F.max("attempt")).first()[0]
     attempt = max(time.time_ns(), (last or 0) + 1)
     rows = df.withColumn("attempt", F.lit(attempt))
     rows.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date", "run_id", "attempt").parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    mine = stored.where((F.col("run_id") == F.lit(run_id)) & (F.col("attempt") == attempt))
-    written = mine.groupBy("run_id", "attempt", "scope", "snapshot_date").agg(
+
+    def mine(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col("attempt") == attempt).join(runs, "run_id", "left_semi")
+
+    written = mine(spark.read.schema(rows.schema).parquet(path)).groupBy("run_id", "attempt", "scope", "snapshot_date").agg(
         F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("row_count"))
-    done = spark.createDataFrame([(run_id, attempt, None, None, None, 0)], RUN_LOG)
+    done = runs.select(
+        "run_id", F.lit(attempt).alias("attempt"), F.lit(None).cast("string").alias("scope"),
+        F.lit(None).cast("date").alias("snapshot_date"), F.lit(None).cast("timestamp").alias("ingested_at"),
+        F.lit(0).cast("bigint").alias("row_count"))
     # One file, so that the attempt is complete with all its groups or not at all.
     written.unionByName(done).coalesce(1).write.mode("append").parquet(f"{path}_runs")
-    mine = read_log(spark, path).where((F.col("run_id") == F.lit(run_id)) & (F.col("attempt") == attempt))
-    return mine.where("scope IS NOT NULL").select("scope", "snapshot_date", "row_count")
+    return mine(read_log(spark, path)).where("scope IS NOT NULL").select("run_id", "scope", "snapshot_date", "row_count")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -74,17 +74,18 @@ def _landed(spark: SparkSession, path: str, schema: str, touched: DataFrame) ->
     return landed.join(touched, G, "left_semi").drop("batch_id")
 
 
-def _replace_groups(result: DataFrame, touched: DataFrame, path: str) -> None:
+def _replace_groups(result: DataFrame, touched: DataFrame, path: str, keys: list[str] = G) -> None:
     """Put ``result`` in place of the touched groups; those without a row become empty."""
     result = stage_table(result, "stream-groups")
     (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("scope", "snapshot_date").parquet(path))
+     .partitionBy(*keys).parquet(path))
     spark = result.sparkSession
     if table_exists(spark, path):
         stored = spark.read.schema(result.schema).parquet(path)
-        stale = stored.select(*G).distinct().join(touched, G, "left_semi").join(result.select(*G).distinct(), G, "left_anti")
+        stale = stored.select(*keys).distinct().join(touched, keys, "left_semi").join(
+            result.select(*keys).distinct(), keys, "left_anti")
         for row in stale.collect():
-            empty_partition(spark, path, result.schema, scope=row.scope, snapshot_date=row.snapshot_date)
+            empty_partition(spark, path, result.schema, **row.asDict())
 
 
 def _run_stream(spark: SparkSession, stream: DataFrame, handler, checkpoint_location: str) -> None:
