@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round links nodes more directly to their smallest neighbour, until every
     component is one star; the number of rounds grows with the logarithm of the
-    nodes.  A hub's links are summed up where they lie, never gathered."""
+    nodes.  The smallest neighbour of a hub is found where its links lie; the join that
+    passes it on to them relies on adaptive execution to split a hub's links."""
     links = stage_table(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )

@@ -32,9 +32,10 @@ from sellerflow.session import stage_table
 
 SKETCH = 48
 SHARED = 20
-# Hash slots of the filter that keeps most texts without candidates from being
-# shuffled; their number bounds what is broadcast (32 MB).
-SLOTS = 1 << 21
+# Bits of the filter that keeps most texts without candidates from being shuffled: this
+# many for each set in a candidate group, up to a bound on what is broadcast (64 MB).
+BITS_PER_NODE = 64
+MOST_BITS = 1 << 29
 # Shingles in a block of a candidate group; a task holds two blocks (about 400 MB).
 BLOCK = 4_000_000
 
@@ -180,6 +181,20 @@ def search_units(groups: DataFrame, sets: DataFrame, block: int) -> DataFrame:
     return dealt.select("node", F.explode(F.when(F.col("blocks").isNull(), whole).otherwise(pairs)).alias("unit"))
 
 
+def only_nodes(texts: DataFrame, nodes: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """``texts`` without most rows whose node is not in ``nodes``, and without a shuffle.
+
+    The hashes of the nodes are set in bitmaps, which go to every task.  Beyond
+    ``most_bits`` the filter fills up: more rows pass, but none is lost."""
+    bits = min(most_bits, 1 << (BITS_PER_NODE * nodes.count()).bit_length())
+    slot = F.pmod(F.xxhash64("node"), F.lit(bits))
+    place = F.bitmap_bit_position(slot)
+    bitmaps = nodes.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmaps), "bucket")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "bitmap")
+
+
 def link_groups(members: DataFrame, percent: int, width: int) -> DataFrame:
     """node and component within each group of ``members(group, node, text)``."""
 
@@ -235,10 +250,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, block: i
         )
     )
     groups = candidate_groups(sets, percent).withColumnsRenamed({"component": "group"})
-    slot = F.pmod(F.xxhash64("node"), F.lit(SLOTS)).alias("slot")
-    slots = F.broadcast(groups.select(slot).distinct())
-    texts = docs.select(F.col("doc_id").alias("node"), "text").select("node", "text", slot)
-    texts = texts.join(slots, "slot", "left_semi").drop("slot")
+    texts = only_nodes(docs.select(F.col("doc_id").alias("node"), "text"), groups.select("node"))
     units = search_units(groups, sets, block).select("node", F.xxhash64("unit").alias("group"))
     links = link_groups(texts.join(units, "node"), percent, width)
     # A node of several units has a component in each: what they share is one.
