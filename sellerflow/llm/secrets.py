@@ -2,10 +2,10 @@
 
 Beside patterns for assigned passwords, access keys and long hex strings, each
 long token near a word such as "secret", or near another such token, is a candidate.  A zstandard compressor
-is primed with the text around the candidate and with common identifiers; the
-bytes that the candidate still adds, for its length, are its novelty; a random
-string over few different characters needs fewer of them.  Prose,
-identifiers and repeated values compress away; random strings do not.
+is primed with the text around the candidate and with a dictionary trained on
+identifiers, which also holds how often each character occurs in them.  The bytes
+that the candidate still adds, for its length, are its novelty.  Names, paths and
+repeated values take clearly fewer bytes than characters; random strings do not.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ import hashlib
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 from math import log2
+from random import Random
 
 import pandas as pd
 import zstandard
@@ -30,37 +32,71 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 
-# Words that make a token near them worth a look.
-SENSITIVE = re.compile(r"passw|secret|token|api_?key|credential|private|bearer|auth", re.I | re.A)
+# Words that make a token near them worth a look.  They may end a longer word (authtoken)
+# but not begin one: "author" and "secretary" say nothing of secrets.
+SENSITIVE = re.compile(
+    r"(?i:passwords?|passwd|passphrase|secrets?|tokens?|api_?keys?|credentials?|private(?:_?key)?|bearer|auth|authorization)"
+    r"(?![a-z])(?!(?<=[A-Z]{2})[A-Z])"
+)
 MIN_CANDIDATE = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_CANDIDATE)
+JOINT = re.compile(r"[A-Z][_/-]+[A-Z]")
 NAME = re.compile(r"[A-Za-z0-9_-]{1,40}=")
 REACH = 80  # characters between a sensitive word or a candidate and the next candidate
 WRAPPED = 60  # characters from which a candidate can be a full line of a longer string
 LAST_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_=-]{1,%d})[ \t]*(?=\r?\n|\Z)" % (MIN_CANDIDATE - 1))
 AROUND = 2000  # characters of surrounding text on either side in the dictionary
-NOVELTY = 0.7  # added bytes per character from which a candidate is reported, whatever its characters
-CODE_TABLE = 10  # bytes that a compressor adds at least to describe a code for few characters
-IDENTIFIERS = (
-    "password passwd secret token api_key apikey access_key private_key client_secret authorization bearer "
-    "credential config settings username connection database endpoint environment production certificate "
-    "https://www.example.com/index.html application/json content-type user-agent session_id request_id "
-    "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 "
-)
-
-
-def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> float:
-    """Bytes per character that ``candidate`` adds to what the dictionaries hold."""
+NOVELTY = 0.77  # added bytes per character from which a candidate is reported
+LEAD = "quiet_harbour-velvet/giraffeMeadowLanternPebble_"  # put before a candidate: very short blocks stay uncompressed
+OWN_CODE = 1024  # characters above which the compressor may make a code for the string itself
+CODE_TABLE = 10  # bytes that such a code takes at least
+WORDS = """
+access account address all article base bearer blog build by category check client close common config connection
+content controller count create customer data database date day default delete document domain edit event file filter
+find first for from group handler header home host image index invoice item key last library line link list load local
+main manager message module month name network new next not number old on open option order package page path payment
+photo post private process product profile provider public query read record remove report request resource response
+result row run save search send server service session set setting sort start state static status stop string summer
+system table template test text the thread time to type update user value version video view with word write year
+password secret token credential authorization
+""".split()
+
+
+@cache
+def identifier_dictionary() -> bytes:
+    """A small zstandard dictionary trained on names joined from common words, then the words."""
+    draw = Random(0)
+    names = []
+    for i in range(4000):
+        words = draw.sample(WORDS, draw.randint(2, 5))
+        capitals = "".join(word.title() for word in words)
+        styles = (words[0] + capitals[len(words[0]) :], capitals, "_".join(words), "-".join(words), "/".join(words))
+        names.append((styles[i % 5] + (str(draw.randint(0, 2030)) if i % 7 == 0 else "")).encode())
+    return zstandard.train_dictionary(1024, names, k=64, d=6, level=3).as_bytes() + " ".join(WORDS).encode()
+
+
+def novelty(candidate: str, around: str) -> float:
+    """Bytes per character that ``candidate`` adds to what the dictionaries hold.
+
+    Joined parts in capitals, as in the names of constants, are measured in small letters."""
+    if candidate.upper() == candidate and JOINT.search(candidate):
+        candidate, around = candidate.lower(), around.lower()
     primed = zstandard.ZstdCompressionDict(
-        (identifiers + around).encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        identifier_dictionary() + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_FULLDICT
+    )
+    # Greedy search is the strongest that codes short strings by the dictionary's statistics.
+    how = zstandard.ZstdCompressionParameters.from_level(
+        9, strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False
     )
-    packer = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False, write_checksum=False)
-    return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
+    packer = zstandard.ZstdCompressor(dict_data=primed, compression_params=how)
+    return (len(packer.compress((LEAD + candidate).encode())) - len(packer.compress(LEAD.encode()))) / len(candidate)
 
 
 def least_novelty(candidate: str, least: float = NOVELTY) -> float:
-    """Bytes per character from which ``candidate`` is random: ``least``, or what a random
-    string over its own characters adds, if that is less."""
+    """Bytes per character from which ``candidate`` is random: ``least`` or, for long ones,
+    what a random string over their characters adds, if that is less."""
+    if len(LEAD) + len(candidate) <= OWN_CODE:
+        return least
     return min(least, log2(max(2, len(set(candidate)))) / 8 + CODE_TABLE / len(candidate))
 
 
