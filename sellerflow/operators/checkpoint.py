@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, region_of
 from sellerflow.operators.sales import DailySales
 from sellerflow.session import stage_table
-from sellerflow.sinks.history import table_exists
+from sellerflow.sinks.history import table_exists, within_days
 
 CHECKPOINT_KEY = ["snapshot_date", "scope", "order_id"]
 
@@ -46,12 +46,15 @@ def mark_processed(sales: DailySales, processed: DataFrame, processed_at, rules:
 
 
 def append_processed(sales: DailySales, processed: DataFrame, processed_at, table: str) -> DataFrame:
-    """Append the rows of ``mark_processed`` that the Parquet folder ``table`` lacks; returns them."""
+    """Append the rows of ``mark_processed`` that the Parquet folder ``table`` lacks; returns them.
+
+    The table is partitioned by day, and only the days that are landed are read from it."""
     spark = sales.listing.kept.sparkSession
     if table_exists(spark, table):
         processed = processed.unionByName(spark.read.schema(processed.schema).parquet(table))
+    processed = within_days(processed, sales.listing.attempts)
     new = stage_table(mark_processed(sales, processed, processed_at), "new-checkpoint-rows")
-    new.write.mode("append").parquet(table)
+    new.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(table)
     return new
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sellerflow.operators.checkpoint import CHECKPOINT_KEY, mark_processed, new_facts
 from sellerflow.operators.sales import DailySales
 from sellerflow.session import stage_table
-from sellerflow.sinks.history import read_history, table_exists
+from sellerflow.sinks.history import read_history, table_exists, within_days
 from sellerflow.sources.tables import SCHEMAS
 
 
@@ -33,12 +33,14 @@ def incremental_sales_run(
 
     Facts are appended before checkpoint rows, and an order counts as done only
     with its checkpoint row.  After a stop at any point the restart appends just
-    the facts that are missing, then the checkpoint rows."""
-    ckpt = checkpoint_table(spark, processed, out_dir)
+    the facts that are missing, then the checkpoint rows.  Of the checkpoint and the
+    stored facts, only the days that are landed are read."""
+    ckpt = within_days(checkpoint_table(spark, processed, out_dir), sales.listing.attempts)
     facts_path = f"{out_dir}/fact_sales_order_asin"
     facts = new_facts(sales, ckpt)
     if table_exists(spark, facts_path):
-        facts = facts.join(read_history(spark, facts_path), [*CHECKPOINT_KEY, "marketplace_id", "asin"], "left_anti")
+        stored = within_days(read_history(spark, facts_path), sales.listing.attempts)
+        facts = facts.join(stored, [*CHECKPOINT_KEY, "marketplace_id", "asin"], "left_anti")
     facts = stage_table(facts, "stage-new-facts")
     stamped = facts.withColumn("ingested_at", F.date_trunc("second", F.lit(ingested_at).cast("timestamp")))
     stamped.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date").parquet(facts_path)

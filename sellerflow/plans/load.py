@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sellerflow.operators.sales import DAILY_AGG_COLS, DailySales
 from sellerflow.operators.snapshots import latest_country, latest_total, publish_views
 from sellerflow.plans.daily_sales import materialize, record_items_present, write_sales_snapshot
 from sellerflow.session import stage_table
-from sellerflow.sinks.history import conform, read_runs
+from sellerflow.sinks.history import conform, published_groups, read_newest_runs, read_runs
 
 G = ["scope", "snapshot_date"]
 # Published table -> the history that it continues.
@@ -29,12 +30,13 @@ def landed_part(pages: DataFrame, scope: str | None = None, snapshot_date: str |
 
 
 def continued(
-    spark: SparkSession, histories: dict[str, DataFrame], out_dir: str, tables: dict[str, str] = HISTORIES
+    spark: SparkSession, histories: dict[str, DataFrame], out_dir: str, tables: dict[str, str] = HISTORIES,
+    read: Callable[[SparkSession, str], DataFrame | None] = read_runs,
 ) -> dict[str, DataFrame]:
-    """The histories with what the tables in ``out_dir`` add to them; columns they lack are left out."""
+    """The histories with what ``read`` finds in the tables in ``out_dir``; columns they lack are left out."""
     found = dict(histories)
     for table, history in tables.items():
-        own = read_runs(spark, f"{out_dir}/{table}")
+        own = read(spark, f"{out_dir}/{table}")
         if own is not None:
             found[history] = found[history].unionByName(conform(own, found[history].schema)[0])
     return found
@@ -50,8 +52,11 @@ def publish(
     Returns the run's sales and the rows written per group and table."""
     if scope is not None and marketplaces.where(F.upper("scope") == scope.upper()).isEmpty():
         raise ValueError(f"unknown scope: {scope!r}")
-    for name, history in continued(spark, histories, out_dir).items():
-        newest = history.agg(F.max("ingested_at").cast("string")).first()[0]
+    loads = {name: history.select("ingested_at") for name, history in histories.items()}
+    for table, name in HISTORIES.items():
+        loads[name] = loads[name].unionByName(published_groups(spark, f"{out_dir}/{table}").select("ingested_at"))
+    for name, times in loads.items():
+        newest = times.agg(F.max("ingested_at").cast("string")).first()[0]
         if newest is not None and newest >= str(ingested_at):
             raise ValueError(f"ingested_at {ingested_at} is not later than the newest load of {name}, {newest}")
     sales = DailySales(landed_part(order_pages, scope, snapshot_date), landed_part(item_pages, scope, snapshot_date),
@@ -73,15 +78,16 @@ def publish_and_validate(
     checks of each published one."""
     sales, written = publish(spark, order_pages, item_pages, marketplaces, histories, out_dir, run_id, ingested_at,
                              scope, snapshot_date, "Created")
-    now = continued(spark, histories, out_dir)
-    publish_views(spark, now["agg_history"])
+    published = continued(spark, histories, out_dir)["agg_history"]
+    newest = continued(spark, histories, out_dir, read=read_newest_runs)
+    publish_views(spark, published)
     rows = written.where("table_name = 'orders_daily_agg'").select(*G, F.col("rows_written").alias("observed"))
     load = stage_table(
         sales.groups.join(rows, G, "left").select(
             *G, F.lit("load").alias("check_name"), F.when(F.col("failed"), "FAIL").otherwise("PASS").alias("result"),
             F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed")),
         "load-results")
-    checks = quality.load_validation(now["agg_history"], now["item_history"], now["asin_history"])
+    checks = quality.load_validation(published, newest["item_history"], newest["asin_history"])
     return load.unionByName(checks.join(load.where("result = 'PASS'").select(*G), G, "left_semi").select(*load.columns))
 
 

@@ -13,7 +13,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,32 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
     return stored.join(newest, ["run_id", "attempt"], "left_semi").drop("attempt")
 
 
+def published_groups(spark: SparkSession, path: str) -> DataFrame:
+    """The run log's rows of each group that the table at ``path`` shows: those of each run's newest complete attempt."""
+    log = read_log(spark, path)
+    newest = log.groupBy("run_id").agg(F.max("attempt").alias("attempt"))
+    return log.where("scope IS NOT NULL").join(newest, ["run_id", "attempt"], "left_semi")
+
+
+def read_newest_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The published rows of each scope and day's newest load, ties included; None if nothing was ever written.
+
+    The run log tells which runs those are, so the scan reads their partitions alone,
+    however long the history is."""
+    stored = read_attempts(spark, path)
+    if stored is None:
+        return None
+    by_age = Window.partitionBy("scope", "snapshot_date").orderBy(F.col("ingested_at").desc())
+    newest = published_groups(spark, path).withColumn("age", F.rank().over(by_age)).where("age = 1")
+    return stored.join(newest, ["scope", "snapshot_date", "run_id", "attempt"], "left_semi").drop("attempt")
+
+
+def within_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``stored`` from the first to the last snapshot_date of ``rows``: two literals, which prune partitions at the scan."""
+    first, last = rows.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    return stored.where(F.col("snapshot_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
 def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     """Publish a stamped run's rows (with a scope) as its newest attempt; returns rows per scope and day."""
     runs = df.sparkSession.createDataFrame([(run_id,)], "run_id string")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -280,6 +281,35 @@ def test_a_stop_in_the_middle_of_a_retry_leaves_the_old_rows(spark):
     assert {r.run_id for r in H.read_runs(spark, f"{out}/orders_raw").collect()} == {"007", "nightly-b"}
 
 
+def test_newest_runs_are_found_in_the_log_and_read_alone(spark, capsys):
+    table = f"{fresh()}/daily"
+    assert H.read_newest_runs(spark, table) is None
+    for run, at, scopes in (("a", T1, ("EU", "UK")), ("b", T2, ("UK",)), ("c", T2, ("UK",)), ("c", T2, ("UK",))):  # a tie and its retry
+        rows = spark.createDataFrame([(s, dt.date.fromisoformat(d), 1) for s in scopes for d in (DAY, DAY2)],
+                                     "scope string, snapshot_date date, units bigint")
+        H.append_run(H.stamp(rows, run, at), table, run)
+    newest = H.read_newest_runs(spark, table)
+    expected = SN.latest_batch(H.read_runs(spark, table)).select(*newest.columns)
+    assert sorted(map(str, newest.collect())) == sorted(map(str, expected.collect()))
+    assert sorted((r.scope, r.run_id) for r in newest.collect()) == [
+        (s, r) for s, r in (("EU", "a"), ("UK", "b"), ("UK", "c")) for _ in range(2)]
+    newest.explain("formatted")
+    assert re.search(r"PartitionFilters: .*run_id#\d+ IN dynamicpruning", capsys.readouterr().out)
+
+
+def test_only_landed_days_of_the_checkpoint_are_read(spark):
+    op, ip, mp = landed(spark)
+    sales = DailySales(op, ip, mp)
+    day = dt.date.fromisoformat(DAY)
+    rows = [(day + dt.timedelta(days=i), "EU", "EU", "O2", T1) for i in range(-30, 30)]
+    folder = f"{fresh()}/done"
+    df(spark, "processed_orders", rows).write.partitionBy("snapshot_date").parquet(folder)
+    near = H.within_days(spark.read.parquet(folder), sales.listing.attempts)
+    assert {r.snapshot_date for r in near.collect()} == {
+        day + dt.timedelta(days=i) for i in range((dt.date.fromisoformat(DAY2) - day).days + 1)}
+    assert H.within_days(spark.read.parquet(folder), sales.listing.attempts.limit(0)).count() == 0
+
+
 def test_run_without_a_row_to_publish(spark):
     op, ip, mp = landed(spark)
     out = fresh()
