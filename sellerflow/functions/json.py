@@ -101,9 +101,11 @@ def _fold_unwrap(v: Column, body: Column) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), F.coalesce(bound, F.lit(0))), start, step)
 
 
-def with_unwrapped(df: DataFrame, body: str = "body", inner: str = "inner", depth: str = "depth") -> DataFrame:
+def with_unwrapped(df: DataFrame, body: str = "body", inner: str = "inner", depth: str = "depth",
+                   parsed: Column | None = None) -> DataFrame:
     """Add ``inner`` (the body parsed as a Variant with ``{"payload": {...}}``
-    wrappers stripped) and ``depth`` (levels stripped).
+    wrappers stripped) and ``depth`` (levels stripped).  ``parsed`` is the body's
+    Variant if the caller has it already.
 
     While the value is an object whose ``payload`` member is itself an object,
     the value becomes that member.  ``inner`` is NULL (``depth`` 0) when the
@@ -111,7 +113,8 @@ def with_unwrapped(df: DataFrame, body: str = "body", inner: str = "inner", dept
     each evaluated once per row inside generated code; bodies still wrapped
     after them (rare) go through the general fold.
     """
-    out = df.withColumn(inner, F.try_parse_json(F.col(body))).withColumn(depth, F.lit(0))
+    value = parsed if parsed is not None else F.try_parse_json(F.col(body))
+    out = df.withColumn(inner, value).withColumn(depth, F.lit(0))
     for _ in range(UNROLLED_LEVELS):
         nested = _payload_object(F.col(inner))
         out = out.withColumn(depth, F.when(nested, F.col(depth) + 1).otherwise(F.col(depth))).withColumn(

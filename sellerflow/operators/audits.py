@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerflow.functions import json as J
 from sellerflow.functions.responses import is_ok
-from sellerflow.operators.pages import with_inner
 from sellerflow.operators.sales import DAILY_AGG_COLS, DailySales
 
 G = ["scope", "snapshot_date"]
 
 
-def _single_value(body: Column) -> Column:
-    """The body as a Variant if it is exactly one JSON value, else NULL.
+def with_single_value(pages: DataFrame) -> DataFrame:
+    """Add ``value``: the body as a Variant if it is exactly one JSON value, else NULL.
 
     The parser ignores what follows the first value, so the body is read as the only
-    element of an array and as the only member of an object: text that closes one of
-    them early is no valid part of the other."""
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    return F.when((F.size(listed) == 1) & member.isNotNull(), F.get(listed, 0))
+    element of an array and must also fit as the member of an object: text that closes one
+    of them early is no valid part of the other."""
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))), "$", "array<variant>")
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")))
+    return pages.withColumn("listed", listed).withColumn(
+        "value", F.when((F.size("listed") == 1) & member.isNotNull(), F.get("listed", 0))).drop("listed")
 
 
 def unreadable_pages(attempts: DataFrame, slots: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def unreadable_pages(attempts: DataFrame, slots: DataFrame) -> DataFrame:
     counts as not_json, since no operator can read its rows."""
     members = {"order": "Orders", "item": "OrderItems", "fba": "inventorySummaries", "awd": "listingInventory"}
     kind = F.coalesce("kind", "source")
-    pages = with_inner(attempts.where(is_ok(F.col("status")))).withColumn("value", _single_value(F.col("body")))
+    pages = J.with_unwrapped(with_single_value(attempts.where(is_ok(F.col("status")))), parsed=F.col("value"))
     lacks = absent = F.lit(False)
     for name, member in members.items():
         found = F.try_variant_get("inner", f"$.{member}", "variant")
@@ -45,8 +45,11 @@ def unreadable_pages(attempts: DataFrame, slots: DataFrame) -> DataFrame:
         .when(lacks, "missing_list")
         .when(absent, "not_list")
     )
-    faulty = pages.select("source", "page_id", "scope", "snapshot_date", "request_key", "page_no",
-                          reason.alias("reason"), "body").where("reason IS NOT NULL")
+    # Exploding keeps the rows with a reason.  A filter would be moved below the parsing steps
+    # and repeat them for each of its many references to their results.
+    columns = ["source", "page_id", "scope", "snapshot_date", "request_key", "page_no"]
+    judged = pages.select(*columns, reason.alias("judgement"), "body")
+    faulty = judged.select(*columns, F.explode(F.array_compact(F.array("judgement"))).alias("reason"), "body")
     counted = slots.where("settled").select("source", "page_id")
     return faulty.join(counted, ["source", "page_id"], "left_semi").dropDuplicates(["source", "page_id"])
 

@@ -45,6 +45,12 @@ def test_unreadable_pages_and_their_reasons(spark):
     assert [(r.request_key, r.reason) for r in found if r.source == "stock"] == [("US", "not_list")]
 
 
+def test_each_page_body_is_parsed_once_to_judge_it(spark, capsys):
+    attempts = page_attempts(df(spark, "order_pages", [order_page("EU", DAY, [])]))
+    AU.unreadable_pages(attempts, settle_slots(attempts)).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def sales_of(spark, orders, items, mode="Created"):
     return DailySales(df(spark, "order_pages", orders), df(spark, "item_pages", items), dims(spark)[0], mode)
 
