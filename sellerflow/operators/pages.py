@@ -88,9 +88,11 @@ def counted_rows(rows: DataFrame, slots: DataFrame, unique: list[str]) -> DataFr
 
     ``rows`` were extracted where the attempts were read; only these narrow
     rows are shuffled.  Copies of one attempt (same page id) are collapsed on
-    ``unique``, which the join's partitioning already clusters."""
+    ``unique``.  Rows are dealt by page id first, which serves both steps: else each
+    reading task would sort all its rows, raw JSON included, to look for copies."""
     chosen = slots.where("settled").select("source", "page_id")
-    return rows.join(chosen, ["source", "page_id"], "left_semi").dropDuplicates(["source", "page_id", *unique])
+    return rows.repartition("page_id").join(chosen, ["source", "page_id"], "left_semi").dropDuplicates(
+        ["source", "page_id", *unique])
 
 
 def latest_attempts(attempts: DataFrame, slots: DataFrame, only_unsettled: bool = False) -> DataFrame:

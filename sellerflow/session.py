@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # rows with raw JSON take some 15 times their shuffled size when a task sorts them
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # a body that repeats a JSON member is read with the last one, not lost
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sellerflow.operators import audits as AU
 from sellerflow.operators import run_reports as RR
 from sellerflow.operators.inventory import StockRuns
+from sellerflow.operators.orders import OrderListing
 from sellerflow.operators.pages import page_attempts, settle_slots
 from sellerflow.operators.sales import DailySales
 from sellerflow.operators.stock_cover import stock_cover
@@ -55,6 +56,15 @@ def sales_of(spark, orders, items, mode="Created"):
     return DailySales(df(spark, "order_pages", orders), df(spark, "item_pages", items), dims(spark)[0], mode)
 
 
+def test_rows_are_dealt_by_page_before_copies_are_sorted_out(spark, capsys):
+    page = order_page("EU", DAY, [order("O1"), order("O1")])
+    listing = OrderListing(df(spark, "order_pages", [page, page]))
+    assert listing.occurrences.count() == 2
+    listing.occurrences.select("raw_json").explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("partial_first(raw_json") < plan.index("Exchange hashpartitioning(page_id"), plan
+
+
 def test_reproduced_differing_and_missing_days(spark):
     orders = [order_page("UK", DAY, [order("O1", "MUK")]), order_page("UK", DAY2, [order("O2", "MUK")])]
     items = [item_page("UK", DAY, "O1", [line(qty=2)]), item_page("UK", DAY2, "O2", [line(qty=3)])]
