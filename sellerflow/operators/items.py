@@ -7,6 +7,7 @@ occurrence and a hot ASIN or a large order is combined map-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sellerflow.functions import json as J
 from sellerflow.functions.responses import is_ok
 from sellerflow.operators.pages import counted_rows, page_attempts, settle_slots, with_inner
+from sellerflow.session import stage_table
 
 ORDER_KEY = ["scope", "snapshot_date", "request_key"]
 
@@ -57,10 +59,15 @@ class ItemFetch:
         Lines are exploded where each 2xx attempt is read; only the extracted
         line rows (raw JSON included only when a query selects it) are
         shuffled to keep the counted attempt's lines."""
+        return self._line_rows(F.posexplode).drop("source", "page_id", "has_items_key")
+
+    def _line_rows(self, explode: Callable[[Column], Column]) -> DataFrame:
+        """The line rows of the counted pages; with ``posexplode_outer``, a page without lines has one with line_no NULL."""
         ok_attempts = with_inner(self.attempts.where(is_ok(F.col("status"))))
         exploded = ok_attempts.select(
             "source", "page_id", "scope", "snapshot_date", "request_key", "page_no",
-            F.posexplode(J.array_of(F.col("inner"), "$.OrderItems")).alias("line_no", "it"),
+            J.has_member(F.col("inner"), "$.OrderItems").alias("has_items_key"),
+            explode(J.array_of(F.col("inner"), "$.OrderItems")).alias("line_no", "it"),
         )
         it = F.col("it")
         rows = exploded.select(
@@ -75,8 +82,22 @@ class ItemFetch:
             quantity_ordered(it).alias("quantity_ordered"),
             net_units(it).alias("net_units"),
             J.unreadable_int(it, "$.QuantityOrdered").alias("quantity_unreadable"),
+            "has_items_key",
         )
-        return counted_rows(rows, self.slots, ["line_no"]).drop("source", "page_id")
+        return counted_rows(rows, self.slots, ["line_no"])
+
+    def materialize(self, with_raw: bool = True) -> None:
+        """Write the lines once as a table; they and ``order_summary`` are then read from it, so a body is parsed once."""
+        rows = self._line_rows(F.posexplode_outer)
+        staged = stage_table(rows if with_raw else rows.drop("raw_json"), "stage-item-lines")
+        found = staged.groupBy("page_id").agg(
+            F.max("has_items_key").alias("has_items_key"), F.count("line_no").alias("lines"),
+            F.sum(F.when(F.col("line_no").isNotNull(), F.col("net_units"))).alias("net_units"))
+        slots = settle_slots(self.attempts, ["status"]).join(found, "page_id", "left")
+        facts = F.struct("counted.status", "has_items_key", "lines", "net_units")
+        self.__dict__["order_summary"] = self._summary(slots.withColumn("counted", facts))
+        self.__dict__["lines"] = staged.where("line_no IS NOT NULL").drop("source", "page_id", "has_items_key")
+        self.__dict__.pop("asin_units", None)
 
     @cached_property
     def fact_slots(self) -> DataFrame:
@@ -97,8 +118,12 @@ class ItemFetch:
     def order_summary(self) -> DataFrame:
         """Per requested order: item_page_state ('ok', 'missing_key', 'failed'),
         counted page status, latest attempt status, lines and summed net units."""
+        return self._summary(self.fact_slots)
+
+    @staticmethod
+    def _summary(slots: DataFrame) -> DataFrame:
         c = F.col("counted")
-        return self.fact_slots.groupBy(*ORDER_KEY).agg(
+        return slots.groupBy(*ORDER_KEY).agg(
             F.max(~F.col("settled")).alias("_failed"),
             F.max(F.col("settled") & ~F.coalesce(c["has_items_key"], F.lit(False))).alias("_missing"),
             F.max(c["status"]).alias("counted_status"),

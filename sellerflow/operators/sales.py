@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sellerflow.functions import json as J
 from sellerflow.operators.dimensions import DEFAULT_RULES, SalesRules, dimension, region_of
 from sellerflow.operators.items import ABSENT, OK, ItemFetch
-from sellerflow.operators.orders import G, OrderListing, classify, lookup_country
+from sellerflow.operators.orders import G, OrderListing, classify, drop_keyless, lookup_country
 from sellerflow.session import stage_table
 
 PAIR = ["amazon_order_id", "marketplace_id"]
@@ -64,18 +64,19 @@ class DailySales:
         the shared checkpoint folder, so every output read after this shares
         them (and their lineage is cut: a lost executor never re-parses landed
         JSON).  Without ``with_raw`` the raw JSON columns are left out, for
-        reports that never read them."""
-        occ, lines = self.occurrences, self.items.lines
-        if not with_raw:
-            occ = occ.drop("raw_json", "purchase_date", "last_update_date")
-            lines = lines.drop("raw_json")
-        self.__dict__["occurrences"] = stage_table(occ, "stage-occurrences")
-        self.items.__dict__["lines"] = stage_table(lines, "stage-item-lines")
+        reports that never read them.  Listed elements without keys are stored
+        too, since the listing's own counts include them."""
+        self.items.materialize(with_raw)
+        unread = [] if with_raw else ["raw_json", "purchase_date", "last_update_date"]
+        listed = self.listing.occurrences.drop(*unread)
+        staged = stage_table(self._enriched(listed), "stage-occurrences")
+        self.listing.__dict__["occurrences"] = staged.select(*listed.columns)
+        self.listing.__dict__.pop("kept", None)
+        self.__dict__["occurrences"] = drop_keyless(staged)
         for derived in ("per_country", "per_group", "groups", "good_groups", "good_occurrences", "daily_agg",
                         "daily_agg_deduped", "scope_totals", "country_breakdown", "zero_fill", "sales_asin_daily",
                         "order_asin_units", "order_items_raw", "fact_order_asin", "join_order_items", "order_units"):
             self.__dict__.pop(derived, None)
-        self.items.__dict__.pop("asin_units", None)
         # A row per page slot and one per group: which pages were read, and which groups failed.
         self.listing.__dict__["read_slots"] = stage_table(self.listing.read_slots, "stage-slots")
         self.listing.__dict__.pop("groups", None)
@@ -86,7 +87,10 @@ class DailySales:
     @cached_property
     def occurrences(self) -> DataFrame:
         """Kept occurrences with flags, country, item state, lines and units_sold."""
-        occ = lookup_country(classify(self.listing.kept, self.rules), self.marketplaces, self.rules)
+        return self._enriched(self.listing.kept)
+
+    def _enriched(self, listed: DataFrame) -> DataFrame:
+        occ = lookup_country(classify(listed, self.rules), self.marketplaces, self.rules)
         summary = self.items.order_summary.withColumnRenamed("request_key", "amazon_order_id")
         joined = occ.join(summary, ["scope", "snapshot_date", "amazon_order_id"], "left")
         return joined.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sellerflow.operators import audits as AU
 from sellerflow.operators import run_reports as RR
 from sellerflow.operators.inventory import StockRuns
+from sellerflow.operators.listing_reports import ingest_counters
 from sellerflow.operators.orders import OrderListing
 from sellerflow.operators.pages import page_attempts, settle_slots
 from sellerflow.operators.sales import DailySales
@@ -65,6 +66,18 @@ def test_rows_are_dealt_by_page_before_copies_are_sorted_out(spark, capsys):
     assert plan.rindex("partial_first(raw_json") < plan.index("Exchange hashpartitioning(page_id"), plan
 
 
+def test_stored_sales_answer_every_count_without_parsing_again(spark, capsys):
+    orders = [order_page("UK", DAY, [order("O1", "MUK"), order("O2", "MUK"), order("O3", "MUK"), {}])]
+    items = [item_page("UK", DAY, "O1", [line(qty=2), line(qty=1)]), item_page("UK", DAY, "O2"), item_page("UK", DAY, "O3", body="{}")]
+    sales = sales_of(spark, orders, items).materialize()
+    counters = ingest_counters(sales.listing)
+    assert counters.select("orders_raw_total", "orders_kept").collect() == [(4, 3)]
+    found = sales.occurrences.select("amazon_order_id", "item_page_state", "lines", "units_sold")
+    assert sorted(found.collect()) == [("O1", "ok", 2, 3), ("O2", "ok", 0, 0), ("O3", "missing_key", 0, 0)]
+    counters.explain()
+    assert "parseJson" not in capsys.readouterr().out
+
+
 def test_reproduced_differing_and_missing_days(spark):
     orders = [order_page("UK", DAY, [order("O1", "MUK")]), order_page("UK", DAY2, [order("O2", "MUK")])]
     items = [item_page("UK", DAY, "O1", [line(qty=2)]), item_page("UK", DAY2, "O2", [line(qty=3)])]
