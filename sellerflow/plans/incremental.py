@@ -33,8 +33,9 @@ def incremental_sales_run(
 
     Facts are appended before checkpoint rows, and an order counts as done only
     with its checkpoint row.  After a stop at any point the restart appends just
-    the facts that are missing, then the checkpoint rows.  Of the checkpoint and the
-    stored facts, only the days that are landed are read."""
+    the facts that are missing, then the checkpoint rows.  Landed pages are parsed once
+    for both.  Of the checkpoint and the stored facts, only the days that are landed are read."""
+    sales.materialize(with_raw=False)
     ckpt = within_days(checkpoint_table(spark, processed, out_dir), sales.listing.attempts)
     facts_path = f"{out_dir}/fact_sales_order_asin"
     facts = new_facts(sales, ckpt)

@@ -20,6 +20,7 @@ from sellerflow.operators.orders import OrderListing
 from sellerflow.operators.pages import page_attempts, settle_slots
 from sellerflow.operators.sales import DailySales
 from sellerflow.operators.stock_cover import stock_cover
+from sellerflow.plans.incremental import incremental_sales_run
 from sellerflow.plans.load import publish_and_validate, publish_late_changes
 from sellerflow.plans.restate import restate_late_changes
 from sellerflow.sinks.history import conform, read_runs, stamp
@@ -78,6 +79,13 @@ def test_stored_sales_answer_every_count_without_parsing_again(spark, capsys):
     assert "parseJson" not in capsys.readouterr().out
 
 
+def test_incremental_run_parses_the_pages_once(spark, capsys, tmp_path):
+    sales = sales_of(spark, [order_page("UK", DAY, [order("O1", "MUK")])], [item_page("UK", DAY, "O1", [line(qty=2)])])
+    assert incremental_sales_run(spark, sales, None, str(tmp_path), T1, T1).count() == 1
+    sales.fact_order_asin.explain()
+    assert "parseJson" not in capsys.readouterr().out
+
+
 def test_reproduced_differing_and_missing_days(spark):
     orders = [order_page("UK", DAY, [order("O1", "MUK")]), order_page("UK", DAY2, [order("O2", "MUK")])]
     items = [item_page("UK", DAY, "O1", [line(qty=2)]), item_page("UK", DAY2, "O2", [line(qty=3)])]
