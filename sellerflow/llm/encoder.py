@@ -21,9 +21,10 @@ PRE_TOKEN = regex.compile(
 )
 # Marks that end most words; each is one pre-token after letters.
 CLOSING = frozenset(".,!?;:")
-# New entries in a worker's table before those not used since the last time go (about 100 MB).
-TABLE_SIZE = 600_000
-SLICE = 1 << 22  # characters of the texts whose words are looked up together
+# New entries in a worker's table before those not used since the last time go.  A worker has two
+# tables of two generations; at some 200 bytes an entry they take about 80 MB.
+TABLE_SIZE = 100_000
+SLICE = 1 << 21  # characters of the texts whose words are looked up together
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from sellerflow.llm.encoder import Encoder, tokenizer_definition
 from sellerflow.session import stage_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = pa.schema([
+    ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+ROWS = 1000  # documents whose texts and ids a task holds at once as Python objects
 
 
 def piece_lengths(total: int, capacity: int) -> list[int]:
@@ -34,21 +38,20 @@ def document_pieces(docs: DataFrame, capacity: int, end_id: int, definition: str
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch.slice(i, ROWS) for batch in batches for i in range(0, len(batch), ROWS)):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.value.encode_all(list(batch["text"])), strict=True):
+            texts = encoder.value.encode_all(some["text"].to_pylist())
+            for doc_id, ids in zip(some["doc_id"].to_pylist(), texts, strict=True):
                 ids, start = ids + end, 0
                 for piece, length in enumerate(piece_lengths(len(ids) // 4, capacity)):
                     crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
                     rows.append((doc_id, piece, start, length, crc))
                     start += length
-            columns = [field.split()[0] for field in PIECES.split(", ")]
-            out = pd.DataFrame(rows, columns=columns)
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            yield out
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), PIECE_SCHEMA.types)], schema=PIECE_SCHEMA)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 class Bins:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -151,3 +152,12 @@ def test_recount_encodes_little(docs, no_docs, reference):
     assert all(r.tokens[1] == len(reference(r.text)) for r in found) and len(found) == 13
     assert next(r for r in found if r.doc_id == 10).encoded_chars < 1000  # of about 350,000
     assert recount_tokens(count_tokens(no_docs.selectExpr(*edited))).count() == 0
+
+
+def test_encoder_forgets_words_that_are_not_asked_for():
+    encoder = Encoder(tokenizer_definition())
+    letters = "abcdefghijklmnopqrst"
+    words = ["".join(w) for w in itertools.islice(itertools.product(letters, repeat=5), 400_000)]
+    for i in range(0, len(words), 20_000):
+        encoder.encode_all([" ".join(words[i : i + 20_000])])
+    assert len(encoder.words) + len(encoder.words.old) < 250_000
