@@ -89,8 +89,9 @@ def counted_rows(rows: DataFrame, slots: DataFrame, unique: list[str]) -> DataFr
     ``rows`` were extracted where the attempts were read; only these narrow
     rows are shuffled.  Copies of one attempt (same page id) are collapsed on
     ``unique``.  Rows are dealt by page id first, which serves both steps: else each
-    reading task would sort all its rows, raw JSON included, to look for copies."""
-    chosen = slots.where("settled").select("source", "page_id")
+    reading task would sort all its rows, raw JSON included, to look for copies.  The page
+    ids are hashed, so that the join does not sort the rows as well."""
+    chosen = slots.where("settled").select("source", "page_id").hint("shuffle_hash")
     return rows.repartition("page_id").join(chosen, ["source", "page_id"], "left_semi").dropDuplicates(
         ["source", "page_id", *unique])
 

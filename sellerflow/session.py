@@ -23,10 +23,19 @@ JOB_CONF = {
 }
 
 
+# Shuffles start with this many partitions or more, and adaptive execution joins small ones: a task
+# sorts a bounded part of the rows even if the session's own number suits small inputs.  Above 200,
+# a writing task would sort its rows in memory too.
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+LEAST_PARTITIONS = 200
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs rely on to an existing session."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    if spark.conf.get(INITIAL_PARTITIONS, None) is None:
+        spark.conf.set(INITIAL_PARTITIONS, str(max(LEAST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))))
     return spark
 
 
@@ -37,6 +46,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sel
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config(INITIAL_PARTITIONS, str(shuffle_partitions))
         .config("spark.driver.memory", "16g")
         .config("spark.ui.showConsoleProgress", "false")
         # small local inputs are CPU-heavy JSON: keep more post-shuffle tasks
