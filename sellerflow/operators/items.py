@@ -61,8 +61,10 @@ class ItemFetch:
         shuffled to keep the counted attempt's lines."""
         return self._line_rows(F.posexplode).drop("source", "page_id", "has_items_key")
 
-    def _line_rows(self, explode: Callable[[Column], Column]) -> DataFrame:
-        """The line rows of the counted pages; with ``posexplode_outer``, a page without lines has one with line_no NULL."""
+    def _line_rows(self, explode: Callable[[Column], Column], rejects_only: bool = False) -> DataFrame:
+        """The line rows of the counted pages; with ``posexplode_outer``, a page without lines has one with line_no NULL.
+
+        With ``rejects_only``, raw JSON is made only of lines whose quantity is unreadable."""
         ok_attempts = with_inner(self.attempts.where(is_ok(F.col("status"))))
         exploded = ok_attempts.select(
             "source", "page_id", "scope", "snapshot_date", "request_key", "page_no",
@@ -70,6 +72,7 @@ class ItemFetch:
             explode(J.array_of(F.col("inner"), "$.OrderItems")).alias("line_no", "it"),
         )
         it = F.col("it")
+        unreadable, raw = J.unreadable_int(it, "$.QuantityOrdered"), F.to_json(it)
         rows = exploded.select(
             "source", "page_id", "scope", "snapshot_date", "request_key", F.col("line_no").cast("int").alias("line_no"),
             J.member_text(it, "$.ASIN").alias("asin"),
@@ -78,18 +81,18 @@ class ItemFetch:
             J.member_json(it, "$.QuantityCancelled").alias("quantity_cancelled_raw"),
             F.try_variant_get(it, "$.ItemPrice.Amount", "decimal(18,2)").alias("item_price"),
             J.member_text(it, "$.ItemPrice.CurrencyCode").alias("currency"),
-            F.to_json(it).alias("raw_json"),
+            (F.when(unreadable, raw) if rejects_only else raw).alias("raw_json"),
             quantity_ordered(it).alias("quantity_ordered"),
             net_units(it).alias("net_units"),
-            J.unreadable_int(it, "$.QuantityOrdered").alias("quantity_unreadable"),
+            unreadable.alias("quantity_unreadable"),
             "has_items_key",
         )
         return counted_rows(rows, self.slots, ["line_no"])
 
-    def materialize(self, with_raw: bool = True) -> None:
+    def materialize(self, with_raw: bool = True, rejects_only: bool = False) -> None:
         """Write the lines once as a table; they and ``order_summary`` are then read from it, so a body is parsed once."""
-        rows = self._line_rows(F.posexplode_outer)
-        staged = stage_table(rows if with_raw else rows.drop("raw_json"), "stage-item-lines")
+        rows = self._line_rows(F.posexplode_outer, rejects_only)
+        staged = stage_table(rows if with_raw or rejects_only else rows.drop("raw_json"), "stage-item-lines")
         found = staged.groupBy("page_id").agg(
             F.max("has_items_key").alias("has_items_key"), F.count("line_no").alias("lines"),
             F.sum(F.when(F.col("line_no").isNotNull(), F.col("net_units"))).alias("net_units"))

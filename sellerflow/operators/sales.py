@@ -59,14 +59,15 @@ class DailySales:
         self.listing = OrderListing(order_pages, filter_mode)
         self.items = ItemFetch(item_pages)
 
-    def materialize(self, with_raw: bool = True) -> "DailySales":
+    def materialize(self, with_raw: bool = True, rejects_only: bool = False) -> "DailySales":
         """Write the enriched occurrences and the item lines once as tables in
         the shared checkpoint folder, so every output read after this shares
         them (and their lineage is cut: a lost executor never re-parses landed
         JSON).  Without ``with_raw`` the raw JSON columns are left out, for
-        reports that never read them.  Listed elements without keys are stored
+        reports that never read them; ``rejects_only`` then keeps that of item
+        lines whose quantity is unreadable.  Listed elements without keys are stored
         too, since the listing's own counts include them."""
-        self.items.materialize(with_raw)
+        self.items.materialize(with_raw, rejects_only)
         unread = [] if with_raw else ["raw_json", "purchase_date", "last_update_date"]
         listed = self.listing.occurrences.drop(*unread)
         staged = stage_table(self._enriched(listed), "stage-occurrences")

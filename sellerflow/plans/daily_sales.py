@@ -24,10 +24,10 @@ G = ["scope", "snapshot_date"]
 SALES_TABLES = ("orders_raw", "order_items_raw", "sales_asin_daily", "orders_daily_agg")
 
 
-def materialize(spark: SparkSession, sales: DailySales, with_raw: bool = True) -> DailySales:
+def materialize(spark: SparkSession, sales: DailySales, with_raw: bool = True, rejects_only: bool = False) -> DailySales:
     """Checkpoint the parsed occurrences and item lines (reliable, shared folder)."""
     ensure_checkpoint_dir(spark)
-    return sales.materialize(with_raw=with_raw)
+    return sales.materialize(with_raw, rejects_only)
 
 
 def sales_outputs(sales: DailySales, debug: bool = False) -> dict[str, DataFrame]:

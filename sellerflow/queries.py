@@ -322,8 +322,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that cannot take their column types, per group and table; the
     rejected rows themselves are written to a reject table."""
-    sales = DS.materialize(spark, _sales(spark, data_dir))
-    rejected = RR.rejected_item_rows(sales)
+    sales = DS.materialize(spark, _sales(spark, data_dir), with_raw=False, rejects_only=True)
+    rejected = stage_table(RR.rejected_item_rows(sales), "rejected-rows")
     run_id, at = _run_params()
     H.append_run(H.stamp(rejected, run_id, at), f"{shared_dir(spark, 'rejects')}/rejected_rows", run_id)
     return RR.rejected_rows_report(sales, rejected)

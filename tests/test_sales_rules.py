@@ -5,6 +5,8 @@ Orders, marketplaces and item lines below are made up for the tests.
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from sellerflow.operators.orders import OrderListing
@@ -125,6 +127,15 @@ def test_unreadable_quantity_is_rejected_not_fatal(spark):
     assert rep["orders_raw"]["rows_rejected"] == 0
 
 
+def test_stored_for_rejects_only_unreadable_lines_keep_their_json(spark):
+    pages = [order_page("EU", DAY, [order("O1")])]
+    items = [item_page("EU", DAY, "O1", [line("B1", qty="2.7"), line("B2", qty=2)])]
+    s = sales(spark, pages, items).materialize(with_raw=False, rejects_only=True)
+    assert {r["asin"]: r["raw_json"] is not None for r in s.items.lines.collect()} == {"B1": True, "B2": False}
+    [rejected] = RR.rejected_item_rows(s).collect()
+    assert json.loads(rejected["raw_json_str"]) == line("B1", qty="2.7")
+
+
 def test_failed_listing_slot_withholds_group_and_retry_counts(spark):
     failed = order_page("EU", DAY, [], page_no=1, status=503, body='{"errors": []}')
     retried = [order_page("UK", DAY, [], status=429, body="{}"), order_page("UK", DAY, [order("O9", "MUK")])]
