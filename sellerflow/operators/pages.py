@@ -151,8 +151,8 @@ def profile_columns(inner: Column, body: Column, compact: bool) -> list[Column]:
     orders = J.array_of(inner, "$.Orders")
     token = J.member_text(inner, "$.NextToken")
     token_is_text = F.try_variant_get(inner, "$.NextToken", "variant")
-    keys = F.when(inner.isNotNull(), F.array_sort(F.json_object_keys(F.to_json(inner)))).otherwise(
-        F.array().cast("array<string>"))
+    keys = F.coalesce(F.array_sort(F.map_keys(F.try_variant_get(inner, "$", "map<string,variant>"))),
+                      F.array().cast("array<string>"))
     is_string = F.coalesce(F.schema_of_variant(token_is_text) == F.lit("STRING"), F.lit(False))
     return [
         J.size_or_zero(orders).alias("order_count"),

@@ -140,3 +140,10 @@ def test_status_breakdown_and_late_changes(spark):
     late = LR.late_status_changes(OrderListing(pages, "Created"), OrderListing(pages, "LastUpdated")).collect()
     assert [(r["amazon_order_id"], r["created_status"], r["updated_status"], r["became_canceled"]) for r in late] == [
         ("O1", " Canceled", "Canceled", True)]
+
+
+def test_page_profile_names_members_without_writing_the_page_as_text(spark):
+    pages = df(spark, "order_pages", [order_page("EU", DAY, [order("O1")], wrap=2)])
+    profile = LR.page_profile(OrderListing(pages), compact=True)
+    assert profile.first()["payload_keys"] == ["NextToken", "Orders"]
+    assert "json_object_keys" not in profile._jdf.queryExecution().optimizedPlan().toString()
