@@ -13,6 +13,7 @@ from tests import builders as B
 QUERIES = [
     Q.scan_orders,
     Q.scan_order_items,
+    Q.drop_keyless_orders,
 ]
 
 
