@@ -14,6 +14,7 @@ QUERIES = [
     Q.scan_orders,
     Q.scan_order_items,
     Q.drop_keyless_orders,
+    Q.order_items_raw,
 ]
 
 
