@@ -15,6 +15,7 @@ QUERIES = [
     Q.scan_order_items,
     Q.drop_keyless_orders,
     Q.order_items_raw,
+    Q.orders_raw,
 ]
 
 
