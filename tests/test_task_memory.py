@@ -16,6 +16,7 @@ QUERIES = [
     Q.drop_keyless_orders,
     Q.order_items_raw,
     Q.orders_raw,
+    Q.orders_raw_last_updated,
 ]
 
 
