@@ -15,6 +15,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from sellerflow.llm.shingles import WordHasher, chunks, mixed, runs
 
 DIGEST = 8
 LANES = 128
+ROWS = 500  # rows whose texts are strings in Python at a time
 
 
 def paragraphs(text: str | None) -> list[str]:
@@ -101,6 +103,14 @@ def fingerprint(text: str | Column) -> Column:
     return F.pandas_udf(compute, "string")(text)
 
 
+def _alike(one: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How alike fingerprints are, by their texts and their counts."""
+    x, y = x.astype(np.float64), y.astype(np.float64)
+    norms = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    cosine = (x * y).sum(axis=1) / np.maximum(norms, 1)
+    return np.where(one == other, 1.0, np.clip(cosine, 0, 1))
+
+
 def likeness(one: str | Column, other: str | Column) -> Column:
     """How alike the texts of two fingerprints are, from 0 to 1 (equal).
 
@@ -109,9 +119,30 @@ def likeness(one: str | Column, other: str | Column) -> Column:
     def compute(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=float)
-        x, y = (np.array([read(f)[1] for f in s], np.float64) for s in (a, b))
-        norms = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-        cosine = (x * y).sum(axis=1) / np.maximum(norms, 1)
-        return pd.Series(np.where(a.to_numpy() == b.to_numpy(), 1.0, np.clip(cosine, 0, 1)))
+        x, y = (np.array([read(f)[1] for f in s]) for s in (a, b))
+        return pd.Series(_alike(a.to_numpy(), b.to_numpy(), x, y))
 
     return F.pandas_udf(compute, "double")(one, other)
+
+
+def compared(text: str | Column, *others: str | Column) -> Column:
+    """The ``fingerprint`` of a text, and in ``others`` that of each other text with its ``likeness`` to the first.
+
+    The values are those of ``fingerprint`` and ``likeness``.  Both are made in one pass, so a
+    task needs one Python worker, and only a few rows' texts are strings there at a time."""
+    entry = pa.struct({"fingerprint": pa.string(), "likeness": pa.float64()})
+    kind = pa.struct({"fingerprint": pa.string(), "others": pa.list_(entry)})
+
+    def compute(*columns: pa.Array) -> pa.Array:
+        hasher, parts = WordHasher(), []
+        for start in range(0, len(columns[0]), ROWS):
+            found = [fingerprint_vectors(hasher, c.slice(start, ROWS).to_pylist()) for c in columns]
+            prints = [np.array([spell(d, v) for d, v in zip(*f, strict=True)], object) for f in found]
+            near = [_alike(prints[0], p, found[0][1], f[1]) for p, f in zip(prints[1:], found[1:], strict=True)]
+            pairs = [[{"fingerprint": p, "likeness": n} for p, n in zip(*o, strict=True)] for o in zip(prints[1:], near, strict=True)]
+            rows = [{"fingerprint": p, "others": [o[i] for o in pairs]} for i, p in enumerate(prints[0])]
+            parts.append(pa.array(rows, kind))
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    returned = "fingerprint string, others array<struct<fingerprint: string, likeness: double>>"
+    return F.arrow_udf(compute, returned)(text, *others)
