@@ -163,7 +163,8 @@ class Encoder:
         opening = table.dictionary.take(pa.array(codes[first])).to_pylist()
         codes[first] = len(table.dictionary) + np.arange(len(first))
         ids, odd = [], []
-        for i, word in enumerate(table.dictionary.to_pylist()):
+        # Arrow makes all strings of an array at once; one by one, they would take a fifth of the time.
+        for i, word in enumerate(table.dictionary.to_numpy(zero_copy_only=False)):
             try:  # only plain words are worth keeping for other slices
                 ids.append(self.words[word] if word.isalpha() else self.words.find(word))
             except KeyError:  # its blank belongs to the white space around it
