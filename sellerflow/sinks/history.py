@@ -93,6 +93,21 @@ def within_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.where(F.col("snapshot_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
+def of_attempt(stored: DataFrame, attempt: int, runs: DataFrame) -> DataFrame:
+    """The rows of ``stored`` that belong to one attempt of ``runs``."""
+    return stored.where(F.col("attempt") == attempt).join(runs, "run_id", "left_semi")
+
+
+def count_attempt(stored: DataFrame, attempt: int, runs: DataFrame) -> DataFrame:
+    """Rows that one attempt of ``runs`` stored, per run, scope and day.
+
+    They are counted before the runs are matched: a join on run_id would bring all
+    rows of a run to one task."""
+    counts = stored.groupBy("run_id", "attempt", "scope", "snapshot_date").agg(
+        F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("row_count"))
+    return of_attempt(counts, attempt, runs)
+
+
 def append_run(df: DataFrame, path: str, run_id: str) -> DataFrame:
     """Publish a stamped run's rows (with a scope) as its newest attempt; returns rows per scope and day."""
     runs = df.sparkSession.createDataFrame([(run_id,)], "run_id string")
@@ -112,18 +127,14 @@ def append_runs(df: DataFrame, path: str, runs: DataFrame) -> DataFrame:
     rows = df.withColumn("attempt", F.lit(attempt))
     rows.hint("rebalance", "snapshot_date").write.mode("append").partitionBy("snapshot_date", "run_id", "attempt").parquet(path)
 
-    def mine(stored: DataFrame) -> DataFrame:
-        return stored.where(F.col("attempt") == attempt).join(runs, "run_id", "left_semi")
-
-    written = mine(spark.read.schema(rows.schema).parquet(path)).groupBy("run_id", "attempt", "scope", "snapshot_date").agg(
-        F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("row_count"))
+    written = count_attempt(spark.read.schema(rows.schema).parquet(path), attempt, runs)
     done = runs.select(
         "run_id", F.lit(attempt).alias("attempt"), F.lit(None).cast("string").alias("scope"),
         F.lit(None).cast("date").alias("snapshot_date"), F.lit(None).cast("timestamp").alias("ingested_at"),
         F.lit(0).cast("bigint").alias("row_count"))
     # One file, so that the attempt is complete with all its groups or not at all.
     written.unionByName(done).coalesce(1).write.mode("append").parquet(f"{path}_runs")
-    return mine(read_log(spark, path)).where("scope IS NOT NULL").select("run_id", "scope", "snapshot_date", "row_count")
+    return of_attempt(read_log(spark, path), attempt, runs).where("scope IS NOT NULL").select("run_id", "scope", "snapshot_date", "row_count")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
