@@ -49,7 +49,7 @@ def test_rows_with_raw_json_are_dealt_to_many_tasks_and_not_sorted_to_be_joined(
     assert not re.search(r"SortMergeJoin \[[^]]*page_id#", plan)
 
 
-@pytest.mark.parametrize("mode", ["Created"])
+@pytest.mark.parametrize("mode", ["Created", "LastUpdated"])
 def test_published_rows_are_counted_before_their_run_is_matched(spark, tmp_path, monkeypatch, mode):
     """A join on run_id brings every row of a run to one task, so only counts may get there."""
     real, counted = history.count_attempt, []
